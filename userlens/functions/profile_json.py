@@ -24,20 +24,21 @@ def parse_profile(text: Column) -> Column:
 
     Keys are case-sensitive and unknown keys are ignored; a number in a text
     leaf keeps its JSON text; a field of the wrong shape is NULL and sets
-    ``_corrupt_record`` while the other fields keep their values.  NULL or
-    empty text gives a NULL struct.  A value that is not a JSON object (an
-    array, a scalar, truncated text) gives every field NULL and sets
-    ``_corrupt_record``.
+    ``_corrupt_record`` while the other fields keep their values.  Text that
+    is not one complete JSON object (NULL, blank, truncated, an array, a
+    scalar) gives a NULL struct, so every leaf is NULL: ``from_json`` alone
+    would keep the fields read before a truncation, so a cheap token scan
+    (``json_object_keys``) vets the text first.
     """
-    return F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
-
+    return F.when(F.json_object_keys(text).isNotNull(),
+                  F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS))
 
 
 def malformed(value: Column, parsed: Column) -> Column:
     """True for a non-empty value that is not one well-shaped JSON object.
 
     Covers invalid UTF-8, syntax errors, arrays and scalars, blank text, and
-    declared fields of the wrong shape.
+    declared fields of the wrong shape.  ``parsed`` is ``parse_profile`` of
+    ``value_text(value)``, which is NULL for all but the last case.
     """
-    text = value.cast("string")
-    return (~F.is_valid_utf8(text)) | parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull()
+    return parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull()
