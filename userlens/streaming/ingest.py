@@ -72,11 +72,8 @@ class ProfileIngest:
             extra = ["reasons", (F.size("reasons") == 0).alias("valid")]
         names = [c for c in dict.fromkeys(SECURE_COLUMNS + ANALYTICS_COLUMNS) if c != "id"]
         rows = parsed.select(*POSITION, "timestamp", *extra, *[fields[c].alias(c) for c in names])
-        rows = rows.dropDuplicates(POSITION).withColumn(
+        return rows.dropDuplicates(POSITION).withColumn(
             "id", record_id(F.col("topic"), F.col("partition"), F.col("offset")))
-        if self.erasure_requests is not None:
-            rows = erase_subjects(rows, self.erasure_requests(batch.sparkSession))
-        return rows
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.metrics:
@@ -88,6 +85,9 @@ class ProfileIngest:
                 self.quarantine.write_batch(
                     rows.where(~F.col("valid")).select(*QUARANTINE_SCHEMA.fieldNames()), batch_id)
                 accepted = rows.where(F.col("valid"))
+            if self.erasure_requests is not None:
+                # Quarantine rows carry no personal data; erasure applies to the profile tables.
+                accepted = erase_subjects(accepted, self.erasure_requests(batch.sparkSession))
             if self.write_secure:
                 self.write_secure_batch(accepted.select(*SECURE_COLUMNS), batch_id)
             if self.write_analytics:
