@@ -141,3 +141,52 @@ def test_rekey_keeps_values(spark):
         assert (None if r.value is None else bytes(r.value)) == (None if src is None else bytes(src))
         uuid = parsed[pos]["login_uuid"]
         assert (None if r.key is None else bytes(r.key).decode()) == uuid
+
+
+def test_link_duplicate_profiles_matches_union_find(spark):
+    for scale in ("sf0.01", "odd"):
+        folder = data_dir(scale)
+        parsed = B.parse_all(folder)
+        parent = {p: p for p in parsed}
+
+        def find(x):
+            while parent[x] != x:
+                parent[x] = parent[parent[x]]
+                x = parent[x]
+            return x
+
+        owner = {}
+        for pos, lv in parsed.items():
+            for kind, v in (("u", lv["login_uuid"]), ("e", lv["email"]), ("p", lv["phone"])):
+                if v is None or (kind != "u" and v == ""):
+                    continue
+                if (kind, v) in owner:
+                    a, b = find(owner[(kind, v)]), find(pos)
+                    if a != b:
+                        parent[a] = b
+                else:
+                    owner[(kind, v)] = pos
+        groups = collections.defaultdict(list)
+        for pos in parsed:
+            groups[find(pos)].append(pos)
+        want = {}
+        for members in groups.values():
+            smallest = min(members, key=lambda p: (p[1], p[2], p[0]))
+            for m in members:
+                want[m] = (smallest[1], smallest[2], len(members))
+        got = {(r.topic, r.partition, r.offset): (r.cluster_partition, r.cluster_offset, r.cluster_size)
+               for r in jobs.link_duplicate_profiles(spark, folder).collect()}
+        assert got == want
+
+
+def test_nationality_imputation(spark):
+    from userlens.operators.imputation import holdout_accuracy
+    from userlens.sources.tables import read_messages
+    folder = data_dir("sf0.01")
+    acc = holdout_accuracy(read_messages(spark, folder))
+    assert acc >= 0.95, acc
+    out = jobs.impute_missing_nationality(spark, folder).collect()
+    missing = {pos for pos, lv in B.parse_all(folder).items() if lv["nat"] is None}
+    assert {(r.topic, r.partition, r.offset) for r in out} == missing
+    assert all(r.predicted_nationality and r.predicted_nationality.isupper() for r in out)
+    assert all(0 < r.confidence <= 1 for r in out)

@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 
 from userlens.operators import messages as M
 from userlens.operators import quality as Q
-from userlens.operators.parse import distinct_records
+from userlens.operators.imputation import impute_missing_nationality as impute_nationality
+from userlens.operators.linking import link_duplicate_profiles as link_records
+from userlens.operators.parse import distinct_records, with_parsed
 from userlens.operators.projections import profile_fields
 from userlens.functions.ids import record_id
 from userlens.schemas import ANALYTICS_COLUMNS, POSITION
@@ -139,3 +141,16 @@ def rekey_messages(spark: SparkSession, folder: str, partitions: int | None = No
             fmt="parquet", path=out, partitions=n)
     return (spark.read.parquet(out)
             .select("source_partition", "source_offset", "key", "value"))
+
+
+def link_duplicate_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Group topic records of one person: shared uuid, email or phone, transitively."""
+    parsed = with_parsed(read_messages(spark, folder)).select(
+        *POSITION, F.col("_profile.login.uuid").alias("login_uuid"),
+        F.col("_profile.email").alias("email"), F.col("_profile.phone").alias("phone"))
+    return link_records(distinct_records(parsed))
+
+
+def impute_missing_nationality(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted nationality codes for records that lack one, trained on those that carry one."""
+    return impute_nationality(read_messages(spark, folder))
