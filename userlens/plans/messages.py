@@ -15,7 +15,7 @@ from userlens.operators.projections import profile_fields
 from userlens.functions.ids import record_id
 from userlens.schemas import ANALYTICS_COLUMNS, POSITION
 from userlens.session import run_dir
-from userlens.sinks.tables import VersionedTable, write_table
+from userlens.sinks.tables import KeyedTable, VersionedTable, write_table
 from userlens.sinks.topic import publish
 from userlens.sources.tables import read_messages
 
@@ -154,3 +154,13 @@ def link_duplicate_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def impute_missing_nationality(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted nationality codes for records that lack one, trained on those that carry one."""
     return impute_nationality(read_messages(spark, folder))
+
+
+def upsert_secure_profiles(messages: DataFrame, table: KeyedTable, batch_id: int) -> DataFrame:
+    """Merge the secure rows of ``messages`` into a keyed secure table, upserting on id.
+
+    New ids are inserted and present ones overwritten; ``batch_id`` must grow
+    with every merge (rewriting the same id replaces that merge).
+    """
+    table.upsert(M.secure_profiles(messages), batch_id)
+    return table.read(messages.sparkSession)
