@@ -14,9 +14,13 @@ PARSED = "_profile"
 def with_parsed(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the parsed profile struct as ``_profile``; every input column is kept.
 
-    The struct is parsed once per row; later projections read its fields.
+    The struct is parsed once per row.  It is produced by a one-element
+    ``explode`` so that the optimizer cannot copy the parse into every
+    filter pushed below this point (one parse per predicate otherwise).
+    A NULL struct still yields its row.
     """
-    return messages.withColumn(PARSED, parse_profile(value_text(F.col(value_col))))
+    parsed = parse_profile(value_text(F.col(value_col)))
+    return messages.select("*", F.explode(F.array(parsed)).alias(PARSED))
 
 
 def leaf_columns(parsed: str = PARSED) -> list:
