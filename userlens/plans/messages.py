@@ -164,3 +164,122 @@ def upsert_secure_profiles(messages: DataFrame, table: KeyedTable, batch_id: int
     """
     table.upsert(M.secure_profiles(messages), batch_id)
     return table.read(messages.sparkSession)
+
+
+# Reference SQL (DuckDB dialect) over the topic table.  A value is read when it
+# is valid UTF-8 holding one JSON object; every leaf is read as text.
+_OBJECTS = """(SELECT DISTINCT topic, "partition", "offset", "timestamp", key,
+          CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS o
+   FROM (SELECT *, TRY(decode(value)) AS t FROM profile_messages))"""
+
+PARSE_PROFILES_SQL = f"""
+SELECT topic, "partition", "offset",
+  json_extract_string(o, '$.gender') AS gender,
+  json_extract_string(o, '$.name.title') AS name_title,
+  json_extract_string(o, '$.name.first') AS name_first,
+  json_extract_string(o, '$.name.last') AS name_last,
+  json_extract_string(o, '$.location.country') AS location_country,
+  json_extract_string(o, '$.location.city') AS location_city,
+  json_extract_string(o, '$.location.postcode') AS location_postcode,
+  json_extract_string(o, '$.email') AS email,
+  json_extract_string(o, '$.login.uuid') AS login_uuid,
+  json_extract_string(o, '$.login.username') AS login_username,
+  json_extract_string(o, '$.dob.date') AS dob_date,
+  json_extract_string(o, '$.dob.age') AS dob_age,
+  json_extract_string(o, '$.phone') AS phone,
+  json_extract_string(o, '$.cell') AS cell,
+  json_extract_string(o, '$.nat') AS nat,
+  "timestamp", o
+FROM {_OBJECTS}"""
+
+_ROWS = f"""(SELECT *,
+   md5(concat_ws(':', topic, CAST("partition" AS VARCHAR), CAST("offset" AS VARCHAR))) AS h
+   FROM ({PARSE_PROFILES_SQL}))"""
+
+_ID = "substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' || substr(h, 17, 4) || '-' || substr(h, 21, 12)"
+_DOMAIN = "CASE WHEN email IS NULL THEN NULL ELSE string_split(email, '@')[-1] END"
+
+SECURE_PROFILES_SQL = f"""
+SELECT {_ID} AS id, gender, concat_ws(' ', name_first, name_last) AS full_name,
+  concat_ws(' ', location_country, location_city, location_postcode) AS adresse,
+  sha256(email) AS email, {_DOMAIN} AS email_domain, login_username AS username,
+  dob_date AS date_of_birth, dob_age AS age, sha256(phone) AS phone, sha256(cell) AS cell,
+  nat AS nationality
+FROM {_ROWS}"""
+
+ANALYTICS_PROFILES_SQL = f"""
+SELECT gender, concat_ws(' ', name_first, name_last) AS full_name,
+  concat_ws(' ', location_country, location_city, location_postcode) AS adresse,
+  {_DOMAIN} AS email_domain, login_username AS username, dob_age AS age,
+  nat AS nationality, location_country AS country, {_ID} AS id
+FROM {_ROWS}"""
+
+PARSE_PROFILES_COLUMNS_SQL = f"""
+SELECT topic, "partition", "offset", gender, name_title, name_first, name_last, location_country,
+  location_city, location_postcode, email, login_uuid, login_username, dob_date, dob_age, phone,
+  cell, nat FROM ({PARSE_PROFILES_SQL})"""
+
+NATIONALITY_GENDER_FROM_MESSAGES_SQL = f"""
+SELECT nat AS nationality, gender, count(*) AS user_count FROM ({PARSE_PROFILES_SQL})
+WHERE nat IS NOT NULL AND gender IS NOT NULL GROUP BY nat, gender"""
+
+DISTINCT_USERS_BY_NATIONALITY_SQL = f"""
+SELECT nat AS nationality, count(DISTINCT login_uuid) AS distinct_users FROM ({PARSE_PROFILES_SQL})
+WHERE nat IS NOT NULL AND login_uuid IS NOT NULL GROUP BY nat"""
+
+DEDUPE_REPLAYED_MESSAGES_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM profile_messages"""
+
+MESSAGE_KEY_DISTRIBUTION_SQL = """
+SELECT key, count(*) AS record_count, count(DISTINCT "partition") AS partition_count
+FROM (SELECT DISTINCT topic, "partition", "offset", key FROM profile_messages) GROUP BY key"""
+
+LATEST_PROFILE_PER_USER_SQL = f"""
+SELECT login_uuid, gender, full_name, adresse, email_domain, username, age, nationality, country,
+       "timestamp" AS last_seen, record_count FROM (
+  SELECT login_uuid, gender, concat_ws(' ', name_first, name_last) AS full_name,
+    concat_ws(' ', location_country, location_city, location_postcode) AS adresse,
+    {_DOMAIN} AS email_domain, login_username AS username, dob_age AS age, nat AS nationality,
+    location_country AS country, "timestamp",
+    row_number() OVER (PARTITION BY login_uuid ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn,
+    count(*) OVER (PARTITION BY login_uuid) AS record_count
+  FROM ({PARSE_PROFILES_SQL}) WHERE login_uuid IS NOT NULL) t
+WHERE rn = 1"""
+
+STREAM_USER_REGISTRY_SQL = f"""
+SELECT login_uuid, min("timestamp") AS first_seen, count(*) AS record_count
+FROM ({PARSE_PROFILES_SQL}) WHERE login_uuid IS NOT NULL GROUP BY login_uuid"""
+
+# Validation: a declared object field of another JSON type makes the record malformed.
+_BAD_SHAPE = " OR ".join(
+    f"coalesce(json_type(o, '$.{f}') NOT IN ('OBJECT', 'NULL'), false)" for f in ("name", "location", "login", "dob"))
+_VALIDATED = f"""(SELECT *, CASE
+    WHEN value IS NULL OR octet_length(value) = 0 THEN ['empty_payload']
+    WHEN o IS NULL OR {_BAD_SHAPE} THEN ['malformed_json']
+    ELSE list_filter([
+      CASE WHEN login_username IS NULL THEN 'missing_username' END,
+      CASE WHEN email IS NULL OR NOT regexp_full_match(email, '[^@]+@[^@]+') THEN 'bad_email' END,
+      CASE WHEN dob_age IS NULL OR NOT regexp_full_match(dob_age, '[0-9]+')
+                OR NOT coalesce(TRY_CAST(dob_age AS BIGINT) BETWEEN 0 AND 130, false) THEN 'bad_age' END],
+      lambda x: x IS NOT NULL) END AS reasons
+  FROM (SELECT m.value, p.* FROM profile_messages m
+        JOIN ({PARSE_PROFILES_SQL}) p USING (topic, "partition", "offset")))"""
+
+VALIDATE_PROFILES_SQL = f"""
+SELECT DISTINCT topic, "partition", "offset", len(reasons) = 0 AS valid, reasons FROM {_VALIDATED}"""
+
+QUARANTINE_REJECTS_SQL = f"""
+SELECT DISTINCT topic, "partition", "offset", "timestamp", reasons FROM {_VALIDATED} WHERE len(reasons) > 0"""
+
+INGEST_METRICS_SQL = f"""
+SELECT count(*) AS rows_read, count(*) FILTER (WHERE len(reasons) = 0) AS accepted,
+       count(*) FILTER (WHERE len(reasons) > 0) AS rejected
+FROM {_VALIDATED}"""
+
+FIELD_COMPLETENESS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS field, count(*) AS total, count(*) FILTER (WHERE {c} IS NULL) AS null_count,
+       count(*) FILTER (WHERE {c} = '') AS empty_count FROM ({PARSE_PROFILES_SQL})"""
+    for c in ("gender", "name_title", "name_first", "name_last", "location_country", "location_city",
+              "location_postcode", "email", "login_uuid", "login_username", "dob_date", "dob_age",
+              "phone", "cell", "nat"))

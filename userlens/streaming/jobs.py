@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from userlens.plans import messages as _batch
 from userlens.session import run_dir
 from userlens.sources.tables import read_country_codes, read_erasure_requests, table_path
 from userlens.streaming import live
@@ -105,3 +106,28 @@ def live_reports(spark: SparkSession, folder: str) -> DataFrame:
                                            read_country_codes(spark, folder), base, ckpt)
     run_to_end(query)
     return live.latest_snapshot(spark, table)
+
+
+# Reference SQL (DuckDB dialect): what each drained stream must have stored.
+
+INGEST_SECURE_PROFILES_SQL = _batch.SECURE_PROFILES_SQL
+INGEST_ANALYTICS_PROFILES_SQL = _batch.ANALYTICS_PROFILES_SQL
+INGEST_FANOUT_SQL = _batch.ANALYTICS_PROFILES_SQL
+CONSOLE_PREVIEW_SQL = _batch.SECURE_PROFILES_SQL
+STREAM_VALIDATION_QUARANTINE_SQL = _batch.QUARANTINE_REJECTS_SQL
+STREAM_METRICS_SQL = _batch.INGEST_METRICS_SQL
+STREAM_USER_REGISTRY_SQL = _batch.STREAM_USER_REGISTRY_SQL
+
+INGEST_WITH_ERASURE_SQL = f"""
+SELECT * FROM ({_batch.ANALYTICS_PROFILES_SQL}) a
+WHERE a.username IS NULL OR lower(trim(a.username)) NOT IN
+  (SELECT lower(trim(username)) FROM erasure_requests WHERE username IS NOT NULL)"""
+
+INGEST_VOLUME_WINDOWS_SQL = """
+SELECT date_trunc('hour', "timestamp") AS window_start,
+       date_trunc('hour', "timestamp") + INTERVAL 1 HOUR AS window_end, count(*) AS row_count
+FROM profile_messages GROUP BY 1, 2"""
+
+STREAM_TOP_DOMAINS_SQL = f"""
+SELECT email_domain, count(*) AS user_count FROM ({_batch.ANALYTICS_PROFILES_SQL})
+WHERE email_domain IS NOT NULL GROUP BY email_domain ORDER BY user_count DESC, email_domain LIMIT 10"""
