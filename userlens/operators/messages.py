@@ -88,7 +88,7 @@ def people_records(messages: DataFrame) -> DataFrame:
     """Distinct records with a login uuid: position, time and analytics fields."""
     fields = profile_fields()
     keep = [c for c in ANALYTICS_COLUMNS if c != "id"]
-    rows = with_parsed(messages).select(
+    rows = with_parsed(messages, isolate=True).select(
         *POSITION, F.col(f"{PARSED}.login.uuid").alias("login_uuid"), "timestamp",
         *[fields[c].alias(c) for c in keep]).where(F.col("login_uuid").isNotNull())
     return distinct_records(rows)
@@ -133,7 +133,7 @@ def distinct_users_by_nationality(messages: DataFrame) -> DataFrame:
     Counting distinct people needs no record de-duplication: copies add no
     new uuid.
     """
-    rows = with_parsed(messages).select(F.col(f"{PARSED}.nat").alias("nationality"),
+    rows = with_parsed(messages, isolate=True).select(F.col(f"{PARSED}.nat").alias("nationality"),
                                         F.col(f"{PARSED}.login.uuid").alias("login_uuid"))
     return (rows.where(F.col("nationality").isNotNull() & F.col("login_uuid").isNotNull())
             .groupBy("nationality").agg(F.countDistinct("login_uuid").alias("distinct_users"))
@@ -147,7 +147,7 @@ def approx_distinct_users(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_distinct_users_by_nationality(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    rows = with_parsed(messages).select(F.col(f"{PARSED}.nat").alias("nationality"),
+    rows = with_parsed(messages, isolate=True).select(F.col(f"{PARSED}.nat").alias("nationality"),
                                         F.col(f"{PARSED}.login.uuid").alias("login_uuid"))
     return (rows.where(F.col("nationality").isNotNull())
             .groupBy("nationality")
@@ -157,7 +157,7 @@ def approx_distinct_users_by_nationality(messages: DataFrame, rsd: float = 0.01)
 
 def nationality_gender_from_messages(messages: DataFrame) -> DataFrame:
     """Analytics rows of the distinct records, counted by nationality and gender."""
-    rows = with_parsed(messages).select(*POSITION, F.col(f"{PARSED}.nat").alias("nationality"),
+    rows = with_parsed(messages, isolate=True).select(*POSITION, F.col(f"{PARSED}.nat").alias("nationality"),
                                         F.col(f"{PARSED}.gender").alias("gender"))
     rows = rows.where(F.col("nationality").isNotNull() & F.col("gender").isNotNull())
     return (distinct_records(rows).groupBy("nationality", "gender")

@@ -11,16 +11,37 @@ from userlens.schemas import POSITION, PROFILE_LEAVES
 PARSED = "_profile"
 
 
-def with_parsed(messages: DataFrame, value_col: str = "value") -> DataFrame:
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer partitions than there are cores.
+
+    Parsing is CPU-bound per row, so an input read as one or two splits
+    (a single small file) would leave the other cores idle.  Large inputs
+    already arrive in many splits and pass through untouched, so no
+    shuffle is added where it would cost.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def with_parsed(messages: DataFrame, value_col: str = "value", isolate: bool = False) -> DataFrame:
     """Add the parsed profile struct as ``_profile``; every input column is kept.
 
-    The struct is parsed once per row.  It is produced by a one-element
-    ``explode`` so that the optimizer cannot copy the parse into every
-    filter pushed below this point (one parse per predicate otherwise).
-    A NULL struct still yields its row.
+    The struct is parsed once per row.  Pass ``isolate=True`` when the
+    caller filters on parsed fields before any shuffle: the optimizer pushes
+    such filters below this projection and would copy the parse into each
+    predicate.  Isolation produces the struct with a one-element ``explode``,
+    which filters cannot see through; it also stops Spark from pruning the
+    parse schema, so it is not the default.  A NULL struct keeps its row.
     """
+    messages = spread_small_input(messages)
     parsed = parse_profile(value_text(F.col(value_col)))
-    return messages.select("*", F.explode(F.array(parsed)).alias(PARSED))
+    if isolate:
+        return messages.select("*", F.explode(F.array(parsed)).alias(PARSED))
+    return messages.withColumn(PARSED, parsed)
 
 
 def leaf_columns(parsed: str = PARSED) -> list:
