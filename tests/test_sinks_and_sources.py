@@ -65,3 +65,14 @@ def test_latest_start_skips_files_already_there(spark, scratch):
     run_to_end(job.start(read_message_stream(spark, landing, starting="latest", checkpoint=ckpt), ckpt))
     got = sorted(r.id for r in job.read_analytics(spark).collect())
     assert got == sorted(r.id for r in M.analytics_profiles(after).collect())
+
+
+def test_ingest_registers_catalog_tables(spark, scratch):
+    folder = data_dir("odd")
+    landing = f"{scratch}/landing"
+    read_messages(spark, folder).repartition(3).write.parquet(landing)
+    job = ProfileIngest(f"{scratch}/tables", namespace="user_keyspace_test")
+    run_to_end(job.start(read_message_stream(spark, landing, max_files_per_trigger=1), f"{scratch}/ckpt"))
+    assert spark.catalog.tableExists("user_keyspace_test.secure_profiles")
+    by_name = spark.table("user_keyspace_test.analytics_profiles").drop("batch_id").dropDuplicates(["id"])
+    assert by_name.count() == job.read_analytics(spark).count() == M.analytics_profiles(read_messages(spark, folder)).count()

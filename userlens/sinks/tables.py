@@ -29,18 +29,38 @@ BATCH_COL = "batch_id"
 
 
 class BatchTable:
-    """Append-by-batch table: ``{path}/batch_id=N`` folders, overwritten per batch."""
+    """Append-by-batch table: ``{path}/batch_id=N`` folders, overwritten per batch.
 
-    def __init__(self, path: str, schema: T.StructType):
+    With ``table_name`` (``namespace.table``), the folder is also registered
+    in the session catalog, created if absent, with each written batch added
+    as a partition, so SQL users can query it by name.
+    """
+
+    def __init__(self, path: str, schema: T.StructType, table_name: str | None = None):
         self.path = path.rstrip("/")
         self.schema = schema
+        self.table_name = table_name
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH_COL}={int(batch_id)}"
 
+    def ensure_registered(self, spark: SparkSession) -> None:
+        """Create the namespace and the partitioned table over ``path`` if absent."""
+        if not self.table_name:
+            return
+        if "." in self.table_name:
+            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.table_name.rsplit('.', 1)[0]}")
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table_name} ({cols}, `{BATCH_COL}` bigint) "
+                  f"USING parquet PARTITIONED BY ({BATCH_COL}) LOCATION '{self.path}'")
+
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Write one batch; writing the same batch id again replaces it."""
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.batch_path(batch_id))
+        if self.table_name:
+            spark = df.sparkSession
+            self.ensure_registered(spark)
+            spark.sql(f"ALTER TABLE {self.table_name} ADD IF NOT EXISTS PARTITION ({BATCH_COL}={int(batch_id)})")
 
     def batch_ids(self, spark: SparkSession) -> list[int]:
         ids = []
@@ -74,8 +94,8 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """Upsert table keyed on ``key``: the row from the highest batch wins."""
 
-    def __init__(self, path: str, schema: T.StructType, key: list[str]):
-        super().__init__(path, schema)
+    def __init__(self, path: str, schema: T.StructType, key: list[str], table_name: str | None = None):
+        super().__init__(path, schema, table_name)
         self.key = list(key)
 
     def upsert(self, df: DataFrame, batch_id: int) -> None:

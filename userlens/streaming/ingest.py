@@ -11,7 +11,7 @@ erasure filtering and a console preview.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -42,12 +42,15 @@ class ProfileIngest:
     """The ingest job's sinks and its per-micro-batch logic.
 
     ``out`` holds the tables; keep it with one checkpoint, since batch ids
-    restart with a new checkpoint.
+    restart with a new checkpoint.  With ``namespace``, the secure and
+    analytics tables are also created in the session catalog if absent
+    (``namespace.secure_profiles``, ``namespace.analytics_profiles``).
     """
 
     def __init__(self, out: str, secure: bool = True, analytics: bool = True,
                  validate: bool = False, metrics: bool = False,
-                 erasure_requests: callable | None = None, console_rows: int = 0):
+                 erasure_requests: callable | None = None, console_rows: int = 0,
+                 namespace: str | None = None):
         self.out = out.rstrip("/")
         self.write_secure = secure
         self.write_analytics = analytics
@@ -55,31 +58,43 @@ class ProfileIngest:
         self.metrics = metrics
         self.erasure_requests = erasure_requests
         self.console_rows = console_rows
-        self.secure = KeyedTable(f"{self.out}/secure_profiles", SECURE_SCHEMA, ["id"])
-        self.analytics = BatchTable(f"{self.out}/analytics_profiles", ANALYTICS_SCHEMA)
+        name = (lambda t: f"{namespace}.{t}") if namespace else (lambda t: None)
+        self.secure = KeyedTable(f"{self.out}/secure_profiles", SECURE_SCHEMA, ["id"], name("secure_profiles"))
+        self.analytics = BatchTable(f"{self.out}/analytics_profiles", ANALYTICS_SCHEMA, name("analytics_profiles"))
         self.quarantine = BatchTable(f"{self.out}/quarantine", QUARANTINE_SCHEMA)
         self.batch_metrics = BatchTable(f"{self.out}/metrics", BATCH_METRICS_SCHEMA)
         self.preview = BatchTable(f"{self.out}/console_preview", SECURE_SCHEMA)
 
     # -- per micro-batch -------------------------------------------------
-    def records(self, batch: DataFrame) -> DataFrame:
-        """Parse once, tag, project every stored column, one row per position."""
+    def records(self, batch: DataFrame, observation: Observation | None = None) -> DataFrame:
+        """Parse once, tag, project every stored column, one row per position.
+
+        With an ``observation``, rows read, accepted and rejected are counted
+        in the same pass, before copies are removed (replays count again).
+        """
         fields = profile_fields()
         parsed = with_parsed(batch)
         extra = []
-        if self.validate:
-            parsed = parsed.withColumn("reasons", rejection_reasons())
-            extra = ["reasons", (F.size("reasons") == 0).alias("valid")]
+        if self.validate or observation is not None:
+            parsed = parsed.withColumn("reasons", rejection_reasons()) \
+                           .withColumn("valid", F.size("reasons") == 0)
+            extra = ["reasons", "valid"]
+        if observation is not None:
+            parsed = parsed.observe(observation, F.count(F.lit(1)).alias("rows_read"),
+                                    F.count(F.when(F.col("valid"), 1)).alias("accepted"),
+                                    F.count(F.when(~F.col("valid"), 1)).alias("rejected"))
         names = [c for c in dict.fromkeys(SECURE_COLUMNS + ANALYTICS_COLUMNS) if c != "id"]
         rows = parsed.select(*POSITION, "timestamp", *extra, *[fields[c].alias(c) for c in names])
         return rows.dropDuplicates(POSITION).withColumn(
             "id", record_id(F.col("topic"), F.col("partition"), F.col("offset")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.metrics:
-            self.write_metrics(batch, batch_id)
-        rows = self.records(batch).persist()
+        observation = Observation(f"ingest_metrics_{batch_id}") if self.metrics else None
+        rows = self.records(batch, observation).persist()
         try:
+            if observation is not None:
+                rows.count()  # materialises the cache and the observed counts in one pass
+                self.write_metrics(batch.sparkSession, observation.get, batch_id)
             accepted = rows
             if self.validate:
                 self.quarantine.write_batch(
@@ -105,14 +120,11 @@ class ProfileIngest:
     def write_analytics_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.analytics.write_batch(rows, batch_id)
 
-    def write_metrics(self, batch: DataFrame, batch_id: int) -> None:
-        """Rows read, accepted and rejected in this batch (replays counted again)."""
-        tagged = with_parsed(batch).withColumn("valid", F.size(rejection_reasons()) == 0)
-        counts = tagged.agg(F.count(F.lit(1)).alias("rows_read"),
-                            F.count(F.when(F.col("valid"), 1)).alias("accepted"),
-                            F.count(F.when(~F.col("valid"), 1)).alias("rejected"))
-        self.batch_metrics.write_batch(counts.select(F.lit(batch_id).cast("bigint").alias("batch_id"),
-                                                     "rows_read", "accepted", "rejected"), batch_id)
+    def write_metrics(self, spark: SparkSession, counts: dict, batch_id: int) -> None:
+        """Store this batch's rows read, accepted and rejected as one row."""
+        row = [(int(batch_id), int(counts.get("rows_read", 0)), int(counts.get("accepted", 0)),
+                int(counts.get("rejected", 0)))]
+        self.batch_metrics.write_batch(spark.createDataFrame(row, BATCH_METRICS_SCHEMA), batch_id)
 
     # -- running ---------------------------------------------------------
     def start(self, stream: DataFrame, checkpoint: str, trigger: str | None = None,
