@@ -76,3 +76,22 @@ def test_ingest_registers_catalog_tables(spark, scratch):
     assert spark.catalog.tableExists("user_keyspace_test.secure_profiles")
     by_name = spark.table("user_keyspace_test.analytics_profiles").drop("batch_id").dropDuplicates(["id"])
     assert by_name.count() == job.read_analytics(spark).count() == M.analytics_profiles(read_messages(spark, folder)).count()
+
+
+def test_compaction_keeps_the_view(spark, scratch):
+    t = KeyedTable(f"{scratch}/k", SCHEMA, ["k"])
+    for i in range(4):
+        t.upsert(spark.createDataFrame([(f"k{j}", i) for j in range(i, i + 3)], SCHEMA), i)
+    before = sorted(tuple(r) for r in t.read(spark).collect())
+    assert t.compact(spark) == 2
+    assert sorted(tuple(r) for r in t.read(spark).collect()) == before
+    t.upsert(spark.createDataFrame([("k0", 9)], SCHEMA), 4)
+    assert dict(tuple(r) for r in t.read(spark).collect())["k0"] == 9
+    assert t.compact(spark) == 3
+    after = dict(tuple(r) for r in t.read(spark).collect())
+    assert after["k0"] == 9 and after["k5"] == 3 and after["k2"] == 2
+    b = BatchTable(f"{scratch}/b", SCHEMA)
+    for i in range(3):
+        b.write_batch(spark.createDataFrame([("x", 1), (f"y{i}", i)], SCHEMA), i)
+    assert b.compact(spark, unique_by=["k"]) == 1
+    assert b.read(spark, unique_by=["k"]).count() == 4

@@ -31,9 +31,10 @@ def _stream(spark, landing):
 
 def test_fanout_equals_batch(spark, landed, scratch):
     folder, landing, msgs = landed
-    job = ProfileIngest(scratch)
+    job = ProfileIngest(scratch, compact_every=2)
     run_to_end(job.start(_stream(spark, landing), f"{scratch}/ckpt"))
     assert len(job.secure.batch_ids(spark)) >= 2
+    assert job.secure.compacted_through(spark) is not None
     secure, analytics = job.read_secure(spark), job.read_analytics(spark)
     assert as_bag(secure.collect()) == as_bag(M.secure_profiles(msgs).collect())
     assert as_bag(analytics.collect()) == as_bag(M.analytics_profiles(msgs).collect())

@@ -1,7 +1,7 @@
 """Table layouts on shared storage that make retried writes safe.
 
 Spark's file sinks are at-least-once when a micro-batch is retried, and no
-transactional table format is assumed here.  Two layouts give the needed
+transactional table format is assumed here.  Three layouts give the needed
 guarantees with plain Parquet:
 
 * ``BatchTable``: each write goes to its own folder ``batch_id=N`` in
@@ -10,6 +10,8 @@ guarantees with plain Parquet:
   copies that arrived in different batches.
 * ``KeyedTable``: an upsert table.  Each write is a batch folder as above;
   readers see, per key, the row from the highest batch (merge on read).
+  ``compact`` folds older batches into one base folder beside the table,
+  so long-running streams keep reads to the base plus recent batches.
 * ``VersionedTable``: a table rewritten whole (erasure, key rotation,
   merges by person); each rewrite is a new version folder.
 
@@ -69,19 +71,62 @@ class BatchTable:
                 ids.append(int(name.split("=", 1)[1]))
         return sorted(ids)
 
-    def read_all(self, spark: SparkSession) -> DataFrame:
-        """Every stored row with its ``batch_id``."""
+    @property
+    def compacted_root(self) -> str:
+        return f"{self.path}_compacted"
+
+    def compacted_through(self, spark: SparkSession) -> int | None:
+        """The newest batch id folded into a completed compaction base, if any."""
+        done = [int(n.split("=", 1)[1]) for n in list_dirs(spark, self.compacted_root)
+                if n.startswith("through=") and exists(spark, f"{self.compacted_root}/{n}/_SUCCESS")]
+        return max(done) if done else None
+
+    def read_all(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """Every stored row with its ``batch_id`` (the newest compaction base stands for the
+        batches it folded).  With ``upto``, only batches up to that id."""
         full = T.StructType(self.schema.fields + [T.StructField(BATCH_COL, T.LongType(), True)])
-        if not self.batch_ids(spark):
+        base = self.compacted_through(spark)
+        if upto is not None and base is not None and base > upto:
+            base = None
+        ids = [i for i in self.batch_ids(spark)
+               if (base is None or i > base) and (upto is None or i <= upto)]
+        parts = []
+        if base is not None:
+            parts.append(spark.read.schema(self.schema).parquet(f"{self.compacted_root}/through={base}")
+                         .withColumn(BATCH_COL, F.lit(base).cast("bigint")))
+        if ids:
+            parts.append(spark.read.schema(full).option("basePath", self.path)
+                         .parquet(*[self.batch_path(i) for i in ids]))
+        if not parts:
             return spark.createDataFrame([], full)
-        return spark.read.schema(full).option("basePath", self.path).parquet(self.path)
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    def merged(self, spark: SparkSession, rows: DataFrame, unique_by: list[str] | None) -> DataFrame:
+        return rows.dropDuplicates(unique_by) if unique_by else rows
 
     def read(self, spark: SparkSession, unique_by: list[str] | None = None) -> DataFrame:
         """Stored rows; with ``unique_by``, one row per key (copies across batches removed)."""
-        rows = self.read_all(spark)
-        if unique_by:
-            rows = rows.dropDuplicates(unique_by)
-        return rows.drop(BATCH_COL)
+        return self.merged(spark, self.read_all(spark), unique_by).drop(BATCH_COL)
+
+    def compact(self, spark: SparkSession, unique_by: list[str] | None = None) -> int | None:
+        """Fold all but the newest batch into one base folder beside the table.
+
+        Later reads scan the base plus newer batches instead of every batch
+        folder.  The newest batch is left out because a stream may still
+        retry it.  Nothing is deleted: the folded batch folders stay, unread,
+        for a retention job to expire.  Returns the batch id folded through.
+        """
+        ids = self.batch_ids(spark)
+        done = self.compacted_through(spark)
+        if len(ids) < 2 or (done is not None and ids[-2] <= done):
+            return done
+        through = ids[-2]
+        rows = self.merged(spark, self.read_all(spark, upto=through), unique_by).drop(BATCH_COL)
+        rows.write.mode("overwrite").parquet(f"{self.compacted_root}/through={through}")
+        return through
 
     def latest_batch(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """Rows of the newest batch (optionally the newest before ``before``), or None."""
@@ -102,20 +147,25 @@ class KeyedTable(BatchTable):
         """Insert new keys and overwrite present ones; one row per key in the batch."""
         self.write_batch(df.dropDuplicates(self.key), batch_id)
 
-    def read(self, spark: SparkSession, unique_by: list[str] | None = None) -> DataFrame:
-        """Current rows, one per key.
+    def merged(self, spark: SparkSession, rows: DataFrame, unique_by: list[str] | None = None) -> DataFrame:
+        """Current rows, one per key, from rows carrying ``batch_id``.
 
         A partial aggregate keeps one candidate per key per task, so a key
         written in very many batches is still merged cheaply.
         """
-        rows = self.read_all(spark)
         others = [c for c in self.schema.fieldNames() if c not in self.key]
         if not others:
-            return rows.select(*self.key).distinct()
-        latest = F.max_by(F.struct(*others), F.col(BATCH_COL))
+            return rows.select(*self.key, BATCH_COL).dropDuplicates(self.key)
+        latest = F.max_by(F.struct(*others, BATCH_COL), F.col(BATCH_COL))
         return (rows.groupBy(*self.key).agg(latest.alias("_row"))
-                .select(*self.key, *[F.col(f"_row.{c}").alias(c) for c in others])
-                .select(*self.schema.fieldNames()))
+                .select(*self.key, *[F.col(f"_row.{c}").alias(c) for c in others + [BATCH_COL]]))
+
+    def read(self, spark: SparkSession, unique_by: list[str] | None = None) -> DataFrame:
+        """Current rows, one per key (the row from the highest batch)."""
+        return self.merged(spark, self.read_all(spark)).select(*self.schema.fieldNames())
+
+    def compact(self, spark: SparkSession, unique_by: list[str] | None = None) -> int | None:
+        return super().compact(spark, self.key)
 
 
 class VersionedTable:

@@ -45,12 +45,14 @@ class ProfileIngest:
     restart with a new checkpoint.  With ``namespace``, the secure and
     analytics tables are also created in the session catalog if absent
     (``namespace.secure_profiles``, ``namespace.analytics_profiles``).
+    Every ``compact_every`` micro-batches the tables' older batch folders are
+    folded into a compaction base, so reads do not slow down as batches pile up.
     """
 
     def __init__(self, out: str, secure: bool = True, analytics: bool = True,
                  validate: bool = False, metrics: bool = False,
                  erasure_requests: callable | None = None, console_rows: int = 0,
-                 namespace: str | None = None):
+                 namespace: str | None = None, compact_every: int | None = 50):
         self.out = out.rstrip("/")
         self.write_secure = secure
         self.write_analytics = analytics
@@ -58,6 +60,7 @@ class ProfileIngest:
         self.metrics = metrics
         self.erasure_requests = erasure_requests
         self.console_rows = console_rows
+        self.compact_every = compact_every
         name = (lambda t: f"{namespace}.{t}") if namespace else (lambda t: None)
         self.secure = KeyedTable(f"{self.out}/secure_profiles", SECURE_SCHEMA, ["id"], name("secure_profiles"))
         self.analytics = BatchTable(f"{self.out}/analytics_profiles", ANALYTICS_SCHEMA, name("analytics_profiles"))
@@ -113,6 +116,15 @@ class ProfileIngest:
                 self.preview.write_batch(shown, batch_id)
         finally:
             rows.unpersist()
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch.sparkSession)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold older micro-batch folders of the stored tables into compaction bases."""
+        if self.write_secure:
+            self.secure.compact(spark)
+        if self.write_analytics:
+            self.analytics.compact(spark, unique_by=["id"])
 
     def write_secure_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.secure.upsert(rows, batch_id)
