@@ -112,3 +112,29 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     reports = refresh_reports(spark, read_documents(spark, folder), read_country_codes(spark, folder), out)
     return dashboard_rows({k: spark.read.parquet(f"{out}/{k}") for k in reports})
 
+
+
+# Reference SQL (DuckDB dialect) for one refresh, in the long format of ``dashboard_rows``.
+_READ_AGES = """(SELECT *, CASE WHEN regexp_matches(age, '^\\s*[+-]?[0-9]+\\s*$')
+        THEN TRY_CAST(regexp_replace(age, '\\s', '', 'g') AS INTEGER) END AS age_int
+   FROM profile_documents)"""
+
+DASHBOARD_REFRESH_SQL = f"""
+SELECT 'nationality_gender' AS chart, nationality AS label, gender AS series,
+       count(*) AS user_count, CAST(NULL AS DOUBLE) AS value
+FROM profile_documents WHERE nationality IS NOT NULL AND gender IS NOT NULL GROUP BY nationality, gender
+UNION ALL
+SELECT * FROM (SELECT 'top_email_domains', email_domain, CAST(NULL AS VARCHAR), count(*), CAST(NULL AS DOUBLE)
+  FROM profile_documents WHERE email_domain IS NOT NULL GROUP BY email_domain
+  ORDER BY count(*) DESC, email_domain LIMIT 10)
+UNION ALL
+SELECT 'age_histogram', CAST(CAST(floor(age_int / 5.0) * 5 AS BIGINT) AS VARCHAR),
+       CAST(CAST(floor(age_int / 5.0) * 5 + 5 AS BIGINT) AS VARCHAR), count(*), CAST(NULL AS DOUBLE)
+FROM {_READ_AGES} WHERE age_int IS NOT NULL GROUP BY 2, 3
+UNION ALL
+SELECT 'country_map', w.name, w.iso_a3, c.n, CAST(NULL AS DOUBLE)
+FROM world_countries w LEFT JOIN (SELECT country, count(*) AS n FROM profile_documents
+  WHERE country IS NOT NULL GROUP BY country) c ON w.name = c.country
+UNION ALL
+SELECT 'average_age', CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), count(age_int), avg(age_int)
+FROM {_READ_AGES}"""

@@ -131,3 +131,30 @@ FROM profile_messages GROUP BY 1, 2"""
 STREAM_TOP_DOMAINS_SQL = f"""
 SELECT email_domain, count(*) AS user_count FROM ({_batch.ANALYTICS_PROFILES_SQL})
 WHERE email_domain IS NOT NULL GROUP BY email_domain ORDER BY user_count DESC, email_domain LIMIT 10"""
+
+_LIVE_ROWS = f"""(SELECT a.*, CASE WHEN regexp_matches(a.age, '^\\s*[+-]?[0-9]+\\s*$')
+        THEN TRY_CAST(regexp_replace(a.age, '\\s', '', 'g') AS INTEGER) END AS age_int
+   FROM ({_batch.ANALYTICS_PROFILES_SQL}) a)"""
+
+LIVE_REPORTS_SQL = f"""
+SELECT 'nationality_gender' AS chart, nationality AS label, gender AS series,
+       count(*) AS user_count, CAST(NULL AS DOUBLE) AS value
+FROM {_LIVE_ROWS} WHERE nationality IS NOT NULL AND gender IS NOT NULL GROUP BY nationality, gender
+UNION ALL
+SELECT * FROM (SELECT 'top_email_domains', email_domain, CAST(NULL AS VARCHAR), count(*), CAST(NULL AS DOUBLE)
+  FROM {_LIVE_ROWS} WHERE email_domain IS NOT NULL GROUP BY email_domain
+  ORDER BY count(*) DESC, email_domain LIMIT 10)
+UNION ALL
+SELECT 'age_histogram', CAST(CAST(floor(age_int / 5.0) * 5 AS BIGINT) AS VARCHAR),
+       CAST(CAST(floor(age_int / 5.0) * 5 + 5 AS BIGINT) AS VARCHAR), count(*), CAST(NULL AS DOUBLE)
+FROM {_LIVE_ROWS} WHERE age_int IS NOT NULL GROUP BY 2, 3
+UNION ALL
+SELECT 'country_map', w.name, w.iso_a3, c.n, CAST(NULL AS DOUBLE)
+FROM world_countries w LEFT JOIN (SELECT country, count(*) AS n FROM {_LIVE_ROWS}
+  WHERE country IS NOT NULL GROUP BY country) c ON w.name = c.country
+UNION ALL
+SELECT 'nationality_counts', nationality, CAST(NULL AS VARCHAR), count(*), CAST(NULL AS DOUBLE)
+FROM {_LIVE_ROWS} WHERE nationality IS NOT NULL GROUP BY nationality
+UNION ALL
+SELECT 'average_age', CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), count(age_int), avg(age_int)
+FROM {_LIVE_ROWS}"""
