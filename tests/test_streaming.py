@@ -63,7 +63,7 @@ def test_validation_metrics_and_erasure(spark, landed, scratch):
 
 def test_live_views_equal_batch(spark, landed, scratch):
     folder, landing, msgs = landed
-    q1, registry = live.start_user_registry(_stream(spark, landing), scratch, f"{scratch}/c1")
+    q1, registry = live.start_user_registry(_stream(spark, landing), scratch, f"{scratch}/c1", compact_every=2)
     run_to_end(q1)
     people = M.latest_profile_per_user(msgs)
     recs = M.people_records(msgs).groupBy("login_uuid").agg(F.min("timestamp").alias("first_seen"))

@@ -39,6 +39,15 @@ REPORT_SCHEMA = T.StructType([T.StructField("chart", T.StringType()), T.StructFi
                               T.StructField("value", T.DoubleType())])
 
 
+def upsert_and_compact(table: KeyedTable, compact_every: int | None = 50):
+    """A micro-batch handler that upserts changed keys and compacts now and then."""
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(changed, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            table.compact(changed.sparkSession)
+    return handle
+
+
 def _start(df: DataFrame, handler, checkpoint: str, trigger: str | None, mode: str = "update") -> StreamingQuery:
     return (df.writeStream.outputMode(mode).foreachBatch(handler)
             .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start())
@@ -50,27 +59,27 @@ def distinct_stream_records(stream: DataFrame, *cols) -> DataFrame:
 
 
 # -- people seen ---------------------------------------------------------------
-def start_user_registry(stream: DataFrame, out: str, checkpoint: str,
-                        trigger: str | None = None) -> tuple[StreamingQuery, KeyedTable]:
+def start_user_registry(stream: DataFrame, out: str, checkpoint: str, trigger: str | None = None,
+                        compact_every: int | None = 50) -> tuple[StreamingQuery, KeyedTable]:
     """One row per login uuid: first broker time seen and distinct records."""
     table = KeyedTable(f"{out}/user_registry", REGISTRY_SCHEMA, ["login_uuid"])
     recs = distinct_stream_records(stream, "timestamp",
                                    F.col(f"{PARSED}.login.uuid").alias("login_uuid"))
     people = (recs.where(F.col("login_uuid").isNotNull()).groupBy("login_uuid")
               .agg(F.min("timestamp").alias("first_seen"), F.count(F.lit(1)).alias("record_count")))
-    return _start(people, lambda df, bid: table.upsert(df, bid), checkpoint, trigger), table
+    return _start(people, upsert_and_compact(table, compact_every), checkpoint, trigger), table
 
 
 # -- hourly volume -------------------------------------------------------------
-def start_volume_windows(stream: DataFrame, out: str, checkpoint: str,
-                         trigger: str | None = None) -> tuple[StreamingQuery, KeyedTable]:
+def start_volume_windows(stream: DataFrame, out: str, checkpoint: str, trigger: str | None = None,
+                         compact_every: int | None = 50) -> tuple[StreamingQuery, KeyedTable]:
     """Rows delivered per UTC hour of broker time, replays and late rows included."""
     table = KeyedTable(f"{out}/volume_windows", WINDOW_SCHEMA, ["window_start"])
     counts = (stream.groupBy(F.window("timestamp", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "row_count"))
-    return _start(counts, lambda df, bid: table.upsert(df, bid), checkpoint, trigger), table
+    return _start(counts, upsert_and_compact(table, compact_every), checkpoint, trigger), table
 
 
 # -- top domains ---------------------------------------------------------------
