@@ -56,7 +56,7 @@ def test_validation_metrics_and_erasure(spark, landed, scratch):
     assert {tuple(r)[:3] for r in quarantine.collect()} == {tuple(r)[:3] for r in want_q.collect()}
     valid_ids = M.analytics_profiles(msgs).join(
         Q.validate_profiles(msgs).where("valid").select(
-            M._position_id().alias("id")), "id", "left_semi")
+            M.position_id().alias("id")), "id", "left_semi")
     kept = P.erase_subjects(valid_ids, read_erasure_requests(spark, folder)).select(*ANALYTICS_COLUMNS)
     assert as_bag(job.read_analytics(spark).collect()) == as_bag(kept.collect())
 

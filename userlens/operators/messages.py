@@ -13,8 +13,8 @@ from userlens.schemas import (ANALYTICS_COLUMNS, MESSAGE_SCHEMA, POSITION, PROFI
                               SECURE_COLUMNS)
 
 
-
-def _position_id():
+def position_id():
+    """The record id column, derived from the position columns."""
     return record_id(F.col("topic"), F.col("partition"), F.col("offset"))
 
 
@@ -31,7 +31,7 @@ def _records_with(messages: DataFrame, names: list[str]) -> DataFrame:
     """
     fields = profile_fields()
     rows = with_parsed(messages).select(*POSITION, *[fields[c].alias(c) for c in names if c != "id"])
-    return distinct_records(rows).withColumn("id", _position_id()).select(*names)
+    return distinct_records(rows).withColumn("id", position_id()).select(*names)
 
 
 def secure_profiles(messages: DataFrame) -> DataFrame:
