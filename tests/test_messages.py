@@ -190,3 +190,16 @@ def test_nationality_imputation(spark):
     assert {(r.topic, r.partition, r.offset) for r in out} == missing
     assert all(r.predicted_nationality and r.predicted_nationality.isupper() for r in out)
     assert all(0 < r.confidence <= 1 for r in out)
+
+
+def test_long_chain_settles_in_few_rounds(spark):
+    from userlens.operators.linking import link_duplicate_profiles as link
+    # Made-up chain: record i shares an email with record i + 1 and a phone with record i - 1.
+    n = 48
+    rows = [("t", 0, i, None, f"e{i // 2}" if i % 2 == 0 else f"e{(i - 1) // 2}",
+             f"p{(i + 1) // 2}" if i % 2 else f"p{i // 2}") for i in range(n)]
+    rows = [("t", 0, n - 1 - i, *r[3:]) for i, r in enumerate(rows)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, login_uuid string, "
+                                     "email string, phone string")
+    out = link(df, max_rounds=12).collect()
+    assert {(r.cluster_partition, r.cluster_offset, r.cluster_size) for r in out} == {(0, 0, n)}
