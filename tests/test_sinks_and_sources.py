@@ -95,3 +95,24 @@ def test_compaction_keeps_the_view(spark, scratch):
         b.write_batch(spark.createDataFrame([("x", 1), (f"y{i}", i)], SCHEMA), i)
     assert b.compact(spark, unique_by=["k"]) == 1
     assert b.read(spark, unique_by=["k"]).count() == 4
+
+
+def test_external_writers_receive_each_batch(spark, scratch):
+    from userlens.sinks.connectors import cassandra_table_ddl, mongodb_options
+    folder = data_dir("odd")
+    landing = f"{scratch}/landing"
+    read_messages(spark, folder).repartition(3).write.parquet(landing)
+    seen = []
+
+    def stand_in(batch, batch_id):
+        seen.append(batch_id)
+        batch.write.mode("overwrite").parquet(f"{scratch}/ext/batch_id={batch_id}")
+
+    job = ProfileIngest(f"{scratch}/tables", analytics=False, secure_writer=stand_in)
+    run_to_end(job.start(read_message_stream(spark, landing, max_files_per_trigger=1), f"{scratch}/ckpt"))
+    assert seen == sorted(seen) and len(seen) >= 2
+    stored = spark.read.parquet(f"{scratch}/ext").dropDuplicates(["id"])
+    assert stored.count() == M.secure_profiles(read_messages(spark, folder)).count()
+    ddl = cassandra_table_ddl("user_keyspace", "user_profiles", ["id", "gender"])
+    assert ddl[1] == "CREATE TABLE IF NOT EXISTS user_keyspace.user_profiles (id TEXT PRIMARY KEY, gender TEXT)"
+    assert mongodb_options("mongodb://h", "db", "c")["operationType"] == "replace"

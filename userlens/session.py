@@ -67,15 +67,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/userlens/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used by the local file system."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def is_small(df: DataFrame, max_rows: int) -> bool:
     """Prove that ``df`` holds at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
     return df.limit(max_rows + 1).count() <= max_rows

@@ -23,6 +23,7 @@ from userlens.operators.projections import profile_fields
 from userlens.operators.quality import rejection_reasons
 from userlens.schemas import (ANALYTICS_COLUMNS, ANALYTICS_SCHEMA, POSITION, SECURE_COLUMNS,
                               SECURE_SCHEMA)
+from userlens.sinks.connectors import Writer
 from userlens.sinks.tables import BatchTable, KeyedTable
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -45,6 +46,8 @@ class ProfileIngest:
     restart with a new checkpoint.  With ``namespace``, the secure and
     analytics tables are also created in the session catalog if absent
     (``namespace.secure_profiles``, ``namespace.analytics_profiles``).
+    ``secure_writer`` and ``analytics_writer`` (see ``sinks.connectors``)
+    send the tables to external stores instead of the Parquet layouts.
     Every ``compact_every`` micro-batches the tables' older batch folders are
     folded into a compaction base, so reads do not slow down as batches pile up.
     """
@@ -52,7 +55,8 @@ class ProfileIngest:
     def __init__(self, out: str, secure: bool = True, analytics: bool = True,
                  validate: bool = False, metrics: bool = False,
                  erasure_requests: callable | None = None, console_rows: int = 0,
-                 namespace: str | None = None, compact_every: int | None = 50):
+                 namespace: str | None = None, compact_every: int | None = 50,
+                 secure_writer: Writer | None = None, analytics_writer: Writer | None = None):
         self.out = out.rstrip("/")
         self.write_secure = secure
         self.write_analytics = analytics
@@ -61,6 +65,8 @@ class ProfileIngest:
         self.erasure_requests = erasure_requests
         self.console_rows = console_rows
         self.compact_every = compact_every
+        self.secure_writer = secure_writer
+        self.analytics_writer = analytics_writer
         name = (lambda t: f"{namespace}.{t}") if namespace else (lambda t: None)
         self.secure = KeyedTable(f"{self.out}/secure_profiles", SECURE_SCHEMA, ["id"], name("secure_profiles"))
         self.analytics = BatchTable(f"{self.out}/analytics_profiles", ANALYTICS_SCHEMA, name("analytics_profiles"))
@@ -121,16 +127,22 @@ class ProfileIngest:
 
     def compact(self, spark: SparkSession) -> None:
         """Fold older micro-batch folders of the stored tables into compaction bases."""
-        if self.write_secure:
+        if self.write_secure and self.secure_writer is None:
             self.secure.compact(spark)
-        if self.write_analytics:
+        if self.write_analytics and self.analytics_writer is None:
             self.analytics.compact(spark, unique_by=["id"])
 
     def write_secure_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.secure.upsert(rows, batch_id)
+        if self.secure_writer is not None:
+            self.secure_writer(rows, batch_id)
+        else:
+            self.secure.upsert(rows, batch_id)
 
     def write_analytics_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.analytics.write_batch(rows, batch_id)
+        if self.analytics_writer is not None:
+            self.analytics_writer(rows, batch_id)
+        else:
+            self.analytics.write_batch(rows, batch_id)
 
     def write_metrics(self, spark: SparkSession, counts: dict, batch_id: int) -> None:
         """Store this batch's rows read, accepted and rejected as one row."""
