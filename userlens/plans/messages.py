@@ -13,7 +13,7 @@ from userlens.operators.linking import link_duplicate_profiles as link_records
 from userlens.operators.parse import distinct_records, with_parsed
 from userlens.operators.projections import profile_fields
 from userlens.functions.ids import record_id
-from userlens.schemas import ANALYTICS_COLUMNS, POSITION
+from userlens.schemas import ANALYTICS_COLUMNS, POSITION, SECURE_COLUMNS
 from userlens.session import run_dir
 from userlens.sinks.tables import KeyedTable, VersionedTable, write_table
 from userlens.sinks.topic import publish
@@ -80,22 +80,25 @@ def field_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return Q.field_completeness(read_messages(spark, folder))
 
 
-def route_records(messages: DataFrame, quarantine_path: str, analytics_path: str) -> None:
-    """Validate once; write rejects to the quarantine table and valid records' analytics rows.
+def route_records(messages: DataFrame, quarantine_path: str, analytics_path: str,
+                  secure_path: str | None = None) -> None:
+    """Validate once; rejects go to the quarantine table, valid records to the profile tables.
 
     Records are parsed, tagged and projected before the single de-duplication
-    shuffle; the result is persisted so both writes share one pass.
+    shuffle; the result is persisted so all writes share one pass.
     """
     fields = profile_fields()
+    names = [c for c in dict.fromkeys(SECURE_COLUMNS + ANALYTICS_COLUMNS) if c != "id"]
     tagged = Q.with_validation(messages).select(
-        *POSITION, "timestamp", "valid", "reasons",
-        *[fields[c].alias(c) for c in ANALYTICS_COLUMNS if c != "id"])
+        *POSITION, "timestamp", "valid", "reasons", *[fields[c].alias(c) for c in names])
     records = distinct_records(tagged).persist()
     try:
         write_table(Q.quarantine_rows(records), quarantine_path)
         valid = records.where(F.col("valid")).withColumn(
             "id", record_id(F.col("topic"), F.col("partition"), F.col("offset")))
         write_table(valid.select(*ANALYTICS_COLUMNS), analytics_path)
+        if secure_path:
+            write_table(valid.select(*SECURE_COLUMNS), secure_path)
     finally:
         records.unpersist()
 
@@ -103,7 +106,8 @@ def route_records(messages: DataFrame, quarantine_path: str, analytics_path: str
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Write rejected records to a quarantine table and valid ones on; return the quarantine."""
     out = run_dir(spark, "quarantine_rejects")
-    route_records(read_messages(spark, folder), f"{out}/quarantine", f"{out}/analytics")
+    route_records(read_messages(spark, folder), f"{out}/quarantine", f"{out}/analytics_profiles",
+                  f"{out}/secure_profiles")
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out}/quarantine")
 
 

@@ -26,7 +26,10 @@ def topic_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, folder: str, name: str, **targets) -> ProfileIngest:
+    """Drain the topic through a ``ProfileIngest``; its tables are also created in the
+    session catalog, in a namespace named after the run folder."""
     base = run_dir(spark, name)
+    targets.setdefault("namespace", "userlens_" + base.rsplit("-", 1)[-1])
     job = ProfileIngest(base, **targets)
     run_to_end(job.start(topic_stream(spark, folder), f"{base}/checkpoint"))
     return job
