@@ -45,18 +45,14 @@ def build_session(master: str = "local[*]", app_name: str = "userlens",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job state.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder.
     Only when neither is set (a local test session) is a fresh local folder
-    created and registered, so that ``checkpoint()`` works as well.
+    created and registered as the checkpoint folder, so ``checkpoint()``
+    works as well.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            path = current
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         path = tempfile.mkdtemp(prefix="userlens-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
