@@ -46,12 +46,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job state.
 
     Read from ``spark.checkpoint.dir`` or the context's checkpoint folder.
-    Only when neither is set (a local test session) is a fresh local folder
-    created and registered as the checkpoint folder, so ``checkpoint()``
-    works as well.
+    Only when neither is set in a local session (tests) is a fresh local
+    folder created and registered as the checkpoint folder, so
+    ``checkpoint()`` works as well; on a cluster that is an error, since a
+    machine-local folder would not survive the loss of that machine.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="userlens-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
