@@ -198,6 +198,6 @@ class VersionedTable:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/version={nxt}")
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a batch table as Parquet."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a batch table as Parquet; by default the path must not exist yet."""
     df.write.mode(mode).parquet(path)

@@ -16,14 +16,15 @@ def kafka_options(servers: str, topic: str | None = None, extra: dict | None = N
 
 
 def publish(messages: DataFrame, fmt: str = "parquet", path: str | None = None,
-            options: dict | None = None, partitions: int | None = None) -> None:
+            options: dict | None = None, partitions: int | None = None, mode: str = "append") -> None:
     """Write (key, value, topic[, partition]) messages.
 
     ``fmt="kafka"`` uses Spark's Kafka sink (the connector must be on the
     class path) and sends only the Kafka columns.  Any file format writes a
     message folder instead, keeping extra provenance columns; with a
     ``partition`` column, rows are grouped into one file set per target
-    partition, so equal keys land together.
+    partition, so equal keys land together.  Messages are appended, as a
+    producer adds to a topic.
     """
     if fmt == "kafka":
         cols = [c for c in ("key", "value", "topic", "partition") if c in messages.columns]
@@ -33,4 +34,4 @@ def publish(messages: DataFrame, fmt: str = "parquet", path: str | None = None,
     if "partition" in messages.columns:
         n = partitions or messages.sparkSession.conf.get("spark.sql.shuffle.partitions")
         out = out.repartition(int(n), F.col("partition"))
-    out.write.mode("overwrite").format(fmt).options(**(options or {})).save(path)
+    out.write.mode(mode).format(fmt).options(**(options or {})).save(path)
