@@ -95,3 +95,17 @@ def subject_access(secure_rows: DataFrame, emails: list[str]) -> DataFrame:
     wanted = F.broadcast(wanted.withColumn("_hash", pseudonym(F.col("requested_email"))))
     return (secure_rows.join(wanted, secure_rows["email"] == wanted["_hash"], "inner")
             .select("requested_email", *secure_rows.columns))
+
+
+def erased_records(records: DataFrame, requests: DataFrame, username_col: str = "username") -> DataFrame:
+    """Records whose username matches an erasure request, with the earliest matching request id.
+
+    The inverse of ``erase_subjects``: what a purge of the topic's landing
+    folder must remove.  Requests are reduced to one row per subject first.
+    """
+    keyed = (requests.select(subject_key(F.col("username")).alias("subject"), "request_id")
+             .where(F.col("subject").isNotNull())
+             .groupBy("subject").agg(F.min("request_id").alias("request_id")))
+    subjects, _ = _bounded(keyed)
+    return records.join(subjects, subject_key(F.col(username_col)) == F.col("subject"), "inner") \
+                  .drop("subject")

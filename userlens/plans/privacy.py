@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from userlens.operators import privacy as P
 from userlens.plans.dashboard import refresh_reports
-from userlens.schemas import DOCUMENT_COLUMNS
+from userlens.operators.parse import distinct_records, with_parsed
+from userlens.schemas import DOCUMENT_COLUMNS, POSITION
 from userlens.session import run_dir
 from userlens.sinks.tables import write_table
-from userlens.sources.tables import read_country_codes, read_documents, read_erasure_requests
+from userlens.sources.tables import (read_country_codes, read_documents, read_erasure_requests,
+                                     read_messages)
 
 
 def rewrite_collection(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
@@ -88,3 +91,23 @@ LEFT JOIN (SELECT lower(trim(username)) AS k, count(*) AS n FROM profile_documen
 ERASE_AND_REBUILD_REPORTS_SQL = f"""
 SELECT nationality, gender, count(*) AS user_count FROM {_KEPT}
 WHERE nationality IS NOT NULL AND gender IS NOT NULL GROUP BY nationality, gender"""
+
+
+def erased_topic_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic positions of records whose people asked for erasure, with the request that names them."""
+    rows = with_parsed(read_messages(spark, folder), isolate=True).select(
+        *POSITION, F.col("_profile.login.username").alias("username"))
+    rows = rows.where(F.col("username").isNotNull())
+    return P.erased_records(distinct_records(rows), read_erasure_requests(spark, folder)) \
+            .select(*POSITION, "request_id")
+
+
+ERASED_TOPIC_RECORDS_SQL = """
+SELECT p.topic, p."partition", p."offset", min(r.request_id) AS request_id
+FROM (SELECT DISTINCT topic, "partition", "offset",
+        json_extract_string(CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END,
+                            '$.login.username') AS username
+      FROM (SELECT *, TRY(decode(value)) AS t FROM profile_messages)) p
+JOIN erasure_requests r ON lower(trim(p.username)) = lower(trim(r.username))
+GROUP BY p.topic, p."partition", p."offset"
+"""
