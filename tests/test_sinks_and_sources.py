@@ -46,7 +46,8 @@ def test_versioned_table(spark, scratch):
 def test_connector_options():
     src = kafka_source_options("broker:9092")
     assert src == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "user_profiles",
-                   "startingOffsets": "earliest", "failOnDataLoss": "false"}
+                   "startingOffsets": "earliest", "failOnDataLoss": "false",
+                   "maxOffsetsPerTrigger": "20000000"}
     assert kafka_source_options("b:1", starting="latest")["startingOffsets"] == "latest"
     assert kafka_options("b:1", "user_profiles") == {"kafka.bootstrap.servers": "b:1", "topic": "user_profiles"}
 
@@ -116,3 +117,11 @@ def test_external_writers_receive_each_batch(spark, scratch):
     ddl = cassandra_table_ddl("user_keyspace", "user_profiles", ["id", "gender"])
     assert ddl[1] == "CREATE TABLE IF NOT EXISTS user_keyspace.user_profiles (id TEXT PRIMARY KEY, gender TEXT)"
     assert mongodb_options("mongodb://h", "db", "c")["operationType"] == "replace"
+
+
+def test_bytes_bound_splits_micro_batches(spark, scratch):
+    landing = f"{scratch}/landing"
+    read_messages(spark, data_dir("odd")).repartition(4).write.parquet(landing)
+    job = ProfileIngest(f"{scratch}/tables", secure=False)
+    run_to_end(job.start(read_message_stream(spark, landing, max_bytes_per_trigger=1), f"{scratch}/ckpt"))
+    assert len(job.analytics.batch_ids(spark)) == 4

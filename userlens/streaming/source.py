@@ -11,13 +11,18 @@ from userlens.schemas import MESSAGE_SCHEMA
 from userlens.session import exists
 
 PROFILE_TOPIC = "user_profiles"
+# Upper bounds on one micro-batch, so draining a large backlog runs as many
+# batches of bounded size rather than one that must be persisted whole.
+MAX_BYTES_PER_TRIGGER = 8 * 1024 ** 3
+MAX_OFFSETS_PER_TRIGGER = 20_000_000
 
 
 def kafka_source_options(servers: str, topic: str = PROFILE_TOPIC, starting: str = "earliest",
                          extra: dict | None = None) -> dict:
     """Kafka source options; missing offsets never fail the query."""
     opts = {"kafka.bootstrap.servers": servers, "subscribe": topic,
-            "startingOffsets": starting, "failOnDataLoss": "false"}
+            "startingOffsets": starting, "failOnDataLoss": "false",
+            "maxOffsetsPerTrigger": str(MAX_OFFSETS_PER_TRIGGER)}
     opts.update(extra or {})
     return opts
 
@@ -43,7 +48,8 @@ def start_time(spark: SparkSession, checkpoint: str) -> datetime:
 
 def read_message_stream(spark: SparkSession, path: str | None = None, fmt: str = "parquet",
                         starting: str = "earliest", checkpoint: str | None = None,
-                        options: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        options: dict | None = None, max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: int | None = MAX_BYTES_PER_TRIGGER) -> DataFrame:
     """The topic as a streaming DataFrame with the Kafka source schema.
 
     ``fmt="kafka"`` reads the topic (``options`` from ``kafka_source_options``).
@@ -51,7 +57,8 @@ def read_message_stream(spark: SparkSession, path: str | None = None, fmt: str =
     ``starting="latest"`` makes a new query skip what is already there: Kafka
     does so natively; for files, only files modified after the query's first
     start (recorded beside its ``checkpoint``) are read.  Files that vanish
-    before they are read are skipped, not errors.
+    before they are read are skipped, not errors.  Micro-batches are bounded
+    by ``max_files_per_trigger`` or else by ``max_bytes_per_trigger``.
     """
     if fmt == "kafka":
         opts = dict(options or {})
@@ -62,6 +69,8 @@ def read_message_stream(spark: SparkSession, path: str | None = None, fmt: str =
               .option("ignoreMissingFiles", "true").options(**(options or {})))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(int(max_bytes_per_trigger)))
     stream = reader.load(stream_path(spark, path))
     if starting == "latest":
         if not checkpoint:
