@@ -10,19 +10,15 @@ from userlens.operators import messages as M
 from userlens.operators import quality as Q
 from userlens.operators.imputation import impute_missing_nationality as impute_nationality
 from userlens.operators.linking import link_duplicate_profiles as link_records
-from userlens.operators.parse import distinct_records, with_parsed
+from userlens.operators.parse import PARSED, distinct_records, with_parsed
 from userlens.operators.projections import profile_fields
 from userlens.functions.ids import record_id
-from userlens.schemas import ANALYTICS_COLUMNS, POSITION, SECURE_COLUMNS
+from userlens.schemas import ANALYTICS_COLUMNS, POSITION, QUARANTINE_SCHEMA, SECURE_COLUMNS
 from userlens.session import run_dir
 from userlens.sinks.tables import KeyedTable, VersionedTable, write_table
 from userlens.sinks.topic import publish
 from userlens.sources.tables import read_messages
 
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
-    T.StructField("reasons", T.ArrayType(T.StringType()))])
 METRICS_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in ("rows_read", "accepted", "rejected")])
 PEOPLE_SCHEMA = T.StructType(
     [T.StructField("login_uuid", T.StringType())]
@@ -150,8 +146,8 @@ def rekey_messages(spark: SparkSession, folder: str, partitions: int | None = No
 def link_duplicate_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Group topic records of one person: shared uuid, email or phone, transitively."""
     parsed = with_parsed(read_messages(spark, folder)).select(
-        *POSITION, F.col("_profile.login.uuid").alias("login_uuid"),
-        F.col("_profile.email").alias("email"), F.col("_profile.phone").alias("phone"))
+        *POSITION, F.col(f"{PARSED}.login.uuid").alias("login_uuid"),
+        F.col(f"{PARSED}.email").alias("email"), F.col(f"{PARSED}.phone").alias("phone"))
     return link_records(distinct_records(parsed))
 
 

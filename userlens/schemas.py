@@ -92,3 +92,12 @@ ANALYTICS_COLUMNS = ["gender", "full_name", "adresse", "email_domain", "username
 ANALYTICS_SCHEMA = _struct(*ANALYTICS_COLUMNS)
 LISTING_COLUMNS = ["gender", "name", "location", "email", "username", "date_of_birth", "phone",
                    "cell", "nationality", "uuid", "postcode"]
+
+# Rejected records: position, broker time and reasons, never the payload.
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("topic", S, True),
+    T.StructField("partition", T.IntegerType(), True),
+    T.StructField("offset", T.LongType(), True),
+    T.StructField("timestamp", T.TimestampType(), True),
+    T.StructField("reasons", T.ArrayType(S), True),
+])

@@ -21,15 +21,11 @@ from userlens.operators.parse import with_parsed
 from userlens.operators.privacy import erase_subjects
 from userlens.operators.projections import profile_fields
 from userlens.operators.quality import rejection_reasons
-from userlens.schemas import (ANALYTICS_COLUMNS, ANALYTICS_SCHEMA, POSITION, SECURE_COLUMNS,
-                              SECURE_SCHEMA)
+from userlens.schemas import (ANALYTICS_COLUMNS, ANALYTICS_SCHEMA, POSITION, QUARANTINE_SCHEMA,
+                              SECURE_COLUMNS, SECURE_SCHEMA)
 from userlens.sinks.connectors import Writer
 from userlens.sinks.tables import BatchTable, KeyedTable
 
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
-    T.StructField("reasons", T.ArrayType(T.StringType()))])
 BATCH_METRICS_SCHEMA = T.StructType([T.StructField(c, T.LongType())
                                      for c in ("batch_id", "rows_read", "accepted", "rejected")])
 
