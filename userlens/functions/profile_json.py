@@ -19,7 +19,28 @@ def value_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def parse_profile(text: Column) -> Column:
+def pruned_schema(leaves: list[str] | None = None) -> T.StructType:
+    """The parse schema, keeping only the given dotted leaves (all when None).
+
+    Values of the kept leaves are the same as with the full schema; only
+    shape errors in dropped fields go unflagged, so validation needs the
+    full schema.
+    """
+    if leaves is None:
+        return _PARSE_SCHEMA
+    wanted = set(leaves)
+    fields = []
+    for f in PROFILE_SCHEMA.fields:
+        if isinstance(f.dataType, T.StructType):
+            subs = [s for s in f.dataType.fields if f"{f.name}.{s.name}" in wanted]
+            if subs:
+                fields.append(T.StructField(f.name, T.StructType(subs), True))
+        elif f.name in wanted:
+            fields.append(f)
+    return T.StructType(fields + [T.StructField(CORRUPT_FIELD, T.StringType(), True)])
+
+
+def parse_profile(text: Column, leaves: list[str] | None = None) -> Column:
     """Parse JSON text into the profile struct plus ``_corrupt_record``.
 
     Keys are case-sensitive and unknown keys are ignored; a number in a text
@@ -28,10 +49,12 @@ def parse_profile(text: Column) -> Column:
     is not one complete JSON object (NULL, blank, truncated, an array, a
     scalar) gives a NULL struct, so every leaf is NULL: ``from_json`` alone
     would keep the fields read before a truncation, so a cheap token scan
-    (``json_object_keys``) vets the text first.
+    (``json_object_keys``) vets the text first.  ``leaves`` limits the
+    struct to the dotted leaves a caller reads, which saves converting the
+    rest (see ``pruned_schema``).
     """
     return F.when(F.json_object_keys(text).isNotNull(),
-                  F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS))
+                  F.from_json(text, pruned_schema(leaves), _PARSE_OPTIONS))
 
 
 def malformed(value: Column, parsed: Column) -> Column:

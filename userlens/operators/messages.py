@@ -133,32 +133,41 @@ def distinct_users_by_nationality(messages: DataFrame) -> DataFrame:
     Counting distinct people needs no record de-duplication: copies add no
     new uuid.
     """
-    rows = with_parsed(messages, isolate=True).select(F.col(f"{PARSED}.nat").alias("nationality"),
-                                        F.col(f"{PARSED}.login.uuid").alias("login_uuid"))
+    rows = with_parsed(messages, isolate=True, leaves=["nat", "login.uuid"]).select(
+        F.col(f"{PARSED}.nat").alias("nationality"), F.col(f"{PARSED}.login.uuid").alias("login_uuid"))
     return (rows.where(F.col("nationality").isNotNull() & F.col("login_uuid").isNotNull())
             .groupBy("nationality").agg(F.countDistinct("login_uuid").alias("distinct_users"))
             .orderBy("nationality"))
 
 
-def approx_distinct_users(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct login uuids (HyperLogLog++, relative standard deviation ``rsd``)."""
-    uuid = F.col(f"{PARSED}.login.uuid")
-    return with_parsed(messages).agg(F.approx_count_distinct(uuid, rsd).cast("bigint").alias("distinct_users"))
+def _hll_estimate(col: str, lg_k: int):
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))).cast("bigint")
 
 
-def approx_distinct_users_by_nationality(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    rows = with_parsed(messages, isolate=True).select(F.col(f"{PARSED}.nat").alias("nationality"),
-                                        F.col(f"{PARSED}.login.uuid").alias("login_uuid"))
+def approx_distinct_users(messages: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct login uuids from an HLL sketch (2**lg_k buckets).
+
+    The default gives a relative standard error of about 0.8%.  Sketches are
+    built per task and merged, so no uuid is shuffled; small counts are
+    kept exactly by the sketch's list mode.
+    """
+    rows = with_parsed(messages, leaves=["login.uuid"]).select(F.col(f"{PARSED}.login.uuid").alias("u"))
+    return rows.agg(_hll_estimate("u", lg_k).alias("distinct_users"))
+
+
+def approx_distinct_users_by_nationality(messages: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct login uuids per nationality, one sketch per nationality."""
+    rows = with_parsed(messages, isolate=True, leaves=["nat", "login.uuid"]).select(
+        F.col(f"{PARSED}.nat").alias("nationality"), F.col(f"{PARSED}.login.uuid").alias("login_uuid"))
     return (rows.where(F.col("nationality").isNotNull())
-            .groupBy("nationality")
-            .agg(F.approx_count_distinct("login_uuid", rsd).cast("bigint").alias("distinct_users"))
+            .groupBy("nationality").agg(_hll_estimate("login_uuid", lg_k).alias("distinct_users"))
             .orderBy("nationality"))
 
 
 def nationality_gender_from_messages(messages: DataFrame) -> DataFrame:
     """Analytics rows of the distinct records, counted by nationality and gender."""
-    rows = with_parsed(messages, isolate=True).select(*POSITION, F.col(f"{PARSED}.nat").alias("nationality"),
-                                        F.col(f"{PARSED}.gender").alias("gender"))
+    rows = with_parsed(messages, isolate=True, leaves=["nat", "gender"]).select(
+        *POSITION, F.col(f"{PARSED}.nat").alias("nationality"), F.col(f"{PARSED}.gender").alias("gender"))
     rows = rows.where(F.col("nationality").isNotNull() & F.col("gender").isNotNull())
     return (distinct_records(rows).groupBy("nationality", "gender")
             .agg(F.count(F.lit(1)).alias("user_count")).orderBy("nationality", "gender"))

@@ -27,7 +27,8 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def with_parsed(messages: DataFrame, value_col: str = "value", isolate: bool = False) -> DataFrame:
+def with_parsed(messages: DataFrame, value_col: str = "value", isolate: bool = False,
+                leaves: list[str] | None = None) -> DataFrame:
     """Add the parsed profile struct as ``_profile``; every input column is kept.
 
     The struct is parsed once per row.  Pass ``isolate=True`` when the
@@ -36,9 +37,10 @@ def with_parsed(messages: DataFrame, value_col: str = "value", isolate: bool = F
     predicate.  Isolation produces the struct with a one-element ``explode``,
     which filters cannot see through; it also stops Spark from pruning the
     parse schema, so it is not the default.  A NULL struct keeps its row.
+    ``leaves`` (dotted paths) limits the parse to the leaves the caller reads.
     """
     messages = spread_small_input(messages)
-    parsed = parse_profile(value_text(F.col(value_col)))
+    parsed = parse_profile(value_text(F.col(value_col)), leaves)
     if isolate:
         return messages.select("*", F.explode(F.array(parsed)).alias(PARSED))
     return messages.withColumn(PARSED, parsed)

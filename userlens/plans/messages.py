@@ -145,7 +145,7 @@ def rekey_messages(spark: SparkSession, folder: str, partitions: int | None = No
 
 def link_duplicate_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Group topic records of one person: shared uuid, email or phone, transitively."""
-    parsed = with_parsed(read_messages(spark, folder)).select(
+    parsed = with_parsed(read_messages(spark, folder), leaves=["login.uuid", "email", "phone"]).select(
         *POSITION, F.col(f"{PARSED}.login.uuid").alias("login_uuid"),
         F.col(f"{PARSED}.email").alias("email"), F.col(f"{PARSED}.phone").alias("phone"))
     return link_records(distinct_records(parsed))

@@ -95,7 +95,7 @@ WHERE nationality IS NOT NULL AND gender IS NOT NULL GROUP BY nationality, gende
 
 def erased_topic_records(spark: SparkSession, folder: str) -> DataFrame:
     """Topic positions of records whose people asked for erasure, with the request that names them."""
-    rows = with_parsed(read_messages(spark, folder), isolate=True).select(
+    rows = with_parsed(read_messages(spark, folder), isolate=True, leaves=["login.username"]).select(
         *POSITION, F.col("_profile.login.username").alias("username"))
     rows = rows.where(F.col("username").isNotNull())
     return P.erased_records(distinct_records(rows), read_erasure_requests(spark, folder)) \
