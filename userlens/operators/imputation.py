@@ -47,7 +47,9 @@ def profile_tokens(parsed: str = PARSED) -> Column:
 
 def imputation_records(messages: DataFrame) -> DataFrame:
     """Distinct records with their nationality (upper case, NULL when missing) and tokens."""
-    rows = with_parsed(messages).select(
+    leaves = ["login.uuid", "location.country", "location.postcode", "name.title", "email", "phone",
+              "cell", "nat"]
+    rows = with_parsed(messages, leaves=leaves).select(
         *POSITION, F.col(f"{PARSED}.login.uuid").alias("login_uuid"),
         F.col(f"{PARSED}.location.country").alias("country"),
         F.upper(F.col(f"{PARSED}.nat")).alias("nationality"), profile_tokens().alias("tokens"))

@@ -53,9 +53,12 @@ def _start(df: DataFrame, handler, checkpoint: str, trigger: str | None, mode: s
             .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start())
 
 
-def distinct_stream_records(stream: DataFrame, *cols) -> DataFrame:
-    """Parsed records with the given columns, each position once over the whole stream."""
-    return with_parsed(stream).select(*POSITION, *cols).dropDuplicates(POSITION)
+def distinct_stream_records(stream: DataFrame, *cols, leaves: list[str] | None = None) -> DataFrame:
+    """Parsed records with the given columns, each position once over the whole stream.
+
+    ``leaves`` names the parsed leaves the columns read, to prune the parse.
+    """
+    return with_parsed(stream, leaves=leaves).select(*POSITION, *cols).dropDuplicates(POSITION)
 
 
 # -- people seen ---------------------------------------------------------------
@@ -63,8 +66,8 @@ def start_user_registry(stream: DataFrame, out: str, checkpoint: str, trigger: s
                         compact_every: int | None = 50) -> tuple[StreamingQuery, KeyedTable]:
     """One row per login uuid: first broker time seen and distinct records."""
     table = KeyedTable(f"{out}/user_registry", REGISTRY_SCHEMA, ["login_uuid"])
-    recs = distinct_stream_records(stream, "timestamp",
-                                   F.col(f"{PARSED}.login.uuid").alias("login_uuid"))
+    recs = distinct_stream_records(stream, "timestamp", F.col(f"{PARSED}.login.uuid").alias("login_uuid"),
+                                   leaves=["login.uuid"])
     people = (recs.where(F.col("login_uuid").isNotNull()).groupBy("login_uuid")
               .agg(F.min("timestamp").alias("first_seen"), F.count(F.lit(1)).alias("record_count")))
     return _start(people, upsert_and_compact(table, compact_every), checkpoint, trigger), table
@@ -97,7 +100,8 @@ def start_top_domains(stream: DataFrame, out: str, checkpoint: str, k: int = 10,
     that snapshot under its batch id.
     """
     table = BatchTable(f"{out}/top_email_domains", DOMAIN_SCHEMA)
-    recs = distinct_stream_records(stream, email_domain(F.col(f"{PARSED}.email")).alias("email_domain"))
+    recs = distinct_stream_records(stream, email_domain(F.col(f"{PARSED}.email")).alias("email_domain"),
+                                   leaves=["email"])
     counts = (recs.where(F.col("email_domain").isNotNull()).groupBy("email_domain")
               .agg(F.count(F.lit(1)).alias("user_count")))
 
@@ -125,7 +129,8 @@ def report_facts(stream: DataFrame, width: int = 5) -> DataFrame:
     recs = distinct_stream_records(
         stream, F.col(f"{PARSED}.nat").alias("nat"), F.col(f"{PARSED}.gender").alias("gender"),
         email_domain(F.col(f"{PARSED}.email")).alias("domain"),
-        F.col(f"{PARSED}.location.country").alias("country"), age.alias("age_int"))
+        F.col(f"{PARSED}.location.country").alias("country"), age.alias("age_int"),
+        leaves=["nat", "gender", "email", "location.country", "dob.age"])
     bin_start = age_bin_start(F.col("age_int"), width).cast("string")
     null = F.lit(None).cast("string")
 
