@@ -88,7 +88,12 @@ class ProfileIngest:
             parsed = parsed.observe(observation, F.count(F.lit(1)).alias("rows_read"),
                                     F.count(F.when(F.col("valid"), 1)).alias("accepted"),
                                     F.count(F.when(~F.col("valid"), 1)).alias("rejected"))
-        names = [c for c in dict.fromkeys(SECURE_COLUMNS + ANALYTICS_COLUMNS) if c != "id"]
+        wanted = []
+        if self.write_secure or self.console_rows:
+            wanted += SECURE_COLUMNS
+        if self.write_analytics or self.erasure_requests is not None:
+            wanted += ANALYTICS_COLUMNS
+        names = [c for c in dict.fromkeys(wanted) if c != "id"]
         rows = parsed.select(*POSITION, "timestamp", *extra, *[fields[c].alias(c) for c in names])
         return rows.dropDuplicates(POSITION).withColumn(
             "id", record_id(F.col("topic"), F.col("partition"), F.col("offset")))
