@@ -53,7 +53,10 @@ def leaves(obj):
             if v is not None and not isinstance(v, dict):
                 bad = True
             for sub in STRUCTS[top]:
-                out[f"{top}_{sub}"] = leaf_text(v.get(sub)) if isinstance(v, dict) else None
+                x = v.get(sub) if isinstance(v, dict) else None
+                if isinstance(x, (dict, list)):
+                    bad = True
+                out[f"{top}_{sub}"] = leaf_text(x)
         else:
             v = obj.get(top)
             if isinstance(v, (dict, list)):

@@ -33,6 +33,10 @@ CASES = [
     ("   ", "", "", None, None, ["malformed_json"]),
     ('{"login":{"username":"u"},"email":"u@x.example","dob":{"age":"130"}}', "", "", "x.example", "130", []),
     ('{"login":{"username":"u"},"email":" u@x.example","dob":{"age":"-3"}}', "", "", "x.example", "-3", ["bad_age"]),
+    ('{"login":{"username":"u"},"email":{"a":"u@x.example"},"dob":{"age":[34]}}', "", "", None, None,
+     ["malformed_json"]),
+    ('{"login":{"username":"u"},"email":"{u@x.example}","dob":{"age":"34"},"name":{"first":"[A]"}}',
+     "[A]", "", "x.example}", "34", []),
 ]
 
 

@@ -16,7 +16,7 @@ from userlens.schemas import LEAF_COLUMNS, MESSAGE_SCHEMA
 
 text = st.one_of(st.none(), st.sampled_from(["", " ", "MV", "mv", "x@y.example", "a@", "no-at", "41.5", "34",
                                              "Zoë", "Zoë", "unknown", "-3"]), st.text(max_size=6))
-leaf = st.one_of(text, st.integers(-5, 300), st.sampled_from([41.5, 30.0]))
+leaf = st.one_of(text, st.integers(-5, 300), st.sampled_from([41.5, 30.0, {"a": 1}, [1, "x"], "{not json}"]))
 obj = st.one_of(st.none(), st.dictionaries(st.sampled_from(["title", "first", "last", "country", "city",
                                                             "postcode", "uuid", "username", "date", "age"]),
                                            leaf, max_size=4), text)

@@ -57,11 +57,37 @@ def parse_profile(text: Column, leaves: list[str] | None = None) -> Column:
                   F.from_json(text, pruned_schema(leaves), _PARSE_OPTIONS))
 
 
-def malformed(value: Column, parsed: Column) -> Column:
+def malformed(value: Column, parsed: Column, leaf_shape_error: Column) -> Column:
     """True for a non-empty value that is not one well-shaped JSON object.
 
     Covers invalid UTF-8, syntax errors, arrays and scalars, blank text, and
-    declared fields of the wrong shape.  ``parsed`` is ``parse_profile`` of
-    ``value_text(value)``, which is NULL for all but the last case.
+    declared fields of the wrong shape (a struct given as text, or a text
+    leaf given as an object or array).  ``parsed`` is the struct that
+    ``operators.parse.with_parsed`` adds; ``leaf_shape_error`` tells whether
+    a text leaf arrived as an object or array.
     """
-    return parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull()
+    return parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull() | leaf_shape_error
+
+
+def _container_at(text: Column, path: str) -> Column:
+    """True when the JSON text holds an object or an array at ``path``."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{path}", "variant"))
+    return F.coalesce(kind.rlike("^(OBJECT|ARRAY)"), F.lit(False))
+
+
+def container_leaf(raw_leaf: Column, text: Column, path: str) -> Column:
+    """True when a text leaf arrived as a JSON object or array.
+
+    ``from_json`` turns such a leaf into its JSON text, which starts with
+    "{" or "["; only those rare values are checked against a Variant parse
+    of the row, so ordinary rows pay a first-character test.
+    """
+    suspicious = raw_leaf.startswith("{") | raw_leaf.startswith("[")
+    # A CASE branch, not an AND: common-subexpression elimination may hoist
+    # the right side of an AND and run the Variant parse on every row.
+    return F.when(F.coalesce(suspicious, F.lit(False)), _container_at(text, path)).otherwise(F.lit(False))
+
+
+def checked_leaf(raw_leaf: Column, text: Column, path: str) -> Column:
+    """The leaf's text, or NULL when it arrived as an object or array."""
+    return F.when(container_leaf(raw_leaf, text, path), F.lit(None).cast("string")).otherwise(raw_leaf)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from userlens.functions.text import email_domain
-from userlens.operators.parse import PARSED, distinct_records, with_parsed
+from userlens.operators.parse import PARSED, distinct_records, leaf, with_parsed
 from userlens.schemas import POSITION
 from userlens.session import shared_dir
 
@@ -33,7 +33,8 @@ def shape(col: Column) -> Column:
 
 
 def profile_tokens(parsed: str = PARSED) -> Column:
-    p = lambda path: F.col(f"{parsed}.{path}")
+    def p(path):
+        return leaf(path, parsed)
     toks = [
         F.concat(F.lit("country="), p("location.country")),
         F.concat(F.lit("title="), p("name.title")),
@@ -50,9 +51,9 @@ def imputation_records(messages: DataFrame) -> DataFrame:
     leaves = ["login.uuid", "location.country", "location.postcode", "name.title", "email", "phone",
               "cell", "nat"]
     rows = with_parsed(messages, leaves=leaves).select(
-        *POSITION, F.col(f"{PARSED}.login.uuid").alias("login_uuid"),
-        F.col(f"{PARSED}.location.country").alias("country"),
-        F.upper(F.col(f"{PARSED}.nat")).alias("nationality"), profile_tokens().alias("tokens"))
+        *POSITION, leaf("login.uuid").alias("login_uuid"),
+        leaf("location.country").alias("country"),
+        F.upper(leaf("nat")).alias("nationality"), profile_tokens().alias("tokens"))
     return distinct_records(rows)
 
 

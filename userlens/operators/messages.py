@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from userlens.functions.ids import record_id
 from userlens.functions.profile_json import value_text
-from userlens.operators.parse import PARSED, distinct_records, leaf_columns, with_parsed
+from userlens.operators.parse import distinct_records, leaf, leaf_columns, with_parsed
 from userlens.operators.projections import profile_fields
 from userlens.schemas import (ANALYTICS_COLUMNS, MESSAGE_SCHEMA, POSITION, PROFILE_SCHEMA,
                               SECURE_COLUMNS)
@@ -52,10 +53,14 @@ def serialize_profiles(messages: DataFrame) -> DataFrame:
     """
     parsed = with_parsed(messages)
     is_object = F.json_object_keys(value_text(F.col("value"))).isNotNull()
-    body = F.struct(*[F.col(f"{PARSED}.{f.name}").alias(f.name) for f in PROFILE_SCHEMA.fields])
+    def field(f):
+        if isinstance(f.dataType, T.StructType):
+            return F.struct(*[leaf(f"{f.name}.{c.name}").alias(c.name) for c in f.dataType.fields])
+        return leaf(f.name)
+    body = F.struct(*[field(f).alias(f.name) for f in PROFILE_SCHEMA.fields])
     rows = parsed.where(is_object).select(
         *POSITION,
-        F.col(f"{PARSED}.login.uuid").cast("binary").alias("key"),
+        leaf("login.uuid").cast("binary").alias("key"),
         F.to_json(body, {"ignoreNullFields": "false"}).cast("binary").alias("value"))
     return distinct_records(rows)
 
@@ -72,7 +77,7 @@ def message_key_distribution(messages: DataFrame) -> DataFrame:
 def rekey_messages(messages: DataFrame) -> DataFrame:
     """Records re-keyed by their own ``login.uuid``; the value is copied byte for byte."""
     rows = with_parsed(messages).select(
-        *POSITION, F.col(f"{PARSED}.login.uuid").cast("binary").alias("key"), "value")
+        *POSITION, leaf("login.uuid").cast("binary").alias("key"), "value")
     return distinct_records(rows).select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
         "key", "value")
@@ -89,7 +94,7 @@ def people_records(messages: DataFrame) -> DataFrame:
     fields = profile_fields()
     keep = [c for c in ANALYTICS_COLUMNS if c != "id"]
     rows = with_parsed(messages, isolate=True).select(
-        *POSITION, F.col(f"{PARSED}.login.uuid").alias("login_uuid"), "timestamp",
+        *POSITION, leaf("login.uuid").alias("login_uuid"), "timestamp",
         *[fields[c].alias(c) for c in keep]).where(F.col("login_uuid").isNotNull())
     return distinct_records(rows)
 
@@ -134,7 +139,7 @@ def distinct_users_by_nationality(messages: DataFrame) -> DataFrame:
     new uuid.
     """
     rows = with_parsed(messages, isolate=True, leaves=["nat", "login.uuid"]).select(
-        F.col(f"{PARSED}.nat").alias("nationality"), F.col(f"{PARSED}.login.uuid").alias("login_uuid"))
+        leaf("nat").alias("nationality"), leaf("login.uuid").alias("login_uuid"))
     return (rows.where(F.col("nationality").isNotNull() & F.col("login_uuid").isNotNull())
             .groupBy("nationality").agg(F.countDistinct("login_uuid").alias("distinct_users"))
             .orderBy("nationality"))
@@ -151,14 +156,14 @@ def approx_distinct_users(messages: DataFrame, lg_k: int = 14) -> DataFrame:
     built per task and merged, so no uuid is shuffled; small counts are
     kept exactly by the sketch's list mode.
     """
-    rows = with_parsed(messages, leaves=["login.uuid"]).select(F.col(f"{PARSED}.login.uuid").alias("u"))
+    rows = with_parsed(messages, leaves=["login.uuid"]).select(leaf("login.uuid").alias("u"))
     return rows.agg(_hll_estimate("u", lg_k).alias("distinct_users"))
 
 
 def approx_distinct_users_by_nationality(messages: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct login uuids per nationality, one sketch per nationality."""
     rows = with_parsed(messages, isolate=True, leaves=["nat", "login.uuid"]).select(
-        F.col(f"{PARSED}.nat").alias("nationality"), F.col(f"{PARSED}.login.uuid").alias("login_uuid"))
+        leaf("nat").alias("nationality"), leaf("login.uuid").alias("login_uuid"))
     return (rows.where(F.col("nationality").isNotNull())
             .groupBy("nationality").agg(_hll_estimate("login_uuid", lg_k).alias("distinct_users"))
             .orderBy("nationality"))
@@ -167,7 +172,7 @@ def approx_distinct_users_by_nationality(messages: DataFrame, lg_k: int = 14) ->
 def nationality_gender_from_messages(messages: DataFrame) -> DataFrame:
     """Analytics rows of the distinct records, counted by nationality and gender."""
     rows = with_parsed(messages, isolate=True, leaves=["nat", "gender"]).select(
-        *POSITION, F.col(f"{PARSED}.nat").alias("nationality"), F.col(f"{PARSED}.gender").alias("gender"))
+        *POSITION, leaf("nat").alias("nationality"), leaf("gender").alias("gender"))
     rows = rows.where(F.col("nationality").isNotNull() & F.col("gender").isNotNull())
     return (distinct_records(rows).groupBy("nationality", "gender")
             .agg(F.count(F.lit(1)).alias("user_count")).orderBy("nationality", "gender"))

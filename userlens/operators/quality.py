@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from userlens.functions.ages import is_plain_age
 from userlens.functions.profile_json import malformed
-from userlens.operators.parse import PARSED, distinct_records, with_parsed
+from userlens.operators.parse import PARSED, distinct_records, leaf, leaf_shape_error, with_parsed
 from userlens.schemas import LEAF_COLUMNS, POSITION, PROFILE_LEAVES
 
 REASONS = ["empty_payload", "malformed_json", "missing_username", "bad_email", "bad_age"]
@@ -30,12 +30,12 @@ def rejection_reasons(value: Column | None = None, parsed: Column | None = None)
     parsed = F.col(PARSED) if parsed is None else parsed
     empty = value.isNull() | (F.length(value) == 0)
     checks = F.array_compact(F.array(
-        F.when(parsed["login"]["username"].isNull(), F.lit("missing_username")),
-        F.when(~good_email(parsed["email"]), F.lit("bad_email")),
-        F.when(~is_plain_age(parsed["dob"]["age"]), F.lit("bad_age")),
+        F.when(leaf("login.username").isNull(), F.lit("missing_username")),
+        F.when(~good_email(leaf("email")), F.lit("bad_email")),
+        F.when(~is_plain_age(leaf("dob.age")), F.lit("bad_age")),
     ))
     return (F.when(empty, F.array(F.lit("empty_payload")))
-            .when(malformed(value, parsed), F.array(F.lit("malformed_json")))
+            .when(malformed(value, parsed, leaf_shape_error()), F.array(F.lit("malformed_json")))
             .otherwise(checks))
 
 
@@ -73,9 +73,9 @@ def field_completeness(messages: DataFrame) -> DataFrame:
     so the shuffle carries two integers per record instead of its text.
     """
     parsed = with_parsed(messages)
-    null_bits = sum(F.when(F.col(f"{PARSED}.{p}").isNull(), 1 << i).otherwise(0)
+    null_bits = sum(F.when(leaf(p).isNull(), 1 << i).otherwise(0)
                     for i, (p, _) in enumerate(PROFILE_LEAVES))
-    empty_bits = sum(F.when(F.col(f"{PARSED}.{p}") == "", 1 << i).otherwise(0)
+    empty_bits = sum(F.when(leaf(p) == "", 1 << i).otherwise(0)
                      for i, (p, _) in enumerate(PROFILE_LEAVES))
     masks = distinct_records(parsed.select(*POSITION, null_bits.alias("nulls"), empty_bits.alias("empties")))
     sums = masks.agg(

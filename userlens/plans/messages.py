@@ -10,10 +10,11 @@ from userlens.operators import messages as M
 from userlens.operators import quality as Q
 from userlens.operators.imputation import impute_missing_nationality as impute_nationality
 from userlens.operators.linking import link_duplicate_profiles as link_records
-from userlens.operators.parse import PARSED, distinct_records, with_parsed
+from userlens.operators.parse import distinct_records, leaf, with_parsed
 from userlens.operators.projections import profile_fields
 from userlens.functions.ids import record_id
-from userlens.schemas import ANALYTICS_COLUMNS, POSITION, QUARANTINE_SCHEMA, SECURE_COLUMNS
+from userlens.schemas import (ANALYTICS_COLUMNS, POSITION, PROFILE_LEAVES, QUARANTINE_SCHEMA,
+                              SECURE_COLUMNS)
 from userlens.session import run_dir
 from userlens.sinks.tables import KeyedTable, VersionedTable, write_table
 from userlens.sinks.topic import publish
@@ -146,8 +147,8 @@ def rekey_messages(spark: SparkSession, folder: str, partitions: int | None = No
 def link_duplicate_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Group topic records of one person: shared uuid, email or phone, transitively."""
     parsed = with_parsed(read_messages(spark, folder), leaves=["login.uuid", "email", "phone"]).select(
-        *POSITION, F.col(f"{PARSED}.login.uuid").alias("login_uuid"),
-        F.col(f"{PARSED}.email").alias("email"), F.col(f"{PARSED}.phone").alias("phone"))
+        *POSITION, leaf("login.uuid").alias("login_uuid"),
+        leaf("email").alias("email"), leaf("phone").alias("phone"))
     return link_records(distinct_records(parsed))
 
 
@@ -172,23 +173,29 @@ _OBJECTS = """(SELECT DISTINCT topic, "partition", "offset", "timestamp", key,
           CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS o
    FROM (SELECT *, TRY(decode(value)) AS t FROM profile_messages))"""
 
+def _leaf(path: str) -> str:
+    """A text leaf: NULL when the JSON holds an object or array there."""
+    return (f"CASE WHEN json_type(o, '$.{path}') IN ('OBJECT', 'ARRAY') THEN NULL "
+            f"ELSE json_extract_string(o, '$.{path}') END")
+
+
 PARSE_PROFILES_SQL = f"""
 SELECT topic, "partition", "offset",
-  json_extract_string(o, '$.gender') AS gender,
-  json_extract_string(o, '$.name.title') AS name_title,
-  json_extract_string(o, '$.name.first') AS name_first,
-  json_extract_string(o, '$.name.last') AS name_last,
-  json_extract_string(o, '$.location.country') AS location_country,
-  json_extract_string(o, '$.location.city') AS location_city,
-  json_extract_string(o, '$.location.postcode') AS location_postcode,
-  json_extract_string(o, '$.email') AS email,
-  json_extract_string(o, '$.login.uuid') AS login_uuid,
-  json_extract_string(o, '$.login.username') AS login_username,
-  json_extract_string(o, '$.dob.date') AS dob_date,
-  json_extract_string(o, '$.dob.age') AS dob_age,
-  json_extract_string(o, '$.phone') AS phone,
-  json_extract_string(o, '$.cell') AS cell,
-  json_extract_string(o, '$.nat') AS nat,
+  {_leaf('gender')} AS gender,
+  {_leaf('name.title')} AS name_title,
+  {_leaf('name.first')} AS name_first,
+  {_leaf('name.last')} AS name_last,
+  {_leaf('location.country')} AS location_country,
+  {_leaf('location.city')} AS location_city,
+  {_leaf('location.postcode')} AS location_postcode,
+  {_leaf('email')} AS email,
+  {_leaf('login.uuid')} AS login_uuid,
+  {_leaf('login.username')} AS login_username,
+  {_leaf('dob.date')} AS dob_date,
+  {_leaf('dob.age')} AS dob_age,
+  {_leaf('phone')} AS phone,
+  {_leaf('cell')} AS cell,
+  {_leaf('nat')} AS nat,
   "timestamp", o
 FROM {_OBJECTS}"""
 
@@ -253,7 +260,8 @@ FROM ({PARSE_PROFILES_SQL}) WHERE login_uuid IS NOT NULL GROUP BY login_uuid"""
 
 # Validation: a declared object field of another JSON type makes the record malformed.
 _BAD_SHAPE = " OR ".join(
-    f"coalesce(json_type(o, '$.{f}') NOT IN ('OBJECT', 'NULL'), false)" for f in ("name", "location", "login", "dob"))
+    [f"coalesce(json_type(o, '$.{f}') NOT IN ('OBJECT', 'NULL'), false)" for f in ("name", "location", "login", "dob")]
+    + [f"coalesce(json_type(o, '$.{p}') IN ('OBJECT', 'ARRAY'), false)" for p, _ in PROFILE_LEAVES])
 _VALIDATED = f"""(SELECT *, CASE
     WHEN value IS NULL OR octet_length(value) = 0 THEN ['empty_payload']
     WHEN o IS NULL OR {_BAD_SHAPE} THEN ['malformed_json']

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from userlens.operators import privacy as P
 from userlens.plans.dashboard import refresh_reports
-from userlens.operators.parse import distinct_records, with_parsed
+from userlens.operators.parse import distinct_records, leaf, with_parsed
 from userlens.schemas import DOCUMENT_COLUMNS, POSITION
 from userlens.session import run_dir
 from userlens.sinks.tables import write_table
@@ -96,7 +96,7 @@ WHERE nationality IS NOT NULL AND gender IS NOT NULL GROUP BY nationality, gende
 def erased_topic_records(spark: SparkSession, folder: str) -> DataFrame:
     """Topic positions of records whose people asked for erasure, with the request that names them."""
     rows = with_parsed(read_messages(spark, folder), isolate=True, leaves=["login.username"]).select(
-        *POSITION, F.col("_profile.login.username").alias("username"))
+        *POSITION, leaf("login.username").alias("username"))
     rows = rows.where(F.col("username").isNotNull())
     return P.erased_records(distinct_records(rows), read_erasure_requests(spark, folder)) \
             .select(*POSITION, "request_id")

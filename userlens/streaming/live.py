@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from userlens.functions.ages import age_bin_start, read_age
 from userlens.functions.text import email_domain
-from userlens.operators.parse import PARSED, with_parsed
+from userlens.operators.parse import leaf, with_parsed
 from userlens.schemas import POSITION
 from userlens.sinks.tables import BatchTable, KeyedTable
 from userlens.streaming.ingest import trigger_options
@@ -66,7 +66,7 @@ def start_user_registry(stream: DataFrame, out: str, checkpoint: str, trigger: s
                         compact_every: int | None = 50) -> tuple[StreamingQuery, KeyedTable]:
     """One row per login uuid: first broker time seen and distinct records."""
     table = KeyedTable(f"{out}/user_registry", REGISTRY_SCHEMA, ["login_uuid"])
-    recs = distinct_stream_records(stream, "timestamp", F.col(f"{PARSED}.login.uuid").alias("login_uuid"),
+    recs = distinct_stream_records(stream, "timestamp", leaf("login.uuid").alias("login_uuid"),
                                    leaves=["login.uuid"])
     people = (recs.where(F.col("login_uuid").isNotNull()).groupBy("login_uuid")
               .agg(F.min("timestamp").alias("first_seen"), F.count(F.lit(1)).alias("record_count")))
@@ -100,7 +100,7 @@ def start_top_domains(stream: DataFrame, out: str, checkpoint: str, k: int = 10,
     that snapshot under its batch id.
     """
     table = BatchTable(f"{out}/top_email_domains", DOMAIN_SCHEMA)
-    recs = distinct_stream_records(stream, email_domain(F.col(f"{PARSED}.email")).alias("email_domain"),
+    recs = distinct_stream_records(stream, email_domain(leaf("email")).alias("email_domain"),
                                    leaves=["email"])
     counts = (recs.where(F.col("email_domain").isNotNull()).groupBy("email_domain")
               .agg(F.count(F.lit(1)).alias("user_count")))
@@ -125,11 +125,11 @@ def latest_snapshot(spark: SparkSession, table: BatchTable) -> DataFrame:
 # -- live dashboard reports ------------------------------------------------------
 def report_facts(stream: DataFrame, width: int = 5) -> DataFrame:
     """Each distinct record as one row per report key it counts under."""
-    age = read_age(F.col(f"{PARSED}.dob.age"))
+    age = read_age(leaf("dob.age"))
     recs = distinct_stream_records(
-        stream, F.col(f"{PARSED}.nat").alias("nat"), F.col(f"{PARSED}.gender").alias("gender"),
-        email_domain(F.col(f"{PARSED}.email")).alias("domain"),
-        F.col(f"{PARSED}.location.country").alias("country"), age.alias("age_int"),
+        stream, leaf("nat").alias("nat"), leaf("gender").alias("gender"),
+        email_domain(leaf("email")).alias("domain"),
+        leaf("location.country").alias("country"), age.alias("age_int"),
         leaves=["nat", "gender", "email", "location.country", "dob.age"])
     bin_start = age_bin_start(F.col("age_int"), width).cast("string")
     null = F.lit(None).cast("string")
