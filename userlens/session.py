@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Settings every job relies on.  Times are UTC; AQE re-plans joins and
-# shuffle partition counts at run time and splits skewed join partitions.
+# shuffle partition counts at run time and splits skewed join partitions;
+# streaming state lives in RocksDB, off the JVM heap.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Streaming state (positions seen, live counts) is checkpointed as a
+    # changelog per batch instead of a full snapshot.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
