@@ -11,6 +11,8 @@ erasure filtering and a console preview.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,7 +52,8 @@ class ProfileIngest:
 
     def __init__(self, out: str, secure: bool = True, analytics: bool = True,
                  validate: bool = False, metrics: bool = False,
-                 erasure_requests: callable | None = None, console_rows: int = 0,
+                 erasure_requests: Callable[[SparkSession], DataFrame] | None = None,
+                 console_rows: int = 0,
                  namespace: str | None = None, compact_every: int | None = 50,
                  secure_writer: Writer | None = None, analytics_writer: Writer | None = None):
         self.out = out.rstrip("/")
@@ -72,7 +75,7 @@ class ProfileIngest:
 
     # -- per micro-batch -------------------------------------------------
     def records(self, batch: DataFrame, observation: Observation | None = None) -> DataFrame:
-        """Parse once, tag, project every stored column, one row per position.
+        """Parse once, tag, derive the columns of the tables written, one row per position.
 
         With an ``observation``, rows read, accepted and rejected are counted
         in the same pass, before copies are removed (replays count again).
