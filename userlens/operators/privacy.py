@@ -14,8 +14,8 @@ from userlens.session import is_small
 
 DEFAULT_PERSONAL_COLUMNS = ("full_name", "adresse", "username")
 # Erasure requests arrive by the thousand, not by the billion; above this the
-# subject list is joined by shuffle instead of being broadcast.
-SUBJECT_BROADCAST_ROWS = 5_000_000
+# subject list (about 100 MB at the bound) is joined by shuffle instead.
+SUBJECT_BROADCAST_ROWS = 1_000_000
 
 
 def encrypt_columns(df: DataFrame, key: bytes | str,

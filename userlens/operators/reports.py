@@ -16,7 +16,7 @@ from userlens.functions.ages import age_bin_start, read_age
 from userlens.session import is_small, sized_broadcast
 
 # Country dimensions are about 250 rows in practice; the bound guards the broadcast.
-DIMENSION_BROADCAST_ROWS = 1_000_000
+DIMENSION_BROADCAST_ROWS = 100_000
 
 
 def nationality_gender_counts(rows: DataFrame) -> DataFrame:
