@@ -24,15 +24,23 @@ def dedupe_replayed_messages(messages: DataFrame) -> DataFrame:
     return distinct_records(messages).select(*[f.name for f in MESSAGE_SCHEMA.fields])
 
 
+HASHED = ("email", "phone", "cell")
+
+
 def _records_with(messages: DataFrame, names: list[str]) -> DataFrame:
     """Distinct records with the named table columns (all but ``id``) derived.
 
-    Columns are derived before the shuffle, which then carries only them; the
-    id is derived from the position afterwards, once per record.
+    Columns are derived before the shuffle, which then carries only them;
+    pseudonyms travel as 32-byte digests and become hex text afterwards, and
+    the id is derived from the position afterwards, once per record.  Shuffle
+    files thus hold pseudonyms, never the plain contact fields.
     """
     fields = profile_fields()
-    rows = with_parsed(messages).select(*POSITION, *[fields[c].alias(c) for c in names if c != "id"])
-    return distinct_records(rows).withColumn("id", position_id()).select(*names)
+    derived = [(F.unhex(fields[c]) if c in HASHED else fields[c]).alias(c) for c in names if c != "id"]
+    rows = distinct_records(with_parsed(messages).select(*POSITION, *derived))
+    return (rows.select(*POSITION, *[F.lower(F.hex(c)).alias(c) if c in HASHED else F.col(c)
+                                     for c in names if c != "id"])
+            .withColumn("id", position_id()).select(*names))
 
 
 def secure_profiles(messages: DataFrame) -> DataFrame:
