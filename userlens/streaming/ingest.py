@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from userlens.functions.ids import record_id
+from userlens.operators.messages import HASHED
 from userlens.operators.parse import with_parsed
 from userlens.operators.privacy import erase_subjects
 from userlens.operators.projections import profile_fields
@@ -97,9 +98,12 @@ class ProfileIngest:
         if self.write_analytics or self.erasure_requests is not None:
             wanted += ANALYTICS_COLUMNS
         names = [c for c in dict.fromkeys(wanted) if c != "id"]
-        rows = parsed.select(*POSITION, "timestamp", *extra, *[fields[c].alias(c) for c in names])
-        return rows.dropDuplicates(POSITION).withColumn(
-            "id", record_id(F.col("topic"), F.col("partition"), F.col("offset")))
+        # Pseudonyms cross the de-duplication shuffle as 32-byte digests.
+        rows = parsed.select(*POSITION, "timestamp", *extra,
+                             *[(F.unhex(fields[c]) if c in HASHED else fields[c]).alias(c) for c in names])
+        rows = rows.dropDuplicates(POSITION)
+        return (rows.select(*[F.lower(F.hex(c)).alias(c) if c in HASHED else F.col(c) for c in rows.columns])
+                .withColumn("id", record_id(F.col("topic"), F.col("partition"), F.col("offset"))))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         observation = Observation(f"ingest_metrics_{batch_id}") if self.metrics else None
