@@ -113,3 +113,19 @@ def test_top_domains_climbing_from_below(spark, scratch):
     rows = live.latest_snapshot(spark, top).orderBy(F.desc("user_count"), "email_domain").collect()
     assert rows[0].email_domain == "late.example" and rows[0].user_count == 41
     assert len(rows) == 10
+
+
+def test_continuous_trigger_picks_up_new_files(spark, scratch):
+    folder = data_dir("odd")
+    msgs = read_messages(spark, folder)
+    landing = f"{scratch}/landing"
+    msgs.where(F.col("partition") < 3).write.parquet(landing)
+    job = ProfileIngest(f"{scratch}/tables")
+    query = job.start(read_message_stream(spark, landing), f"{scratch}/ckpt", trigger="1 second")
+    try:
+        query.processAllAvailable()
+        msgs.where(F.col("partition") >= 3).write.mode("append").parquet(landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert as_bag(job.read_analytics(spark).collect()) == as_bag(M.analytics_profiles(msgs).collect())
