@@ -62,8 +62,10 @@ def reports_from_counts(counts: DataFrame, countries: DataFrame, width: int = 5)
     bins = (part("age_bin").where(F.col("bin_start").isNotNull())
             .select("bin_start", (F.col("bin_start") + width).alias("bin_end"), "user_count")
             .orderBy("bin_start"))
-    avg = part("all").select((F.col("age_sum") / F.col("age_n")).alias("avg_age"),
-                             F.col("age_n").alias("user_count"))
+    # A global aggregate over the (at most one) grand-total row, so an empty
+    # collection still gives one row: NULL average, zero ages.
+    avg = part("all").agg((F.sum("age_sum") / F.sum("age_n")).alias("avg_age"),
+                          F.coalesce(F.sum("age_n"), F.lit(0)).cast("bigint").alias("user_count"))
     dim = countries.select("name", "iso_a3")
     country_map = (dim.join(country, dim["name"] == country["country"], "left")
                    .select("name", "iso_a3", "user_count"))

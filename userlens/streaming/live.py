@@ -166,8 +166,9 @@ def reports_from_facts(store: DataFrame, countries: DataFrame, width: int = 5, k
     country = part("country").select(F.col("k1").alias("country"), "user_count")
     dim = countries.select("name", "iso_a3")
     country_map = dim.join(country, dim["name"] == country["country"], "left")
-    avg = part("all").select(F.lit(None).cast("string").alias("k1"), F.col("age_n").alias("user_count"),
-                             (F.col("age_sum") / F.col("age_n")).alias("avg_age"))
+    avg = part("all").agg(F.lit(None).cast("string").alias("k1"),
+                          F.coalesce(F.sum("age_n"), F.lit(0)).cast("bigint").alias("user_count"),
+                          (F.sum("age_sum") / F.sum("age_n")).alias("avg_age"))
     return (chart(ng, "nationality_gender", "k1", "k2")
             .unionByName(chart(top, "top_email_domains", "k1"))
             .unionByName(chart(bins, "age_histogram", "k1", "k2"))
