@@ -82,7 +82,7 @@ def test_live_views_equal_batch(spark, landed, scratch):
         R.top_email_domains(M.analytics_profiles(msgs)).collect())
 
     q4, reports = live.start_live_reports(_stream(spark, landing), read_country_codes(spark, folder),
-                                          scratch, f"{scratch}/c4")
+                                          scratch, f"{scratch}/c4", compact_every=2)
     run_to_end(q4)
     snap = live.latest_snapshot(spark, reports)
     rows = M.analytics_profiles(msgs)

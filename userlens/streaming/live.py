@@ -178,29 +178,29 @@ def reports_from_facts(store: DataFrame, countries: DataFrame, width: int = 5, k
 
 
 def start_live_reports(stream: DataFrame, countries: DataFrame, out: str, checkpoint: str,
-                       width: int = 5, trigger: str | None = None) -> tuple[StreamingQuery, BatchTable]:
+                       width: int = 5, trigger: str | None = None,
+                       compact_every: int | None = 50) -> tuple[StreamingQuery, BatchTable]:
     """Keep the dashboard's reports current and store the aggregates, not rows.
 
     One streaming aggregation keyed by (report, key, key) holds every
-    report's counts.  Each batch merges the changed keys into the stored
-    counts snapshot and rewrites the reports snapshot from it.
+    report's counts.  Each batch upserts only the keys it changed into the
+    stored counts (merge on read, compacted now and then) and writes a fresh
+    snapshot of the charts, which are small.
     """
-    store = BatchTable(f"{out}/report_counts", FACT_SCHEMA)
+    store = KeyedTable(f"{out}/report_counts", FACT_SCHEMA, ["report", "k1", "k2"])
     reports = BatchTable(f"{out}/reports", REPORT_SCHEMA)
     counts = (report_facts(stream, width).groupBy("report", "k1", "k2")
               .agg(F.count(F.lit(1)).alias("user_count"), F.sum("age_int").alias("age_sum"),
                    F.count("age_int").alias("age_n")))
+    upsert = upsert_and_compact(store, compact_every)
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        prev = store.latest_batch(spark, before=batch_id)
-        merged = changed.select(*FACT_SCHEMA.fieldNames())
-        if prev is not None:
-            keys = ["report", "k1", "k2"]
-            kept = prev.join(merged.select(*keys), [prev[c].eqNullSafe(merged[c]) for c in keys], "left_anti")
-            merged = merged.unionByName(kept)
-        store.write_batch(merged, batch_id)
-        snapshot = spark.read.schema(FACT_SCHEMA).parquet(store.batch_path(batch_id))
-        reports.write_batch(reports_from_facts(snapshot, countries, width), batch_id)
+        upsert(changed.select(*FACT_SCHEMA.fieldNames()), batch_id)
+        current = store.read(spark).persist()
+        try:
+            reports.write_batch(reports_from_facts(current, countries, width), batch_id)
+        finally:
+            current.unpersist()
 
     return _start(counts, refresh, checkpoint, trigger), reports
