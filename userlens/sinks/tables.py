@@ -51,7 +51,11 @@ class BatchTable:
         if not self.table_name:
             return
         if "." in self.table_name:
-            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.table_name.rsplit('.', 1)[0]}")
+            # An explicit location keeps the namespace beside the tables
+            # instead of under the session's warehouse folder.
+            namespace = self.table_name.rsplit(".", 1)[0]
+            parent = self.path.rsplit("/", 1)[0]
+            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{parent}/{namespace}.db'")
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table_name} ({cols}, `{BATCH_COL}` bigint) "
                   f"USING parquet PARTITIONED BY ({BATCH_COL}) LOCATION '{self.path}'")
