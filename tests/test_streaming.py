@@ -1,6 +1,8 @@
 """Streams over several landed files must end equal to the batch jobs."""
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.conftest import as_bag, data_dir
@@ -129,3 +131,21 @@ def test_continuous_trigger_picks_up_new_files(spark, scratch):
     finally:
         query.stop()
     assert as_bag(job.read_analytics(spark).collect()) == as_bag(M.analytics_profiles(msgs).collect())
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(files=st.integers(1, 5), seed=st.integers(0, 1000))
+def test_batch_boundaries_do_not_matter(spark, files, seed):
+    import tempfile
+    msgs = read_messages(spark, data_dir("odd"))
+    base = tempfile.mkdtemp(prefix="userlens-boundaries-")
+    landing = f"{base}/landing"
+    msgs.withColumn("_f", (F.rand(seed) * files).cast("int")).repartition(files, "_f").drop("_f") \
+        .write.parquet(landing)
+    job = ProfileIngest(f"{base}/tables", compact_every=2)
+    run_to_end(job.start(_stream(spark, landing), f"{base}/c1"))
+    assert as_bag(job.read_secure(spark).collect()) == as_bag(M.secure_profiles(msgs).collect())
+    q, top = live.start_top_domains(_stream(spark, landing), base, f"{base}/c2")
+    run_to_end(q)
+    assert as_bag(live.latest_snapshot(spark, top).collect()) == as_bag(
+        R.top_email_domains(M.analytics_profiles(msgs)).collect())
