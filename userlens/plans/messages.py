@@ -30,50 +30,62 @@ PEOPLE_COLUMNS = ["login_uuid"] + [c for c in ANALYTICS_COLUMNS if c != "id"] +
 
 
 def parse_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic flattened: position and fifteen text leaves, one row per record."""
     return M.parse_profiles(read_messages(spark, folder))
 
 
 def dedupe_replayed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic with replayed deliveries removed, one row per position."""
     return M.dedupe_replayed_messages(read_messages(spark, folder))
 
 
 def secure_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the keyed secure table: contact fields as SHA-256 pseudonyms, replay-stable ids."""
     return M.secure_profiles(read_messages(spark, folder))
 
 
 def analytics_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the minimised analytics collection, with country and id."""
     return M.analytics_profiles(read_messages(spark, folder))
 
 
 def nationality_gender_from_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Users by nationality and gender straight from the topic, each record once."""
     return M.nationality_gender_from_messages(read_messages(spark, folder))
 
 
 def serialize_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed profiles written back as JSON message values keyed by login uuid."""
     return M.serialize_profiles(read_messages(spark, folder))
 
 
 def message_key_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and partitions per message key, exposing a constant key."""
     return M.message_key_distribution(read_messages(spark, folder))
 
 
 def distinct_users_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct people (login uuids) per nationality in the topic."""
     return M.distinct_users_by_nationality(read_messages(spark, folder))
 
 
 def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct people in the topic (HLL sketch)."""
     return M.approx_distinct_users(read_messages(spark, folder))
 
 
 def approx_distinct_users_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct people per nationality (one HLL sketch each)."""
     return M.approx_distinct_users_by_nationality(read_messages(spark, folder))
 
 
 def validate_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record tagged valid or rejected, with the reasons."""
     return Q.validate_profiles(read_messages(spark, folder))
 
 
 def field_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per profile leaf: records in all, with it NULL, and with it empty."""
     return Q.field_completeness(read_messages(spark, folder))
 
 

@@ -41,6 +41,7 @@ def erase_columns(spark: SparkSession, folder: str, columns=P.DEFAULT_PERSONAL_C
 
 
 def erasure_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per erasure request, how many stored documents it matches (0 when none)."""
     return P.erasure_audit(read_documents(spark, folder), read_erasure_requests(spark, folder))
 
 

@@ -19,70 +19,87 @@ def load_country_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nationality_gender_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored profiles per (nationality, gender) pair, for the grouped bar chart."""
     return R.nationality_gender_counts(read_documents(spark, folder))
 
 
 def email_domain_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored profiles per email domain, most frequent first."""
     return R.email_domain_counts(read_documents(spark, folder))
 
 
 def top_email_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most common email domains, for the domain bar chart."""
     return R.top_email_domains(read_documents(spark, folder))
 
 
 def country_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored profiles per country name, most frequent first."""
     return R.country_counts(read_documents(spark, folder))
 
 
 def country_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dimension country with its code and user count (NULL without users), for the map."""
     return R.country_coverage(read_documents(spark, folder), read_country_codes(spark, folder))
 
 
 def unmatched_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """User countries that match no dimension name, so the map's losses are visible."""
     return R.unmatched_countries(read_documents(spark, folder), read_country_codes(spark, folder))
 
 
 def age_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable ages in bins of width 5, for the age histogram."""
     return R.age_histogram(read_documents(spark, folder))
 
 
 def age_histogram_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Age bins of width 5 split by gender."""
     return R.age_histogram_by_gender(read_documents(spark, folder))
 
 
 def nationality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored profiles per nationality, whatever the gender."""
     return R.nationality_counts(read_documents(spark, folder))
 
 
 def average_age(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: the mean readable age and how many ages read."""
     return R.average_age(read_documents(spark, folder))
 
 
 def average_age_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean readable age and counted ages per nationality."""
     return R.average_age_by(read_documents(spark, folder), "nationality")
 
 
 def average_age_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean readable age and counted ages per gender."""
     return R.average_age_by(read_documents(spark, folder), "gender")
 
 
 def gender_share_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each gender's share of the stored profiles of a nationality."""
     return R.gender_share_by_nationality(read_documents(spark, folder))
 
 
 def top_domains_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most common email domains within each nationality."""
     return R.top_domains_by_nationality(read_documents(spark, folder))
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents repeating the same content under different ids (at-least-once appends)."""
     return R.duplicate_documents(read_documents(spark, folder))
 
 
 def approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of the readable ages."""
     return R.approx_age_quantiles(read_documents(spark, folder))
 
 
 def approx_top_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Email domains holding at least 1% of stored profiles, with approximate counts."""
     return R.approx_top_domains(read_documents(spark, folder))
 
 

@@ -22,6 +22,7 @@ from userlens.streaming.source import read_message_stream
 
 
 def topic_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """The folder's topic table as a stream."""
     return read_message_stream(spark, table_path(folder, "profile_messages"), **kw)
 
 
@@ -82,6 +83,7 @@ def _live(spark: SparkSession, name: str):
 
 
 def stream_user_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per person seen on the stream: first broker time and distinct records."""
     base, ckpt = _live(spark, "stream_user_registry")
     query, table = live.start_user_registry(topic_stream(spark, folder), base, ckpt)
     run_to_end(query)
@@ -89,6 +91,7 @@ def stream_user_registry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_volume_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows delivered per UTC hour of broker time, late rows included."""
     base, ckpt = _live(spark, "ingest_volume_windows")
     query, table = live.start_volume_windows(topic_stream(spark, folder), base, ckpt)
     run_to_end(query)
@@ -96,6 +99,7 @@ def ingest_volume_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_top_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """The live top-ten email domains over all records streamed, stored after each batch."""
     base, ckpt = _live(spark, "stream_top_domains")
     query, table = live.start_top_domains(topic_stream(spark, folder), base, ckpt)
     run_to_end(query)
