@@ -33,6 +33,7 @@ def shape(col: Column) -> Column:
 
 
 def profile_tokens(parsed: str = PARSED) -> Column:
+    """The record's categorical tokens: country, title, domain and number shapes."""
     def p(path):
         return leaf(path, parsed)
     toks = [

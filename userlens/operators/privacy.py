@@ -28,6 +28,7 @@ def encrypt_columns(df: DataFrame, key: bytes | str,
 
 def decrypt_columns(df: DataFrame, key: bytes | str,
                     columns: Iterable[str] = DEFAULT_PERSONAL_COLUMNS) -> DataFrame:
+    """Turn the chosen encrypted columns back into their text; fails on a wrong key."""
     chosen = set(columns)
     return df.select(*[decrypt_text(F.col(c), key).alias(c) if c in chosen else F.col(c)
                        for c in df.columns])

@@ -184,6 +184,7 @@ class VersionedTable:
         self.schema = schema
 
     def versions(self, spark: SparkSession) -> list[int]:
+        """Completed versions, oldest first."""
         out = []
         for name in list_dirs(spark, self.path):
             if name.startswith("version=") and exists(spark, f"{self.path}/{name}/_SUCCESS"):
@@ -197,6 +198,7 @@ class VersionedTable:
         return spark.read.schema(self.schema).parquet(f"{self.path}/version={vs[-1]}")
 
     def replace(self, spark: SparkSession, df: DataFrame) -> None:
+        """Write ``df`` as the next version; readers switch once it is complete."""
         vs = self.versions(spark)
         nxt = (vs[-1] + 1) if vs else 0
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/version={nxt}")

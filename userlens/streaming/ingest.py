@@ -106,6 +106,7 @@ class ProfileIngest:
                 .withColumn("id", record_id(F.col("topic"), F.col("partition"), F.col("offset"))))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Handle one micro-batch: metrics, quarantine, erasure, then each table's write."""
         observation = Observation(f"ingest_metrics_{batch_id}") if self.metrics else None
         rows = self.records(batch, observation).persist()
         try:
@@ -161,6 +162,7 @@ class ProfileIngest:
     # -- running ---------------------------------------------------------
     def start(self, stream: DataFrame, checkpoint: str, trigger: str | None = None,
               name: str | None = None) -> StreamingQuery:
+        """Start the streaming query; ``trigger=None`` drains what is there and stops."""
         writer = (stream.writeStream.foreachBatch(self.process)
                   .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)))
         if name:
@@ -169,15 +171,19 @@ class ProfileIngest:
 
     # -- reading the stored tables ----------------------------------------
     def read_secure(self, spark: SparkSession) -> DataFrame:
+        """The keyed secure table as stored: one row per id, newest write wins."""
         return self.secure.read(spark)
 
     def read_analytics(self, spark: SparkSession) -> DataFrame:
+        """The analytics collection as stored: one row per id."""
         return self.analytics.read(spark, unique_by=["id"])
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
+        """The quarantine table: one row per rejected position."""
         return self.quarantine.read(spark, unique_by=POSITION)
 
     def read_metrics(self, spark: SparkSession) -> DataFrame:
+        """One metrics row per micro-batch (a retried batch is stored once)."""
         return self.batch_metrics.read(spark)
 
     def read_preview(self, spark: SparkSession) -> DataFrame:

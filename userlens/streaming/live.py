@@ -87,6 +87,7 @@ def start_volume_windows(stream: DataFrame, out: str, checkpoint: str, trigger:
 
 # -- top domains ---------------------------------------------------------------
 def top_k(rows: DataFrame, k: int) -> DataFrame:
+    """The k largest counts, ties by domain ascending."""
     return rows.orderBy(F.desc("user_count"), F.asc("email_domain")).limit(k)
 
 
@@ -118,6 +119,7 @@ def start_top_domains(stream: DataFrame, out: str, checkpoint: str, k: int = 10,
 
 
 def latest_snapshot(spark: SparkSession, table: BatchTable) -> DataFrame:
+    """The newest stored snapshot of a report (empty before the first batch)."""
     snap = table.latest_batch(spark)
     return snap if snap is not None else spark.createDataFrame([], table.schema)
 
