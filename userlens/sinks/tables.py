@@ -35,7 +35,8 @@ class BatchTable:
 
     With ``table_name`` (``namespace.table``), the folder is also registered
     in the session catalog, created if absent, with each written batch added
-    as a partition, so SQL users can query it by name.
+    as a partition, so SQL users can query it by name.  The catalog table
+    shows the raw batches (with ``batch_id``); ``read`` gives the merged view.
     """
 
     def __init__(self, path: str, schema: T.StructType, table_name: str | None = None):
