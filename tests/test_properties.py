@@ -83,3 +83,42 @@ def test_decrypt_undoes_encrypt(spark, values, key):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     out = df.select("s", decrypt_text(encrypt_text(F.col("s"), key), key).alias("back")).collect()
     assert all(r.s == r.back for r in out)
+
+
+key = st.one_of(st.none(), st.sampled_from(["", "a", "b", "c", "d", "e"]))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(recs=st.lists(st.tuples(key, key, key), min_size=1, max_size=30))
+def test_linking_matches_union_find(spark, recs):
+    from userlens.operators.linking import link_duplicate_profiles
+    rows = [("t", i % 3, i, u, e, p) for i, (u, e, p) in enumerate(recs)]
+    parent = list(range(len(rows)))
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    owner = {}
+    for i, (_, _, _, u, e, p) in enumerate(rows):
+        for kind, v in (("u", u), ("e", e), ("p", p)):
+            if v is None or (kind != "u" and v == ""):
+                continue
+            if (kind, v) in owner:
+                parent[find(i)] = find(owner[(kind, v)])
+            else:
+                owner[(kind, v)] = i
+    groups = {}
+    for i in range(len(rows)):
+        groups.setdefault(find(i), []).append(i)
+    want = {}
+    for members in groups.values():
+        low = min(members, key=lambda i: (rows[i][1], rows[i][2]))
+        for m in members:
+            want[(rows[m][1], rows[m][2])] = (rows[low][1], rows[low][2], len(members))
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, login_uuid string, "
+                                     "email string, phone string")
+    got = {(r.partition, r.offset): (r.cluster_partition, r.cluster_offset, r.cluster_size)
+           for r in link_duplicate_profiles(df).collect()}
+    assert got == want
