@@ -10,6 +10,7 @@ from userlens.functions.profile_json import malformed
 from userlens.operators.parse import PARSED, distinct_records, leaf, leaf_shape_error, with_parsed
 from userlens.schemas import LEAF_COLUMNS, POSITION, PROFILE_LEAVES
 
+# Rejection reasons, in the order a record can report them.
 REASONS = ["empty_payload", "malformed_json", "missing_username", "bad_email", "bad_age"]
 
 
