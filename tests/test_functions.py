@@ -98,3 +98,10 @@ def test_domain_and_subject_key(spark):
         "C.example", "x", "", None, "Case.Example "]
     df = spark.createDataFrame([("  ÉLODIE ",), ("bob",), (None,)], "u string")
     assert [r.k for r in df.select(subject_key(F.col("u")).alias("k")).collect()] == ["élodie", "bob", None]
+
+
+def test_reasons_follow_the_declared_order(spark):
+    from userlens.operators.quality import REASONS
+    for *_, reasons in CASES:
+        positions = [REASONS.index(r) for r in reasons]
+        assert positions == sorted(positions)
