@@ -149,3 +149,24 @@ def test_batch_boundaries_do_not_matter(spark, files, seed):
     run_to_end(q)
     assert as_bag(live.latest_snapshot(spark, top).collect()) == as_bag(
         R.top_email_domains(M.analytics_profiles(msgs)).collect())
+
+
+def test_replayed_messages_of_erased_people_stay_out(spark, scratch):
+    from userlens.operators.privacy import subject_keys
+    folder = data_dir("odd")
+    msgs = read_messages(spark, folder)
+    requests = read_erasure_requests(spark, folder)
+    landing = f"{scratch}/landing"
+    msgs.repartition(2).write.parquet(landing)
+    job = ProfileIngest(f"{scratch}/tables", erasure_requests=lambda s: read_erasure_requests(s, folder))
+    run_to_end(job.start(_stream(spark, landing), f"{scratch}/ckpt"))
+    msgs.repartition(2).write.mode("append").parquet(landing)  # the whole topic delivered again
+    run_to_end(job.start(_stream(spark, landing), f"{scratch}/ckpt"))
+    subjects = {r.subject for r in subject_keys(requests).collect()}
+    for table in (job.read_secure(spark), job.read_analytics(spark)):
+        rows = table.collect()
+        assert len({r.id for r in rows}) == len(rows)
+        assert not any(r.username is not None and r.username.strip().lower() in subjects for r in rows)
+    kept = P.erase_subjects(M.analytics_profiles(msgs), requests)
+    assert as_bag(R.nationality_gender_counts(job.read_analytics(spark)).collect()) == as_bag(
+        R.nationality_gender_counts(kept).collect())
