@@ -108,7 +108,12 @@ class ProfileIngest:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch: metrics, quarantine, erasure, then each table's write."""
         observation = Observation(f"ingest_metrics_{batch_id}") if self.metrics else None
-        rows = self.records(batch, observation).persist()
+        rows = self.records(batch, observation)
+        # The console preview is shown and stored: two actions.
+        outputs = sum(map(bool, (self.validate, self.write_secure, self.write_analytics))) + \
+            (2 if self.console_rows else 0)
+        if outputs > 1 or observation is not None:
+            rows = rows.persist()  # several writes share one parse and de-duplication
         try:
             if observation is not None:
                 rows.count()  # materialises the cache and the observed counts in one pass
