@@ -130,8 +130,9 @@ def ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_latest_profiles(spark: SparkSession, messages: DataFrame, table: VersionedTable) -> DataFrame:
     """Merge the per-person rows of ``messages`` (records new to the table) into it."""
-    batch = M.latest_profile_per_user(messages)
-    merged = M.merge_people(table.read(spark), batch.select(*PEOPLE_SCHEMA.fieldNames()))
+    batch = M.latest_profile_per_user(messages).select(*PEOPLE_SCHEMA.fieldNames())
+    # A first load has nothing to merge with, which saves a second aggregation.
+    merged = M.merge_people(table.read(spark), batch) if table.versions(spark) else batch
     table.replace(spark, merged)
     return table.read(spark)
 
