@@ -125,3 +125,18 @@ def test_bytes_bound_splits_micro_batches(spark, scratch):
     job = ProfileIngest(f"{scratch}/tables", secure=False)
     run_to_end(job.start(read_message_stream(spark, landing, max_bytes_per_trigger=1), f"{scratch}/ckpt"))
     assert len(job.analytics.batch_ids(spark)) == 4
+
+
+def test_rekeyed_messages_keep_equal_keys_together(spark, scratch):
+    from userlens.sinks.topic import publish
+    msgs = M.rekey_messages(read_messages(spark, data_dir("odd")))
+    spread = [F.col("source_partition"), F.col("source_offset")]
+    out = msgs.select("key", "value", F.lit("user_profiles").alias("topic"),
+                      M.target_partition(F.col("key"), spread, 6).alias("partition"))
+    publish(out, path=f"{scratch}/topic", partitions=6)
+    back = spark.read.parquet(f"{scratch}/topic").withColumn("file", F.input_file_name())
+    per_key = back.where(F.col("key").isNotNull()).groupBy("key").agg(
+        F.countDistinct("partition").alias("p"), F.countDistinct("file").alias("f"))
+    assert per_key.where((F.col("p") > 1) | (F.col("f") > 1)).count() == 0
+    assert back.count() == msgs.count()
+    assert back.where(F.col("key").isNull()).select("partition").distinct().count() > 1
