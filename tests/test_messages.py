@@ -217,3 +217,20 @@ def test_people_merge_in_two_loads(spark, scratch):
     once = jobs.latest_profile_per_user(spark, data_dir("odd"))
     assert sorted(map(tuple, merged.select(*PEOPLE_COLUMNS).collect()), key=repr) == \
         sorted(map(tuple, once.collect()), key=repr)
+
+
+def test_route_records_sends_valid_rows_on(spark, scratch):
+    from userlens.plans.messages import route_records
+    from userlens.sources.tables import read_messages
+    folder = data_dir("odd")
+    route_records(read_messages(spark, folder), f"{scratch}/q", f"{scratch}/a", f"{scratch}/s")
+    parsed = B.parse_all(folder)
+    valid = {pos for pos, r in B.distinct_messages(folder).items() if not B.reasons(r["value"])}
+    rejected = {(r.topic, r.partition, r.offset) for r in spark.read.parquet(f"{scratch}/q").collect()}
+    assert rejected == set(parsed) - valid
+    analytics = spark.read.parquet(f"{scratch}/a").collect()
+    secure = spark.read.parquet(f"{scratch}/s").collect()
+    assert len(analytics) == len(secure) == len(valid)
+    assert sorted((tuple(r)[:-1] for r in analytics), key=repr) == sorted(
+        (B.analytics_row(parsed[p]) for p in valid), key=repr)
+    assert {r.id for r in analytics} == {r.id for r in secure}
