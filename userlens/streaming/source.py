@@ -38,7 +38,12 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 
 def start_time(spark: SparkSession, checkpoint: str) -> datetime:
-    """When the query with this checkpoint first started (recorded on first call)."""
+    """When the query with this checkpoint first started (recorded on first call).
+
+    The time is the driver's clock and is compared with the storage's file
+    modification times, so a file landing within their clock skew of the
+    start may be read or skipped.
+    """
     marker = f"{checkpoint.rstrip('/')}-started"
     if not exists(spark, marker):
         now = datetime.now(timezone.utc).replace(tzinfo=None)
