@@ -201,7 +201,7 @@ def test_long_chain_settles_in_few_rounds(spark):
     rows = [("t", 0, n - 1 - i, *r[3:]) for i, r in enumerate(rows)]
     df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, login_uuid string, "
                                      "email string, phone string")
-    out = link(df, max_rounds=12).collect()
+    out = link(df).collect()
     assert {(r.cluster_partition, r.cluster_offset, r.cluster_size) for r in out} == {(0, 0, n)}
 
 
