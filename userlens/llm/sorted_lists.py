@@ -22,7 +22,7 @@ from userlens.sources.tables import table_path
 
 SHARD_ROWS = 8_192
 #: Shares of the lists that are read before the bounds are looked at again.
-READ_TO = (0.3, 0.5, 0.65, 0.8, 1.0)
+READ_TO = (0.5, 0.6, 0.7, 0.85, 1.0)
 FOUND = "query_id long, vec_id long, score long"
 
 
@@ -31,53 +31,56 @@ def scaled(vector: str, factor: int) -> Column:
     return F.transform(vector, lambda x: F.floor(x.cast("double") * F.lit(float(factor))))
 
 
-def best_nodes(vectors: np.ndarray, order: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """(nodes, scores) of all vectors that score at least as high as the k-th best.
-
-    ``order[:, d]`` lists the vectors by rising component d.
-    """
-    n = len(vectors)
-    used = np.flatnonzero(query)
-    weights = query[used]
-    lists = np.where(weights > 0, order[::-1, used], order[:, used])
-    worst = weights * vectors[lists[-1], used]
-    above = np.zeros(n)
-    seen = np.zeros((n, len(used)), np.float32)
-    start = 0
-    for share in READ_TO:
-        end = max(start, min(n, int(np.ceil(n * share))))
-        part = lists[start:end]
-        added = weights * vectors[part, used] - worst
-        above += np.bincount(part.ravel(), added.ravel(), n)
-        seen[part, np.arange(len(used))] = 1
-        start = end
-        front = weights * vectors[lists[end - 1], used] - worst
-        floor = np.partition(above, n - k)[n - k] if n > k else above.min()
-        if end == n or front.sum() < floor:
-            break
-    open_ = np.flatnonzero(above + front.sum() - seen @ front.astype(np.float32) >= floor - 1 - 1e-5 * abs(floor))
-    scores = vectors[open_] @ query
-    kept = scores >= (np.partition(scores, len(scores) - k)[len(scores) - k] if len(scores) > k else scores.min())
-    return open_[kept], scores[kept]
+class Lists:
+    """A shard's vectors and, per component, their places and values by rising value."""
+
+    def __init__(self, vectors: np.ndarray):
+        self.vectors = vectors
+        order = np.argsort(vectors, axis=0, kind="stable").astype(np.int32)
+        self.ranks = np.empty(order.shape, np.int32)
+        np.put_along_axis(self.ranks, order, np.arange(len(vectors), dtype=np.int32)[:, None], axis=0)
+        self.places = np.ascontiguousarray(order.T)
+        self.values = np.ascontiguousarray(np.take_along_axis(vectors, order, axis=0).T)
+
+    def best(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """(places, scores) of all vectors that score at least as high as the k-th best, k being at most all."""
+        n = len(self.vectors)
+        rising = query > 0
+        worst = query * np.where(rising, self.values[:, 0], self.values[:, -1])
+        above = np.zeros(n)
+        start = 0
+        for share in READ_TO:
+            end = max(start + 1, int(np.ceil(n * share)))
+            parts = [slice(n - end, n - start) if up else slice(start, end) for up in rising]
+            above += np.bincount(np.concatenate([x[p] for x, p in zip(self.places, parts, strict=True)]),
+                                 np.concatenate([x[p] * w - low for x, p, w, low in zip(self.values, parts, query, worst, strict=True)]), n)
+            start = end
+            front = query * np.where(rising, self.values[:, n - end], self.values[:, end - 1]) - worst
+            floor = np.partition(above, n - k)[n - k]
+            if end >= n or front.sum() < floor:
+                break
+        unread = np.where(rising, self.ranks < n - end, self.ranks >= end)
+        open_ = np.flatnonzero(above + unread @ front >= floor - 0.5)
+        scores = self.vectors[open_] @ query
+        kept = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
+        return open_[kept], scores[kept]
 
 
 def search_lists(nodes: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     """A block's k best in one shard."""
-    parts = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+    parts = []
     if len(nodes) and len(queries):
-        vectors = np.stack(nodes["vector"].to_numpy()).astype(np.float64)
-        order = np.argsort(vectors, axis=0, kind="stable")
+        lists = Lists(np.stack(nodes["vector"].to_numpy()).astype(np.float64))
         ids = nodes["ids"].to_numpy()
         for query, vector in zip(queries["id"], queries["vector"], strict=True):
-            found, scores = best_nodes(vectors, order, np.asarray(vector, np.float64), min(k + 1, len(vectors)))
-            sizes = [len(ids[i]) for i in found]
-            listed = np.concatenate([ids[i] for i in found])
-            scores = np.repeat(scores, sizes).astype(np.int64)
+            found, scores = lists.best(np.asarray(vector, np.float64), min(k + 1, len(ids)))
+            listed = np.concatenate(ids[found])
+            scores = np.repeat(scores, [len(x) for x in ids[found]]).astype(np.int64)
             others = listed != query
             listed, scores = listed[others], scores[others]
             best = np.lexsort((listed, -scores))[:k]
             parts.append(pd.DataFrame({"query_id": query, "vec_id": listed[best], "score": scores[best]}))
-    return pd.concat(parts[1:] or parts)
+    return pd.concat(parts) if parts else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
 def highest_scores(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
