@@ -27,9 +27,8 @@ def running_totals(rows: DataFrame, group: str, key: str, order: list[str], valu
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("_rows"))
-    total = sizes.agg(F.sum("_rows").alias("_all"))
-    slices = sizes.crossJoin(F.broadcast(total)).select(
-        "_group", F.greatest(F.lit(1), F.ceil(F.col("_rows") * 2 * partitions / F.col("_all"))).alias("_slices"))
+    everything = F.sum("_rows").over(Window.partitionBy())
+    slices = sizes.select("_group", F.greatest(F.lit(1), F.ceil(F.col("_rows") * 2 * partitions / everything)).alias("_slices"))
     cut = (rows.join(slices, rows[group].eqNullSafe(slices["_group"])).drop("_group")
            .withColumn("_slice", F.floor(F.col(key) * F.col("_slices"))).drop("_slices"))
     before = Window.partitionBy("_group").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
