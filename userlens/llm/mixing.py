@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from userlens.llm.running import random_key, running_totals
+from userlens.llm.running import random_key, running_totals, small_table
 from userlens.sources.tables import table_path
 
 #: Words are runs of anything but space and the control characters tab to carriage return.
@@ -63,7 +63,7 @@ def mix_sources(docs: DataFrame, size: Column, weights: tuple[int, ...] = (5, 2,
     """
     sized = docs.withColumn("size", size).drop("source_size", "target", "taken")
     sizes = sized.groupBy(F.col(source).alias("source")).agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, most_epochs).withColumnRenamed("source", "_source")
+    targets = small_table(source_targets(sizes, weights, most_epochs).withColumnRenamed("source", "_source"))
     keyed = sized.withColumn("_key", random_key(F.col(key), seed=seed))
     before = running_totals(keyed, source, "_key", [key, "size"], F.col("size"), "_before")
     budget = F.floor("target")
