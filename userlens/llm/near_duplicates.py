@@ -12,13 +12,14 @@ positions, reaches the threshold.  Case and punctuation do not count.
 3. The comparison aligns the k-mers within the band of offsets that the
    threshold allows.
 4. Links join texts to groups.  Where texts with a common sketch are still in
-   different groups, a new leader is compared with those outside its own
-   group, until two rounds in a row find no new link.
+   different groups, another leader is compared with those outside its own
+   group, until a turn finds no new link.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
@@ -31,7 +32,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from userlens.llm.words import byte_slices, gather_ranges, split_words, sums_between
-from userlens.operators.linking import propagate
 from userlens.session import shared_dir
 from userlens.sources.tables import table_path
 
@@ -188,20 +188,43 @@ def verified_links(pairs: DataFrame, sequences: DataFrame, threshold: float) ->
 def candidate_pairs(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
     """In each bucket that spans groups, its leader of this turn with every member outside the leader's group.
 
-    In the first turn the buckets of one group of texts mostly agree on a
-    leader, so few pairs are compared.  Later ones choose independently: a
-    text that is similar to a part of a group only meets several members.
+    The first turn's leader is the member with the most company over all its
+    buckets: the original of a group of edited copies is closer to them than
+    they are to each other.  In later turns the buckets follow four random
+    orders, so a text that is similar to a part of a group only meets several
+    members.
     """
-    order = F.xxhash64("node", F.lit(turn), F.col("bucket") if turn else F.lit(0))
     grouped = members.join(labels, "node", "left").select(
-        "bucket", "node", F.coalesce("label", "node").alias("label"))
+        "bucket", "node", "company", F.coalesce("label", "node").alias("label"))
+    order = F.xxhash64("node", F.lit(turn), F.col("bucket") % 4) if turn else -F.col("company")
     leaders = (grouped.groupBy("bucket")
-               .agg(F.min(F.struct(order, "node", "label")).alias("lead"),
+               .agg(F.min(F.struct(order.alias("order"), "node", "label")).alias("lead"),
                     F.min("label").alias("low"), F.max("label").alias("high"))
-               .where(F.col("low") < F.col("high"))
-               .select("bucket", F.col("lead.node").alias("leader"), F.col("lead.label").alias("leader_label")))
-    return (grouped.join(leaders, "bucket").where(F.col("label") != F.col("leader_label"))
-            .select("leader", F.col("node").alias("member")).distinct())
+               .where(F.col("low") < F.col("high")).select("bucket", "lead"))
+    return (grouped.join(leaders, "bucket").where(F.col("label") != F.col("lead.label"))
+            .select(F.col("lead.node").alias("leader"), F.col("node").alias("member")).distinct())
+
+
+def linked_groups(links: DataFrame) -> DataFrame:
+    """(node, label): the smallest node that each node is linked with, directly or through others.
+
+    Smallest nodes have no row.  In each round every node passes the smallest
+    node it knows to all its neighbours, and keeps links to such nodes only.
+    The links settle as stars around the smallest nodes, long chains in a
+    logarithmic number of rounds.
+    """
+    pairs = links.select(F.col("leader").alias("node"), F.col("member").alias("label"))
+    before = None
+    while True:
+        both = pairs.unionAll(pairs.select(F.col("label").alias("node"), F.col("node").alias("label")))
+        least = both.groupBy(F.col("node").alias("by")).agg(F.least("by", F.min("label")).alias("least"))
+        passed = both.join(least, F.col("node") == F.col("by")).select(F.col("label").alias("node"), F.col("least").alias("label"))
+        pairs = (passed.unionAll(least.select(F.col("by").alias("node"), F.col("least").alias("label")))
+                 .where(F.col("node") != F.col("label")).distinct().checkpoint())
+        now = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "label").cast("decimal(38,0)"))).first()
+        if now == before:
+            return pairs
+        before = now
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -216,29 +239,22 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, key: str = "d
     sketched = sketch_texts(docs, key, text).checkpoint()
     distinct = sketched.groupBy("digest").agg(F.min(key).alias("node"), F.first("sketches").alias("sketches"))
     buckets = distinct.select("node", F.explode("sketches").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("bucket")
-    members = buckets.join(shared, "bucket").checkpoint()
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    sized = buckets.join(shared, "bucket").checkpoint()
+    company = sized.groupBy("node").agg(F.sum("n").alias("company"))
+    members = sized.select("bucket", F.col("node").alias("node")).join(company, "node").checkpoint()
     candidates = members.select(F.col("node").alias(key)).distinct()
     sequences = (word_sequences(docs.join(candidates, key, "left_semi"), key, text)
                  .groupBy(F.col(key).alias("node")).agg(F.min("words").alias("words")).checkpoint())
-    links = labels = None
-    turn = fruitless = 0
-    while fruitless < 2:
-        known = labels if labels is not None else members.select("node", F.col("node").alias("label")).limit(0)
-        found = verified_links(candidate_pairs(members, known, turn), sequences, threshold).checkpoint()
-        turn += 1
+    labels = members.select("node", F.col("node").alias("label")).limit(0)
+    for turn in itertools.count():
+        found = verified_links(candidate_pairs(members, labels, turn), sequences, threshold).checkpoint()
         if found.isEmpty():
-            fruitless += 1
+            if turn:
+                break
             continue
-        fruitless = 0
-        links = found if links is None else links.unionAll(found)
-        edges = links.select(F.col("member").alias("rec"), F.col("leader").alias("key")).unionAll(
-            links.select(F.col("leader").alias("rec"), F.col("leader").alias("key")).distinct())
-        nodes = edges.select("rec").distinct().withColumn("label", F.col("rec"))
-        labels = propagate(edges, nodes).select(F.col("rec").alias("node"), "label")
-    by_digest = distinct.select("digest", "node")
-    if labels is not None:
-        by_digest = by_digest.join(labels, "node", "left").select("digest", F.coalesce("label", "node").alias("node"))
+        labels = linked_groups(found.unionAll(labels.select("label", "node")))
+    by_digest = distinct.join(labels, "node", "left").select("digest", F.coalesce("label", "node").alias("node"))
     grouped = sketched.select(key, "digest").distinct().join(by_digest, "digest").groupBy(key).agg(F.min("node").alias("group_id"))
     return docs.select(key).join(grouped, key, "left").select(key, F.coalesce("group_id", key).alias("group_id"))
 
