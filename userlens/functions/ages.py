@@ -25,5 +25,5 @@ def age_bin_start(age_int: Column, width: int) -> Column:
 
 def is_plain_age(age: Column) -> Column:
     """True when the age text is decimal digits only with a value from 0 to 130."""
-    plain = age.rlike(r"^[0-9]+$") & age.try_cast("int").between(0, 130)
+    plain = age.rlike(r"^[0-9]+\z") & age.try_cast("int").between(0, 130)
     return F.coalesce(plain, F.lit(False))

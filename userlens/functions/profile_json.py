@@ -40,20 +40,34 @@ def pruned_schema(leaves: list[str] | None = None) -> T.StructType:
     return T.StructType(fields + [T.StructField(CORRUPT_FIELD, T.StringType(), True)])
 
 
+def is_one_object(text: Column) -> Column:
+    """True for text that is exactly one JSON object, with nothing after it.
+
+    ``json_object_keys`` stops at the end of the first object, so the text
+    is also counted as an array's element: alone it must be one element, and
+    with another behind it two.  Single quotes around names or values, which
+    Spark reads as well, are left to the strict Variant parser.
+    """
+    single = F.when(F.contains(text, F.lit("'")), F.try_parse_json(text).isNotNull()).otherwise(F.lit(True))
+    return F.coalesce(
+        F.json_object_keys(text).isNotNull() & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+        & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",1]"))) == 2) & single, F.lit(False))
+
+
 def parse_profile(text: Column, leaves: list[str] | None = None) -> Column:
     """Parse JSON text into the profile struct plus ``_corrupt_record``.
 
     Keys are case-sensitive and unknown keys are ignored; a number in a text
     leaf keeps its JSON text; a field of the wrong shape is NULL and sets
     ``_corrupt_record`` while the other fields keep their values.  Text that
-    is not one complete JSON object (NULL, blank, truncated, an array, a
-    scalar) gives a NULL struct, so every leaf is NULL: ``from_json`` alone
-    would keep the fields read before a truncation, so a cheap token scan
-    (``json_object_keys``) vets the text first.  ``leaves`` limits the
+    is not exactly one JSON object (NULL, blank, truncated, an array, a
+    scalar, more text behind it) gives a NULL struct, so every leaf is NULL:
+    ``from_json`` alone would keep the fields read before a truncation, so
+    ``is_one_object`` vets the text first.  ``leaves`` limits the
     struct to the dotted leaves a caller reads, which saves converting the
     rest (see ``pruned_schema``).
     """
-    return F.when(F.json_object_keys(text).isNotNull(),
+    return F.when(is_one_object(text),
                   F.from_json(text, pruned_schema(leaves), _PARSE_OPTIONS))
 
 
@@ -88,6 +102,19 @@ def container_leaf(raw_leaf: Column, text: Column, path: str) -> Column:
     return F.when(F.coalesce(suspicious, F.lit(False)), _container_at(text, path)).otherwise(F.lit(False))
 
 
+def number_text(raw_leaf: Column, text: Column, path: str) -> Column:
+    """A fraction's or exponent's own text, such as ``1.10`` or ``1e3``, which ``from_json`` writes anew.
+
+    It is the number of equal value that follows the leaf's name in the JSON
+    text; a leaf that arrived as text has none and stays as it is.
+    """
+    name = path.rpartition(".")[2]
+    numbers = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    return F.coalesce(F.get(F.filter(numbers, lambda x: x.try_cast("double") == raw_leaf.try_cast("double")), F.lit(0)), raw_leaf)
+
+
 def checked_leaf(raw_leaf: Column, text: Column, path: str) -> Column:
     """The leaf's text, or NULL when it arrived as an object or array."""
-    return F.when(container_leaf(raw_leaf, text, path), F.lit(None).cast("string")).otherwise(raw_leaf)
+    return (F.when(container_leaf(raw_leaf, text, path), F.lit(None).cast("string"))
+            .when(raw_leaf.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z"), number_text(raw_leaf, text, path))
+            .otherwise(raw_leaf))

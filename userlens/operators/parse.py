@@ -11,22 +11,6 @@ from userlens.schemas import POSITION, PROFILE_LEAVES
 PARSED = "_profile"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a batch input that arrives in fewer partitions than there are cores.
-
-    Parsing is CPU-bound per row, so an input read as one or two splits
-    (a single small file) would leave the other cores idle.  Large inputs
-    already arrive in many splits and pass through untouched, so no
-    shuffle is added where it would cost.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def with_parsed(messages: DataFrame, value_col: str = "value", isolate: bool = False,
                 leaves: list[str] | None = None) -> DataFrame:
     """Add the parsed profile struct as ``_profile``; every input column is kept.
@@ -39,7 +23,6 @@ def with_parsed(messages: DataFrame, value_col: str = "value", isolate: bool = F
     parse schema, so it is not the default.  A NULL struct keeps its row.
     ``leaves`` (dotted paths) limits the parse to the leaves the caller reads.
     """
-    messages = spread_small_input(messages)
     return attach_profile(messages, value_text(F.col(value_col)), isolate, leaves)
 
 

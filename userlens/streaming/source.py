@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ PROFILE_TOPIC = "user_profiles"
 # batches of bounded size rather than one that must be persisted whole.
 MAX_BYTES_PER_TRIGGER = 8 * 1024 ** 3
 MAX_OFFSETS_PER_TRIGGER = 20_000_000
+# Spark skips files older than a week behind the newest one unless told
+# otherwise; a file can land long after it was last modified.
+MAX_FILE_AGE = "36500d"
 
 
 def kafka_source_options(servers: str, topic: str = PROFILE_TOPIC, starting: str = "earliest",
@@ -37,8 +40,8 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def start_time(spark: SparkSession, checkpoint: str) -> datetime:
-    """When the query with this checkpoint first started (recorded on first call).
+def start_time(spark: SparkSession, checkpoint: str) -> int:
+    """Microseconds since 1970 (UTC) at which the query with this checkpoint first started (recorded on first call).
 
     The time is the driver's clock and is compared with the storage's file
     modification times, so a file landing within their clock skew of the
@@ -46,8 +49,7 @@ def start_time(spark: SparkSession, checkpoint: str) -> datetime:
     """
     marker = f"{checkpoint.rstrip('/')}-started"
     if not exists(spark, marker):
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
-        spark.createDataFrame([(now,)], "started timestamp").coalesce(1).write.mode("overwrite").parquet(marker)
+        spark.createDataFrame([(time.time_ns() // 1000,)], "started_micros long").coalesce(1).write.mode("overwrite").parquet(marker)
     return spark.read.parquet(marker).collect()[0][0]
 
 
@@ -71,7 +73,7 @@ def read_message_stream(spark: SparkSession, path: str | None = None, fmt: str =
         opts.setdefault("failOnDataLoss", "false")
         return spark.readStream.format("kafka").options(**opts).load()
     reader = (spark.readStream.schema(MESSAGE_SCHEMA).format(fmt)
-              .option("ignoreMissingFiles", "true").options(**(options or {})))
+              .option("ignoreMissingFiles", "true").option("maxFileAge", MAX_FILE_AGE).options(**(options or {})))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     elif max_bytes_per_trigger:
@@ -81,5 +83,5 @@ def read_message_stream(spark: SparkSession, path: str | None = None, fmt: str =
         if not checkpoint:
             raise ValueError("starting='latest' on files needs the query's checkpoint folder")
         since = start_time(spark, checkpoint)
-        stream = stream.where(F.col("_metadata.file_modification_time") > F.lit(since))
+        stream = stream.where(F.col("_metadata.file_modification_time") > F.timestamp_micros(F.lit(since)))
     return stream.select(*MESSAGE_SCHEMA.fieldNames())
