@@ -9,8 +9,9 @@ positions, reaches the threshold.  Case and punctuation do not count.
    them in text order.  Texts that agree in one sketch are candidates.
 2. Equal texts are one node from the start.  Among the texts that share a
    sketch, all are compared with one leader, never all with all.
-3. The comparison aligns the k-mers within the band of offsets that the
-   threshold allows.
+3. A short outline of each text rules out pairs far below the threshold, such
+   as texts that share a passage only.  The comparison of the others aligns
+   their k-mers within the band of offsets that the threshold allows.
 4. Links join texts to groups.  Where texts with a common sketch are still in
    different groups, another leader is compared with those outside its own
    group, until a turn finds no new link.
@@ -31,8 +32,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from userlens.llm.words import byte_slices, gather_ranges, split_words, sums_between
-from userlens.session import shared_dir
+from userlens.llm.running import SMALL_TABLE
+from userlens.llm.words import byte_slices, gather_ranges, split_words
+from userlens.session import is_small, shared_dir
 from userlens.sources.tables import table_path
 
 WORDS = 5
@@ -40,6 +42,10 @@ WORDS = 5
 #: k-mers with a chance of 1 in 20,000.
 SKETCHES = 14
 MINIMA = 3
+#: Bytes of a text's outline.  A pair passes if its outlines agree in a share of their places that is OUTLINE_SLACK
+#: below the threshold; a pair at similarity 0.8 fails that with a chance of about 1 in a million.
+OUTLINE = 128
+OUTLINE_SLACK = 0.2
 LAST = np.uint64(2 ** 64 - 1)
 
 
@@ -104,6 +110,20 @@ def order_sketches(kmers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sketches
 
 
+def outlines(kmers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """OUTLINE bytes for each text: its k-mers fall into as many bins, and each bin shows a byte of its smallest hash.
+
+    Two texts agree in a bin about as often as they share a k-mer.  Empty bins are 0.
+    """
+    counts = np.diff(bounds)
+    hashes = mixed(kmers, 1)
+    bins = np.repeat(np.arange(len(counts)), counts) * OUTLINE + (hashes % np.uint64(OUTLINE)).astype(np.int64)
+    least = np.full(len(counts) * OUTLINE, LAST)
+    np.minimum.at(least, bins, hashes)
+    shown = (least >> np.uint64(8)) % np.uint64(255) + np.uint64(1)
+    return np.where(least == LAST, 0, shown).astype(np.uint8).reshape(-1, OUTLINE)
+
+
 def sketch_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     """(key, digest, sketches) of every text with a word; the digest stands for its words in order."""
     fields = [StructField("digest", BinaryType()), StructField("sketches", ArrayType(LongType()))]
@@ -127,15 +147,18 @@ def sketch_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def word_sequences(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, words): the word hashes of every text, four bytes each."""
+    """(key, words, outline): the word hashes of every text, four bytes each, and its outline."""
     def sequence(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in byte_slices(batch, text):
                 hashes, bounds = hashed_words(rows.column(text))
                 words = [hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
-                yield pa.RecordBatch.from_arrays([rows.column(key), pa.array(words, pa.binary())], [key, "words"])
+                shapes = [shape.tobytes() for shape in outlines(*labelled_kmers(hashes, bounds))]
+                yield pa.RecordBatch.from_arrays([rows.column(key), pa.array(words, pa.binary()), pa.array(shapes, pa.binary())],
+                                                 [key, "words", "outline"])
 
-    return docs.select(key, text).mapInArrow(sequence, StructType([docs.schema[key], StructField("words", BinaryType())]))
+    fields = [StructField("words", BinaryType()), StructField("outline", BinaryType())]
+    return docs.select(key, text).mapInArrow(sequence, StructType([docs.schema[key], *fields]))
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
@@ -165,10 +188,36 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
     return similarity if similarity >= threshold else 0.0
 
 
+def similar_outlines(pairs: DataFrame, sequences: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose outlines do not rule out that the texts are similar."""
+    names = pairs.columns
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, OUTLINE)
+                    for c in ("leader_outline", "member_outline"))
+            filled = (a | b) > 0
+            agree = ((a == b) & filled).sum(axis=1) >= (threshold - OUTLINE_SLACK) * filled.sum(axis=1)
+            yield batch.select(names).filter(pa.array(agree))
+
+    member = sequences.select(F.col("node").alias("member"), F.col("outline").alias("member_outline"))
+    leader = sequences.select(F.col("node").alias("leader"), F.col("outline").alias("leader_outline"))
+    return pairs.join(member, "member").join(leader, "leader").mapInArrow(compare, pairs.schema)
+
+
 def verified_links(pairs: DataFrame, sequences: DataFrame, threshold: float) -> DataFrame:
-    """The (leader, member) pairs whose texts are similar."""
-    leaders = sequences.select(F.col("node").alias("leader"), F.col("words").alias("leader_words"))
-    members = sequences.select(F.col("node").alias("member"), F.col("words").alias("member_words"))
+    """The pairs whose texts are similar.
+
+    Few pairs are left after the outlines, as a rule.  They are then broadcast,
+    so that only the words of their own texts are shuffled.
+    """
+    near = similar_outlines(pairs, sequences, threshold).checkpoint()
+    hint = F.broadcast if is_small(near, SMALL_TABLE) else lambda table: table
+    members = (sequences.select(F.col("node").alias("member"), F.col("words").alias("member_words"))
+               .join(hint(near), "member"))
+    leaders = (sequences.select(F.col("node").alias("leader"), F.col("words").alias("leader_words"))
+               .join(hint(near.select("leader")), "leader", "left_semi"))
+    names = pairs.columns
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, kmers = None, np.zeros(0, np.uint64)
@@ -179,21 +228,24 @@ def verified_links(pairs: DataFrame, sequences: DataFrame, threshold: float) ->
                 if a != last:
                     last, kmers = a, of(a.as_py())
                 good.append(aligned_similarity(kmers, of(b.as_py()), threshold) > 0)
-            yield batch.select(["leader", "member"]).filter(pa.array(good, pa.bool_()))
+            yield batch.select(names).filter(pa.array(good, pa.bool_()))
 
-    return (pairs.join(members, "member").join(leaders, "leader")
-            .select("leader", "member", "leader_words", "member_words").mapInArrow(verify, pairs.select("leader", "member").schema))
+    return members.join(leaders, "leader").mapInArrow(verify, pairs.schema)
 
 
 def candidate_pairs(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
     """In each bucket that spans groups, its leader of this turn with every member outside the leader's group.
 
+    The pairs carry the labels of both groups.
+
     The first turn's leader is the member with the most company over all its
     buckets: the original of a group of edited copies is closer to them than
     they are to each other.  In later turns the buckets follow four random
     orders, so a text that is similar to a part of a group only meets several
-    members.
+    members.  Buckets of two are fully compared after the first turn.
     """
+    if turn:
+        members = members.where("n > 2")
     grouped = members.join(labels, "node", "left").select(
         "bucket", "node", "company", F.coalesce("label", "node").alias("label"))
     order = F.xxhash64("node", F.lit(turn), F.col("bucket") % 4) if turn else -F.col("company")
@@ -202,18 +254,18 @@ def candidate_pairs(members: DataFrame, labels: DataFrame, turn: int) -> DataFra
                     F.min("label").alias("low"), F.max("label").alias("high"))
                .where(F.col("low") < F.col("high")).select("bucket", "lead"))
     return (grouped.join(leaders, "bucket").where(F.col("label") != F.col("lead.label"))
-            .select(F.col("lead.node").alias("leader"), F.col("node").alias("member")).distinct())
+            .select(F.col("lead.node").alias("leader"), F.col("node").alias("member"),
+                    F.col("lead.label").alias("leader_label"), F.col("label").alias("member_label")).distinct())
 
 
-def linked_groups(links: DataFrame) -> DataFrame:
-    """(node, label): the smallest node that each node is linked with, directly or through others.
+def linked_groups(pairs: DataFrame) -> DataFrame:
+    """(node, label): the smallest node that each node is linked with, directly or through others, from such pairs.
 
     Smallest nodes have no row.  In each round every node passes the smallest
     node it knows to all its neighbours, and keeps links to such nodes only.
     The links settle as stars around the smallest nodes, long chains in a
     logarithmic number of rounds.
     """
-    pairs = links.select(F.col("leader").alias("node"), F.col("member").alias("label"))
     before = None
     while True:
         both = pairs.unionAll(pairs.select(F.col("label").alias("node"), F.col("node").alias("label")))
@@ -227,6 +279,14 @@ def linked_groups(links: DataFrame) -> DataFrame:
         before = now
 
 
+def merged_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels after new links; only the groups that they join are worked on."""
+    joined = linked_groups(links.select(F.col("leader_label").alias("node"), F.col("member_label").alias("label")).distinct())
+    moved = joined.select(F.col("node").alias("label"), F.col("label").alias("moved"))
+    return (labels.join(moved, "label", "left").select("node", F.coalesce("moved", "label").alias("label"))
+            .unionAll(joined).checkpoint())
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, group_id) of every document; the group's id is its smallest key.
 
@@ -242,10 +302,11 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, key: str = "d
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     sized = buckets.join(shared, "bucket").checkpoint()
     company = sized.groupBy("node").agg(F.sum("n").alias("company"))
-    members = sized.select("bucket", F.col("node").alias("node")).join(company, "node").checkpoint()
+    members = sized.join(company, "node").checkpoint()
     candidates = members.select(F.col("node").alias(key)).distinct()
     sequences = (word_sequences(docs.join(candidates, key, "left_semi"), key, text)
-                 .groupBy(F.col(key).alias("node")).agg(F.min("words").alias("words")).checkpoint())
+                 .groupBy(F.col(key).alias("node")).agg(F.max(F.struct("words", "outline")).alias("text"))
+                 .select("node", "text.*").checkpoint())
     labels = members.select("node", F.col("node").alias("label")).limit(0)
     for turn in itertools.count():
         found = verified_links(candidate_pairs(members, labels, turn), sequences, threshold).checkpoint()
@@ -253,7 +314,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, key: str = "d
             if turn:
                 break
             continue
-        labels = linked_groups(found.unionAll(labels.select("label", "node")))
+        labels = merged_labels(labels, found)
     by_digest = distinct.join(labels, "node", "left").select("digest", F.coalesce("label", "node").alias("node"))
     grouped = sketched.select(key, "digest").distinct().join(by_digest, "digest").groupBy(key).agg(F.min("node").alias("group_id"))
     return docs.select(key).join(grouped, key, "left").select(key, F.coalesce("group_id", key).alias("group_id"))
