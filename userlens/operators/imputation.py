@@ -47,6 +47,10 @@ def profile_tokens(parsed: str = PARSED) -> Column:
     return F.array_compact(F.array(*toks))
 
 
+#: Only two-letter codes are learned, so free text in the field cannot add classes without end.
+COUNTRY_CODE = r"\A[A-Z]{2}\z"
+
+
 def imputation_records(messages: DataFrame) -> DataFrame:
     """Distinct records with their nationality (upper case, NULL when missing) and tokens."""
     leaves = ["login.uuid", "location.country", "location.postcode", "name.title", "email", "phone",
@@ -93,7 +97,7 @@ def impute_missing_nationality(messages: DataFrame) -> DataFrame:
     """
     shared_dir(messages.sparkSession)
     recs = imputation_records(messages).checkpoint()
-    model = fit_nationality_model(recs.where(F.col("nationality").isNotNull()))
+    model = fit_nationality_model(recs.where(F.col("nationality").rlike(COUNTRY_CODE)))
     missing = recs.where(F.col("nationality").isNull())
     return predict_nationality(model, missing).select(
         *POSITION, "login_uuid", "country", "predicted_nationality", "confidence")

@@ -108,6 +108,11 @@ def people_records(messages: DataFrame) -> DataFrame:
 
 
 def latest_profile_per_user(messages: DataFrame) -> DataFrame:
+    """One current profile per login uuid, from the topic's distinct records."""
+    return latest_per_person(people_records(messages))
+
+
+def latest_per_person(records: DataFrame) -> DataFrame:
     """One current profile per login uuid, from its latest record, with its record count.
 
     Latest means greatest broker timestamp, then partition, then offset.  A
@@ -115,10 +120,9 @@ def latest_profile_per_user(messages: DataFrame) -> DataFrame:
     with very many records never needs them all in one place.
     """
     keep = [c for c in ANALYTICS_COLUMNS if c != "id"]
-    recs = people_records(messages)
     order = F.struct("timestamp", "partition", "offset")
     latest = F.max_by(F.struct(*keep, "timestamp", "partition", "offset"), order)
-    return (recs.groupBy("login_uuid")
+    return (records.groupBy("login_uuid")
             .agg(latest.alias("cur"), F.count(F.lit(1)).alias("record_count"))
             .select("login_uuid", *[F.col(f"cur.{c}").alias(c) for c in keep],
                     F.col("cur.timestamp").alias("last_seen"), "record_count",

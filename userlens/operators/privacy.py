@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from userlens.functions.crypto import decrypt_text, encrypt_text, reencrypt
@@ -86,14 +86,14 @@ def erasure_audit(rows: DataFrame, requests: DataFrame) -> DataFrame:
                     F.coalesce(F.col("matched_documents"), F.lit(0)).cast("bigint").alias("matched_documents")))
 
 
-def subject_access(secure_rows: DataFrame, emails: list[str]) -> DataFrame:
-    """Secure rows whose hashed email equals the SHA-256 of a requested plain address.
+def subject_access(secure_rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Secure rows whose hashed email equals the SHA-256 of a plain address in ``requested_email``.
 
-    The request list is a small, explicit parameter, so it is broadcast.
+    Repeated addresses act once, NULL ones match nothing.  The addresses are
+    broadcast when they are proven few, else shuffled.
     """
-    spark: SparkSession = secure_rows.sparkSession
-    wanted = spark.createDataFrame([(e,) for e in emails], "requested_email string")
-    wanted = F.broadcast(wanted.withColumn("_hash", pseudonym(F.col("requested_email"))))
+    addresses = requests.select("requested_email").where(F.col("requested_email").isNotNull()).distinct()
+    wanted, _ = _bounded(addresses.withColumn("_hash", pseudonym(F.col("requested_email"))))
     return (secure_rows.join(wanted, secure_rows["email"] == wanted["_hash"], "inner")
             .select("requested_email", *secure_rows.columns))
 

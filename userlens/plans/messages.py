@@ -16,11 +16,13 @@ from userlens.functions.ids import record_id
 from userlens.schemas import (ANALYTICS_COLUMNS, POSITION, PROFILE_LEAVES, QUARANTINE_SCHEMA,
                               SECURE_COLUMNS)
 from userlens.session import run_dir
-from userlens.sinks.tables import KeyedTable, VersionedTable, write_table
+from userlens.sinks.tables import BatchTable, KeyedTable, VersionedTable, write_table
 from userlens.sinks.topic import publish
 from userlens.sources.tables import read_messages
 
 METRICS_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in ("rows_read", "accepted", "rejected")])
+POSITION_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+                                T.StructField("offset", T.LongType())])
 PEOPLE_SCHEMA = T.StructType(
     [T.StructField("login_uuid", T.StringType())]
     + [T.StructField(c, T.StringType()) for c in ANALYTICS_COLUMNS if c != "id"]
@@ -129,10 +131,22 @@ def ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_latest_profiles(spark: SparkSession, messages: DataFrame, table: VersionedTable) -> DataFrame:
-    """Merge the per-person rows of ``messages`` (records new to the table) into it."""
-    batch = M.latest_profile_per_user(messages).select(*PEOPLE_SCHEMA.fieldNames())
+    """Merge the records of ``messages`` into the per-person table; records merged before change nothing.
+
+    The positions of merged records are stored beside the table, one batch
+    per version.  Positions of a version that was never completed do not
+    count, so a failed merge can simply be run again.
+    """
+    positions = BatchTable(f"{table.path}_positions", POSITION_SCHEMA)
+    records = M.people_records(messages)
+    versions = table.versions(spark)
+    if versions:
+        known = positions.read_all(spark, upto=versions[-1]).select(*POSITION)
+        records = records.join(known, POSITION, "left_anti")
+    positions.write_batch(records, versions[-1] + 1 if versions else 0)
+    batch = M.latest_per_person(records).select(*PEOPLE_SCHEMA.fieldNames())
     # A first load has nothing to merge with, which saves a second aggregation.
-    merged = M.merge_people(table.read(spark), batch) if table.versions(spark) else batch
+    merged = M.merge_people(table.read(spark), batch) if versions else batch
     table.replace(spark, merged)
     return table.read(spark)
 
