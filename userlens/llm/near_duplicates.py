@@ -8,19 +8,18 @@ positions, reaches the threshold.  Case and punctuation do not count.
    smallest hashes, each labelled with its occurrence in the text, and keeps
    them in text order.  Texts that agree in one sketch are candidates.
 2. Equal texts are one node from the start.  Among the texts that share a
-   sketch, all are compared with one leader, never all with all.
+   sketch, all are first compared with one leader, which joins most groups.
 3. A short outline of each text rules out pairs far below the threshold, such
    as texts that share a passage only.  The comparison of the others aligns
    their k-mers within the band of offsets that the threshold allows.
 4. Links join texts to groups.  Where texts with a common sketch are still in
-   different groups, another leader is compared with those outside its own
-   group, until a turn finds no new link.
+   different groups, every text is compared with all those of other groups,
+   in blocks of bounded size.
 """
 
 from __future__ import annotations
 
 import hashlib
-import itertools
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
@@ -46,6 +45,9 @@ MINIMA = 3
 #: below the threshold; a pair at similarity 0.8 fails that with a chance of about 1 in a million.
 OUTLINE = 128
 OUTLINE_SLACK = 0.2
+#: Texts that a block of a bucket has on average, and distinct k-mers that are counted at a time.
+BLOCK = 200
+COLUMNS = 4096
 LAST = np.uint64(2 ** 64 - 1)
 
 
@@ -188,6 +190,12 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
     return similarity if similarity >= threshold else 0.0
 
 
+def outlines_agree(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether outlines, row by row, do not rule out that the texts are similar."""
+    filled = (a | b) > 0
+    return ((a == b) & filled).sum(axis=1) >= (threshold - OUTLINE_SLACK) * filled.sum(axis=1)
+
+
 def similar_outlines(pairs: DataFrame, sequences: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose outlines do not rule out that the texts are similar."""
     names = pairs.columns
@@ -196,9 +204,7 @@ def similar_outlines(pairs: DataFrame, sequences: DataFrame, threshold: float) -
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, OUTLINE)
                     for c in ("leader_outline", "member_outline"))
-            filled = (a | b) > 0
-            agree = ((a == b) & filled).sum(axis=1) >= (threshold - OUTLINE_SLACK) * filled.sum(axis=1)
-            yield batch.select(names).filter(pa.array(agree))
+            yield batch.select(names).filter(pa.array(outlines_agree(a, b, threshold)))
 
     member = sequences.select(F.col("node").alias("member"), F.col("outline").alias("member_outline"))
     leader = sequences.select(F.col("node").alias("leader"), F.col("outline").alias("leader_outline"))
@@ -233,29 +239,105 @@ def verified_links(pairs: DataFrame, sequences: DataFrame, threshold: float) ->
     return members.join(leaders, "leader").mapInArrow(verify, pairs.schema)
 
 
-def candidate_pairs(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """In each bucket that spans groups, its leader of this turn with every member outside the leader's group.
+def leader_pairs(members: DataFrame) -> DataFrame:
+    """(leader, member, leader_label, member_label): each bucket's leader with every other member.
+
+    The leader is the member with the most company over all its buckets: the
+    original of a group of edited copies is closer to them than they are to
+    each other.  Every text is its own label so far.
+    """
+    leaders = members.groupBy("bucket").agg(F.min(F.struct((-F.col("company")).alias("order"), "node")).alias("lead"))
+    return (members.join(leaders, "bucket").where(F.col("node") != F.col("lead.node"))
+            .select(F.col("lead.node").alias("leader"), F.col("node").alias("member")).distinct()
+            .select("leader", "member", F.col("leader").alias("leader_label"), F.col("member").alias("member_label")))
+
 
-    The pairs carry the labels of both groups.
+def open_blocks(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """(bucket, first, second, block, node, label, group): what is left to compare in buckets that span groups.
 
-    The first turn's leader is the member with the most company over all its
-    buckets: the original of a group of edited copies is closer to them than
-    they are to each other.  In later turns the buckets follow four random
-    orders, so a text that is similar to a part of a group only meets several
-    members.  Buckets of two are fully compared after the first turn.
+    A bucket is cut into blocks, and each two of its blocks, or one with
+    itself, are the rows of one (bucket, first, second).  ``group`` is a
+    number for the label.  Buckets of two need no more than their leader.
+    """
+    grouped = members.where("n > 2").join(labels, "node", "left").select(
+        "bucket", "node", F.coalesce("label", "node").alias("label"), F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    spanning = (grouped.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+                .where(F.col("low") < F.col("high")).select("bucket"))
+    return (grouped.join(spanning, "bucket", "left_semi")
+            .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .select("bucket", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+                    "block", "node", "label", F.xxhash64("label").alias("group")))
+
+
+def block_sides(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the first and of the second block's rows; the same ones if a block meets itself."""
+    block = rows.column("block").to_numpy()
+    return np.flatnonzero(block == rows.column("first")[0].as_py()), np.flatnonzero(block == rows.column("second")[0].as_py())
+
+
+def common_kmers(kmers: np.ndarray, bounds: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How many labelled k-mers each of the first texts shares with each of the second."""
+    _, codes, uses = np.unique(kmers, return_inverse=True, return_counts=True)
+    column = np.where(uses > 1, np.cumsum(uses > 1) - 1, -1)[codes]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[order]
+    common = np.zeros((len(first), len(second)))
+    for start in range(0, int(column[-1]) + 1, COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        has = np.zeros((len(bounds) - 1, COLUMNS), np.float32)
+        has[owner[part], column[part] - start] = 1
+        common += has[first] @ has[second].T
+    return common
+
+
+def remaining_links(members: DataFrame, labels: DataFrame, sequences: DataFrame, threshold: float) -> DataFrame:
+    """(leader_label, member_label): links between groups, after comparing all texts of different groups that share a bucket.
+
+    Outlines come first; only texts that they leave a partner in a block are
+    compared by words.  Within a block, pairs that its links have joined
+    already are not aligned again.
     """
-    if turn:
-        members = members.where("n > 2")
-    grouped = members.join(labels, "node", "left").select(
-        "bucket", "node", "company", F.coalesce("label", "node").alias("label"))
-    order = F.xxhash64("node", F.lit(turn), F.col("bucket") % 4) if turn else -F.col("company")
-    leaders = (grouped.groupBy("bucket")
-               .agg(F.min(F.struct(order.alias("order"), "node", "label")).alias("lead"),
-                    F.min("label").alias("low"), F.max("label").alias("high"))
-               .where(F.col("low") < F.col("high")).select("bucket", "lead"))
-    return (grouped.join(leaders, "bucket").where(F.col("label") != F.col("lead.label"))
-            .select(F.col("lead.node").alias("leader"), F.col("node").alias("member"),
-                    F.col("lead.label").alias("leader_label"), F.col("label").alias("member_label")).distinct())
+    keys = ["bucket", "first", "second"]
+    blocks = open_blocks(members, labels)
+    names = blocks.columns
+
+    def with_partner(rows: pa.Table) -> pa.Table:
+        shapes = np.frombuffer(b"".join(rows.column("outline").to_pylist()), np.uint8).reshape(-1, OUTLINE)
+        group = rows.column("group").to_numpy()
+        first, second = block_sides(rows)
+        near = np.zeros(len(group), bool)
+        for i in first:
+            others = second[group[second] != group[i]]
+            partners = others[outlines_agree(shapes[i], shapes[others], threshold)]
+            near[partners] = True
+            near[i] |= len(partners) > 0
+        return rows.select(names).filter(pa.array(near))
+
+    def link(rows: pa.Table) -> pa.Table:
+        words = rows.column("words").to_pylist()
+        bounds = np.cumsum([0, *(len(w) // 4 for w in words)])
+        kmers, bounds = labelled_kmers(np.frombuffer(b"".join(words), np.uint32), bounds)
+        group, sizes = rows.column("group").to_numpy().copy(), np.diff(bounds)
+        first, second = block_sides(rows)
+        common = common_kmers(kmers, bounds, first, second)
+        near = common >= threshold * (sizes[first][:, None] + sizes[second] - common)
+        links = []
+        for i, j in zip(*(side[at] for side, at in zip((first, second), np.nonzero(near), strict=True)), strict=True):
+            if group[i] != group[j] and aligned_similarity(
+                    kmers[bounds[i]:bounds[i + 1]], kmers[bounds[j]:bounds[j + 1]], threshold) > 0:
+                links.append((i, j))
+                group[group == group[j]] = group[i]
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        label = rows.column("label")
+        return pa.table({"leader_label": label.take(pa.array(ends[:, 0])), "member_label": label.take(pa.array(ends[:, 1]))})
+
+    near = (blocks.join(sequences.select("node", "outline"), "node").groupBy(*keys)
+            .applyInArrow(with_partner, blocks.schema).checkpoint())
+    hint = F.broadcast if is_small(near, SMALL_TABLE) else lambda table: table
+    label = blocks.schema["label"].dataType
+    return (sequences.select("node", "words").join(hint(near), "node").groupBy(*keys)
+            .applyInArrow(link, StructType([StructField("leader_label", label), StructField("member_label", label)])))
 
 
 def linked_groups(pairs: DataFrame) -> DataFrame:
@@ -308,12 +390,11 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, key: str = "d
                  .groupBy(F.col(key).alias("node")).agg(F.max(F.struct("words", "outline")).alias("text"))
                  .select("node", "text.*").checkpoint())
     labels = members.select("node", F.col("node").alias("label")).limit(0)
-    for turn in itertools.count():
-        found = verified_links(candidate_pairs(members, labels, turn), sequences, threshold).checkpoint()
-        if found.isEmpty():
-            if turn:
-                break
-            continue
+    found = verified_links(leader_pairs(members), sequences, threshold).checkpoint()
+    if not found.isEmpty():
+        labels = merged_labels(labels, found)
+    found = remaining_links(members, labels, sequences, threshold).checkpoint()
+    if not found.isEmpty():
         labels = merged_labels(labels, found)
     by_digest = distinct.join(labels, "node", "left").select("digest", F.coalesce("label", "node").alias("node"))
     grouped = sketched.select(key, "digest").distinct().join(by_digest, "digest").groupBy(key).agg(F.min("node").alias("group_id"))
