@@ -28,11 +28,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, that with the smallest id; repeated rows count as copies."""
-    groups = near_duplicate_groups(docs)
-    kept = groups.where(F.col("doc_id") == F.col("group_id")).groupBy("doc_id").count()
-    stay = docs.join(kept, "doc_id", "left_semi")
-    return stay if kept.where("count > 1").isEmpty() else stay.dropDuplicates(["doc_id"])
+    """One document of each group of near-duplicates, that with the smallest id.
+
+    Rows are told apart by a hash of all their columns: documents without an
+    id and different texts under one id count like any others.  Equal rows
+    are copies.
+    """
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    groups = near_duplicate_groups(rows, key="_row").groupBy("_row", "group_id").count()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row", "count")).alias("first")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("group_id").agg(first).select("first.*")
+    stay = rows.join(kept, "_row", "left_semi")
+    return (stay if kept.where("count > 1").isEmpty() else stay.dropDuplicates(["_row"])).select(*docs.columns)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
