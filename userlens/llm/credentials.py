@@ -24,6 +24,8 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEXADECIMAL = r"[0-9a-f]{24,}"
 #: Runs of key characters that the Markov models judge.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: The same where other matches are blanked with zero characters; what is left of a run beside them may be short.
+CANDIDATE_OR_REST = CANDIDATE + r"|(?<=\x00)[A-Za-z0-9+/_=-]++|[A-Za-z0-9+/_=-]++(?=\x00)"
 SHORTEST_VALUE = 6
 KINDS = ("assign", "access", "hex", "random")
 
@@ -144,12 +146,22 @@ def placed(found: Column, around: Column, kind: str) -> Column:
         string.alias("string")))
 
 
+def blanked(text: Column, known: Column) -> Column:
+    """The text with zero characters in place of such spans, which are sorted by start; all other places stay the same."""
+    return F.aggregate(
+        known, F.struct(F.lit(0).alias("at"), F.lit("").alias("done")), lambda so_far, s: F.struct(
+            F.greatest(so_far["at"], s["end"]).alias("at"),
+            F.concat(so_far["done"], F.substring(text, so_far["at"] + 1, s["start"] - so_far["at"]),
+                     F.repeat(F.lit("\0"), s["end"] - F.greatest(so_far["at"], s["start"]))).alias("done")),
+        lambda end: F.concat(end["done"], F.substring(text, end["at"] + 1, F.length(text))))
+
+
 def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text") -> DataFrame:
     """Add ``secrets``: an array of (start, kind, end, string) by start and kind.
 
-    ``kind`` is a place in KINDS.  Matches of one kind do not overlap; a
-    random string that overlaps a match of the other kinds is left out.  A
-    NULL text has no secrets.  An input column named secrets is replaced.
+    ``kind`` is a place in KINDS.  Matches of one kind do not overlap; random
+    strings are looked for outside the matches of the other kinds.  A NULL
+    text has no secrets.  An input column named secrets is replaced.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     size = len(ALPHABET) + 1
@@ -162,13 +174,15 @@ def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text") -> Da
     found = docs.drop("secrets").withColumns({
         f"_{kind}": F.regexp_extract_all(content, F.lit(pattern), F.lit(0)) for kind, pattern in patterns.items()})
     by_kind = {kind: spans(content, F.col(f"_{kind}"), pattern, kind) for kind, pattern in patterns.items()}
-    known = found.withColumn("_known", F.concat(
+    known = found.withColumn("_known", F.array_sort(F.concat(
         F.coalesce(F.filter(by_kind["assign"], lambda s: F.length(value(s["string"])) >= SHORTEST_VALUE), empty),
-        F.coalesce(by_kind["access"], empty), F.coalesce(by_kind["hex"], empty)))
-    other = F.filter(by_kind["random"], lambda s: ~F.exists(
-        F.col("_known"), lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])) & (ratio(s["string"]) >= LEAST_RATIO))
-    return (known.withColumn("secrets", F.array_sort(F.concat("_known", F.coalesce(other, empty))))
-            .drop("_known", *[f"_{kind}" for kind in patterns]))
+        F.coalesce(by_kind["access"], empty), F.coalesce(by_kind["hex"], empty))))
+    rest = known.withColumn("_rest", F.when(F.size("_known") > 0, blanked(content, F.col("_known")))).withColumn(
+        "_parts", F.regexp_extract_all("_rest", F.lit(CANDIDATE_OR_REST), F.lit(0)))
+    random = F.when(F.size("_known") > 0, spans(F.col("_rest"), F.col("_parts"), CANDIDATE_OR_REST, "random")).otherwise(by_kind["random"])
+    other = F.filter(random, lambda s: ratio(s["string"]) >= LEAST_RATIO)
+    return (rest.withColumn("secrets", F.array_sort(F.concat("_known", F.coalesce(other, empty))))
+            .drop("_known", "_rest", "_parts", *[f"_{kind}" for kind in patterns]))
 
 
 def mask_secrets(docs: DataFrame, ratios: list[float], text: str = "text", mask: str = "[secret]") -> DataFrame:
