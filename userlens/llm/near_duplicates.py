@@ -43,10 +43,14 @@ SKETCHES = 14
 MINIMA = 3
 #: Bytes of a text's outline.  A pair passes if its outlines agree in a share of their places that is OUTLINE_SLACK
 #: below the threshold; a pair at similarity 0.8 fails that with a chance of about 1 in a million.
-OUTLINE = 128
-OUTLINE_SLACK = 0.2
-#: Texts that a block of a bucket has on average, and distinct k-mers that are counted at a time.
-BLOCK = 200
+OUTLINE = 512
+OUTLINE_SLACK = 0.1
+#: Texts that a block of a bucket has on average where outlines are compared.
+OUTLINE_BLOCK = 2000
+#: Words that it has where words are compared.  Each text counts as WORDS_OF_A_TEXT more, which bounds their number.
+BLOCK_WORDS = 500_000
+WORDS_OF_A_TEXT = 250
+#: Distinct k-mers that are counted at a time.
 COLUMNS = 4096
 LAST = np.uint64(2 ** 64 - 1)
 
@@ -252,20 +256,28 @@ def leader_pairs(members: DataFrame) -> DataFrame:
             .select("leader", "member", F.col("leader").alias("leader_label"), F.col("member").alias("member_label")))
 
 
-def open_blocks(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """(bucket, first, second, block, node, label, group): what is left to compare in buckets that span groups.
+def open_blocks(texts: DataFrame, size: int) -> DataFrame:
+    """(bucket, first, second, block, node, label, group): what is left to compare, from (bucket, node, label, weight).
 
-    A bucket is cut into blocks, and each two of its blocks, or one with
-    itself, are the rows of one (bucket, first, second).  ``group`` is a
-    number for the label.  Buckets of two need no more than their leader.
+    Only texts outside a bucket's largest group need a look at all others, so
+    they have blocks of their own, each of a weight of about ``size``.  Such
+    a block and any block, itself included, are the rows of one (bucket,
+    first, second).  Small buckets are one block.  ``group`` is a number for
+    the label.  Buckets of a single group are done.
     """
-    grouped = members.where("n > 2").join(labels, "node", "left").select(
-        "bucket", "node", F.coalesce("label", "node").alias("label"), F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    spanning = (grouped.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-                .where(F.col("low") < F.col("high")).select("bucket"))
-    return (grouped.join(spanning, "bucket", "left_semi")
-            .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    sizes = texts.groupBy("bucket", "label").agg(F.sum("weight").alias("n"))
+    spanning = sizes.groupBy("bucket").agg(
+        F.sum("n").alias("all"), F.max("n").alias("most"), F.max_by("label", F.struct("n", "label")).alias("top"),
+    ).where(F.col("most") < F.col("all"))
+    one = F.col("all") <= size
+    outer = F.when(one, 1).otherwise(F.ceil((F.col("all") - F.col("most")) / size))
+    inner = F.when(one, 0).otherwise(F.ceil(F.col("most") / size))
+    cut = texts.join(spanning.select("bucket", "top", outer.alias("outer"), inner.alias("inner")), "bucket")
+    inside = (F.col("label") == F.col("top")) & (F.col("inner") > 0)
+    spread = lambda blocks: F.pmod(F.xxhash64("node"), blocks)
+    others = F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner"))
+    return (cut.withColumn("block", F.when(inside, F.col("outer") + spread(F.col("inner"))).otherwise(spread(F.col("outer"))))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)))
             .select("bucket", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
                     "block", "node", "label", F.xxhash64("label").alias("group")))
 
@@ -294,13 +306,12 @@ def common_kmers(kmers: np.ndarray, bounds: np.ndarray, first: np.ndarray, secon
 def remaining_links(members: DataFrame, labels: DataFrame, sequences: DataFrame, threshold: float) -> DataFrame:
     """(leader_label, member_label): links between groups, after comparing all texts of different groups that share a bucket.
 
-    Outlines come first; only texts that they leave a partner in a block are
-    compared by words.  Within a block, pairs that its links have joined
-    already are not aligned again.
+    Outlines come first; only texts that they leave a partner are compared by
+    words.  Within a block, pairs that its links have joined already are not
+    aligned again.  Buckets of two need no more than their leader.
     """
-    keys = ["bucket", "first", "second"]
-    blocks = open_blocks(members, labels)
-    names = blocks.columns
+    keys, names = ["bucket", "first", "second"], ["bucket", "node", "label"]
+    texts = members.where("n > 2").join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
 
     def with_partner(rows: pa.Table) -> pa.Table:
         shapes = np.frombuffer(b"".join(rows.column("outline").to_pylist()), np.uint8).reshape(-1, OUTLINE)
@@ -332,11 +343,14 @@ def remaining_links(members: DataFrame, labels: DataFrame, sequences: DataFrame,
         label = rows.column("label")
         return pa.table({"leader_label": label.take(pa.array(ends[:, 0])), "member_label": label.take(pa.array(ends[:, 1]))})
 
-    near = (blocks.join(sequences.select("node", "outline"), "node").groupBy(*keys)
-            .applyInArrow(with_partner, blocks.schema).checkpoint())
-    hint = F.broadcast if is_small(near, SMALL_TABLE) else lambda table: table
-    label = blocks.schema["label"].dataType
-    return (sequences.select("node", "words").join(hint(near), "node").groupBy(*keys)
+    near = (open_blocks(texts.withColumn("weight", F.lit(1)), OUTLINE_BLOCK)
+            .join(sequences.select("node", "outline"), "node").groupBy(*keys)
+            .applyInArrow(with_partner, texts.schema).distinct().checkpoint())
+    long = sequences.select("node", (F.length("words") / 4 + WORDS_OF_A_TEXT).alias("weight"))
+    blocks = open_blocks(near.join(long, "node"), BLOCK_WORDS).checkpoint()
+    hint = F.broadcast if is_small(blocks, SMALL_TABLE) else lambda table: table
+    label = texts.schema["label"].dataType
+    return (sequences.select("node", "words").join(hint(blocks), "node").groupBy(*keys)
             .applyInArrow(link, StructType([StructField("leader_label", label), StructField("member_label", label)])))
 
 
