@@ -27,8 +27,8 @@ from userlens.sources.tables import table_path
 #: Texts of more characters are cut before tokenizers that keep white space see them.
 LONG_TEXT = 100_000
 WORDS_AT_ONCE = 2_000
-#: Distinct words whose ids a Python worker remembers (about 60 bytes each).
-KNOWN_WORDS = 2_000_000
+#: Bytes that a Python worker's table of known words may take before it starts anew.
+KNOWN_BYTES = 32 << 20
 SEPARATOR = "\x01"
 BETWEEN_LETTERS = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")
 
@@ -96,7 +96,8 @@ class Encoder:
         new = words.filter(pc.is_null(found))
         if len(new) == 0:
             return found.to_numpy()
-        if len(self.words) + len(new) > KNOWN_WORDS and len(self.words):
+        known = self.words.nbytes + self.ids_.nbytes + self.counts_.nbytes + self.starts.nbytes
+        if known > KNOWN_BYTES and len(self.words):
             self.forget()
             return self.known_words(words)
         ids, counts = self.encode_words(new)
