@@ -1,5 +1,6 @@
 """Table layouts, connector options and stream start positions."""
 
+import os
 import time
 
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import types as T
 
 from tests.conftest import data_dir
 from userlens.operators import messages as M
-from userlens.sinks.tables import BatchTable, KeyedTable, VersionedTable
+from userlens.sinks.tables import BatchTable, RunningTotals, SeenOffsets, newest_per_key
 from userlens.sinks.topic import kafka_options
 from userlens.sources.tables import read_messages
 from userlens.streaming.ingest import ProfileIngest, run_to_end
@@ -16,31 +17,51 @@ from userlens.streaming.source import kafka_source_options, read_message_stream
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
 
 
-def test_keyed_table_newest_batch_wins(spark, scratch):
-    t = KeyedTable(f"{scratch}/t", SCHEMA, ["k"])
-    assert t.read(spark).count() == 0
-    t.upsert(spark.createDataFrame([("a", 1), ("b", 1)], SCHEMA), 0)
-    t.upsert(spark.createDataFrame([("b", 2), ("c", 2)], SCHEMA), 1)
-    t.upsert(spark.createDataFrame([("c", 3)], SCHEMA), 1)  # a retried batch replaces its write
-    assert sorted(tuple(r) for r in t.read(spark).collect()) == [("a", 1), ("b", 1), ("c", 3)]
+def rows_of(df):
+    return sorted(tuple(r) for r in df.collect())
 
 
-def test_batch_table_retry_and_unique_read(spark, scratch):
-    t = BatchTable(f"{scratch}/b", SCHEMA)
-    t.write_batch(spark.createDataFrame([("a", 1), ("a", 1)], SCHEMA), 0)
-    t.write_batch(spark.createDataFrame([("a", 1), ("z", 9)], SCHEMA), 1)
-    t.write_batch(spark.createDataFrame([("a", 1)], SCHEMA), 1)
-    assert t.batch_ids(spark) == [0, 1]
-    assert t.read(spark).count() == 3
-    assert t.read(spark, unique_by=["k"]).count() == 1
-    assert t.latest_batch(spark, before=1).count() == 2
+def test_retried_batches_replace_their_write(spark, scratch):
+    t = BatchTable(f"{scratch}/t", SCHEMA)
+    assert t.read(spark).count() == t.newest(spark).count() == 0
+    t.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], SCHEMA), 0)
+    t.write_batch(spark.createDataFrame([("b", 2), ("c", 2)], SCHEMA), 1)
+    t.write_batch(spark.createDataFrame([("b", 3)], SCHEMA), 1)
+    assert t.batch_ids(spark) == [0, 1] and rows_of(t.read(spark)) == [("a", 1), ("b", 1), ("b", 3)]
+    assert rows_of(newest_per_key(t.read_batches(spark), ["k"])) == [("a", 1), ("b", 3)]
+    assert rows_of(t.newest(spark, before=1)) == [("a", 1), ("b", 1)]
 
 
-def test_versioned_table(spark, scratch):
-    t = VersionedTable(f"{scratch}/v", SCHEMA)
-    t.replace(spark, spark.createDataFrame([("a", 1)], SCHEMA))
-    t.replace(spark, spark.createDataFrame([("b", 2)], SCHEMA))
-    assert [tuple(r) for r in t.read(spark).collect()] == [("b", 2)]
+def test_dropped_rows_leave_no_file(spark, scratch):
+    t = BatchTable(f"{scratch}/t", SCHEMA)
+    for i, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)]]):
+        t.write_batch(spark.createDataFrame(rows, SCHEMA), i)
+    untouched = sorted(os.listdir(t.batch_path(2)))
+    assert t.drop_rows(spark, lambda rows: rows.where("k != 'a'")) == [0, 1]
+    assert rows_of(t.read(spark)) == [("b", 1), ("c", 3)] and t.batch_ids(spark) == [0, 1, 2]
+    assert t.drop_rows(spark, lambda rows: rows.where("k != 'a'")) == []
+    assert sorted(os.listdir(t.batch_path(2))) == untouched
+    assert spark.read.option("recursiveFileLookup", "true").parquet(t.path).where("k = 'a'").count() == 0
+
+
+def test_totals_add_each_batch_once(spark, scratch):
+    t = RunningTotals(f"{scratch}/t", SCHEMA, {"v": F.sum})
+    t.add(spark.createDataFrame([("a", 1), ("b", 1)], SCHEMA), 0)
+    t.add(spark.createDataFrame([("a", 100)], SCHEMA), 1)
+    assert rows_of(t.add(spark.createDataFrame([("a", 5), ("c", 2)], SCHEMA), 1)) == rows_of(t.read(spark)) == [("a", 6), ("b", 1), ("c", 2)]
+
+
+def test_seen_offsets_stay_few(spark, scratch):
+    """A topic of two partitions with one lost record takes three rows, however many records it has."""
+    seen = SeenOffsets(f"{scratch}/s")
+    records = lambda offsets, p: spark.createDataFrame([("t", p, o) for o in offsets], "topic string, partition int, offset long")
+    first = records([*range(100), *range(101, 3000)], 0)
+    seen.add(first, 0)
+    second = records([*range(2000, 6000), 100_000], 0).unionByName(records(range(500), 1))
+    assert seen.unseen(second, 1).count() == 3501
+    seen.add(second, 1)
+    assert seen.unseen(second, 1).count() == 3501 and seen.unseen(second, 2).count() == 0
+    assert rows_of(seen.table.newest(spark)) == [("t", 0, 0, 99), ("t", 0, 101, 5999), ("t", 0, 100_000, 100_000), ("t", 1, 0, 499)]
 
 
 def test_connector_options():
@@ -75,29 +96,12 @@ def test_ingest_registers_catalog_tables(spark, scratch):
     job = ProfileIngest(f"{scratch}/tables", namespace="user_keyspace_test")
     run_to_end(job.start(read_message_stream(spark, landing, max_files_per_trigger=1), f"{scratch}/ckpt"))
     assert spark.catalog.tableExists("user_keyspace_test.secure_profiles")
-    by_name = spark.table("user_keyspace_test.analytics_profiles").drop("batch_id").dropDuplicates(["id"])
+    read_messages(spark, folder).repartition(2).write.mode("append").parquet(landing)  # everything delivered again
+    run_to_end(job.start(read_message_stream(spark, landing, max_files_per_trigger=1), f"{scratch}/ckpt"))
+    by_name = spark.table("user_keyspace_test.analytics_profiles")
     assert by_name.count() == job.read_analytics(spark).count() == M.analytics_profiles(read_messages(spark, folder)).count()
 
 
-def test_compaction_keeps_the_view(spark, scratch):
-    t = KeyedTable(f"{scratch}/k", SCHEMA, ["k"])
-    for i in range(4):
-        t.upsert(spark.createDataFrame([(f"k{j}", i) for j in range(i, i + 3)], SCHEMA), i)
-    before = sorted(tuple(r) for r in t.read(spark).collect())
-    assert t.compact(spark) == 2
-    assert sorted(tuple(r) for r in t.read(spark).collect()) == before
-    t.upsert(spark.createDataFrame([("k0", 9)], SCHEMA), 4)
-    assert dict(tuple(r) for r in t.read(spark).collect())["k0"] == 9
-    assert t.compact(spark) == 3
-    after = dict(tuple(r) for r in t.read(spark).collect())
-    assert after["k0"] == 9 and after["k5"] == 3 and after["k2"] == 2
-    b = BatchTable(f"{scratch}/b", SCHEMA)
-    for i in range(3):
-        b.write_batch(spark.createDataFrame([("x", 1), (f"y{i}", i)], SCHEMA), i)
-    assert b.compact(spark, unique_by=["k"]) == 1
-    assert b.read(spark, unique_by=["k"]).count() == 4
-
-
 def test_external_writers_receive_each_batch(spark, scratch):
     from userlens.sinks.connectors import cassandra_table_ddl, mongodb_options
     folder = data_dir("odd")

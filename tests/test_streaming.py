@@ -10,7 +10,8 @@ from userlens.operators import messages as M
 from userlens.operators import privacy as P
 from userlens.operators import quality as Q
 from userlens.operators import reports as R
-from userlens.schemas import ANALYTICS_COLUMNS
+from userlens.operators.report_counts import nationality_ages, report_counts
+from userlens.schemas import ANALYTICS_COLUMNS, POSITION
 from userlens.sources.tables import read_country_codes, read_erasure_requests, read_messages
 from userlens.streaming import live
 from userlens.streaming.ingest import ProfileIngest, run_to_end
@@ -33,10 +34,9 @@ def _stream(spark, landing):
 
 def test_fanout_equals_batch(spark, landed, scratch):
     folder, landing, msgs = landed
-    job = ProfileIngest(scratch, compact_every=2)
+    job = ProfileIngest(scratch)
     run_to_end(job.start(_stream(spark, landing), f"{scratch}/ckpt"))
     assert len(job.secure.batch_ids(spark)) >= 2
-    assert job.secure.compacted_through(spark) is not None
     secure, analytics = job.read_secure(spark), job.read_analytics(spark)
     assert as_bag(secure.collect()) == as_bag(M.secure_profiles(msgs).collect())
     assert as_bag(analytics.collect()) == as_bag(M.analytics_profiles(msgs).collect())
@@ -65,12 +65,12 @@ def test_validation_metrics_and_erasure(spark, landed, scratch):
 
 def test_live_views_equal_batch(spark, landed, scratch):
     folder, landing, msgs = landed
-    q1, registry = live.start_user_registry(_stream(spark, landing), scratch, f"{scratch}/c1", compact_every=2)
+    q1, registry = live.start_user_registry(_stream(spark, landing), scratch, f"{scratch}/c1")
     run_to_end(q1)
     people = M.latest_profile_per_user(msgs)
     recs = M.people_records(msgs).groupBy("login_uuid").agg(F.min("timestamp").alias("first_seen"))
     want = recs.join(people.select("login_uuid", "record_count"), "login_uuid")
-    assert as_bag(registry.read(spark).collect()) == as_bag(want.collect())
+    assert as_bag(live.user_registry(spark, registry).collect()) == as_bag(want.collect())
 
     q2, windows = live.start_volume_windows(_stream(spark, landing), scratch, f"{scratch}/c2")
     run_to_end(q2)
@@ -80,13 +80,13 @@ def test_live_views_equal_batch(spark, landed, scratch):
 
     q3, top = live.start_top_domains(_stream(spark, landing), scratch, f"{scratch}/c3")
     run_to_end(q3)
-    assert as_bag(live.latest_snapshot(spark, top).collect()) == as_bag(
+    assert as_bag(top.newest(spark).collect()) == as_bag(
         R.top_email_domains(M.analytics_profiles(msgs)).collect())
 
     q4, reports = live.start_live_reports(_stream(spark, landing), read_country_codes(spark, folder),
-                                          scratch, f"{scratch}/c4", compact_every=2)
+                                          scratch, f"{scratch}/c4")
     run_to_end(q4)
-    snap = live.latest_snapshot(spark, reports)
+    snap = reports.newest(spark)
     rows = M.analytics_profiles(msgs)
     ng = snap.where("chart = 'nationality_gender'").select("label", "series", "user_count")
     assert as_bag(ng.collect()) == as_bag(R.nationality_gender_counts(rows).collect())
@@ -112,7 +112,7 @@ def test_top_domains_climbing_from_below(spark, scratch):
     spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(landing)
     q, top = live.start_top_domains(_stream(spark, landing), scratch, f"{scratch}/c")
     run_to_end(q)
-    rows = live.latest_snapshot(spark, top).orderBy(F.desc("user_count"), "email_domain").collect()
+    rows = top.newest(spark).orderBy(F.desc("user_count"), "email_domain").collect()
     assert rows[0].email_domain == "late.example" and rows[0].user_count == 41
     assert len(rows) == 10
 
@@ -142,12 +142,12 @@ def test_batch_boundaries_do_not_matter(spark, files, seed):
     landing = f"{base}/landing"
     msgs.withColumn("_f", (F.rand(seed) * files).cast("int")).repartition(files, "_f").drop("_f") \
         .write.parquet(landing)
-    job = ProfileIngest(f"{base}/tables", compact_every=2)
+    job = ProfileIngest(f"{base}/tables")
     run_to_end(job.start(_stream(spark, landing), f"{base}/c1"))
     assert as_bag(job.read_secure(spark).collect()) == as_bag(M.secure_profiles(msgs).collect())
     q, top = live.start_top_domains(_stream(spark, landing), base, f"{base}/c2")
     run_to_end(q)
-    assert as_bag(live.latest_snapshot(spark, top).collect()) == as_bag(
+    assert as_bag(top.newest(spark).collect()) == as_bag(
         R.top_email_domains(M.analytics_profiles(msgs)).collect())
 
 
@@ -170,3 +170,53 @@ def test_replayed_messages_of_erased_people_stay_out(spark, scratch):
     kept = P.erase_subjects(M.analytics_profiles(msgs), requests)
     assert as_bag(R.nationality_gender_counts(job.read_analytics(spark)).collect()) == as_bag(
         R.nationality_gender_counts(kept).collect())
+
+
+def stored_usernames(spark, folder):
+    """Usernames in every Parquet file below a folder that has such a column."""
+    files = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(folder)
+    return {r.username for r in files.select("username").distinct().collect()}
+
+
+def test_erasure_reaches_every_stored_file_and_lasts(spark, scratch):
+    folder, landing = data_dir("odd"), f"{scratch}/landing"
+    msgs, requests = read_messages(spark, folder), read_erasure_requests(spark, folder)
+    msgs.repartition(3).write.parquet(landing)
+    job = ProfileIngest(f"{scratch}/tables", reports=True)
+    run_to_end(job.start(_stream(spark, landing), f"{scratch}/ckpt"))
+    subjects = {r.subject for r in P.subject_keys(requests).collect()}
+    named = lambda names: {n for n in names if n is not None and n.strip().lower() in subjects}
+    assert named(stored_usernames(spark, job.out))
+    secure, analytics = (as_bag(P.erase_subjects(table(msgs), requests).collect()) for table in (M.secure_profiles, M.analytics_profiles))
+    kept = P.erase_subjects(M.analytics_profiles(msgs), requests)
+    for _ in range(2):
+        job.erase(spark, requests)
+        assert as_bag(job.read_secure(spark).collect()) == secure and as_bag(job.read_analytics(spark).collect()) == analytics
+        assert not named(stored_usernames(spark, job.out))
+        stored = job.report_counts.read(spark).where("report = 'nationality_gender'").select("k1", "k2", "user_count")
+        assert as_bag(stored.collect()) == as_bag(R.nationality_gender_counts(kept).collect())
+    # The whole topic comes again, once as it was and once at new positions.
+    msgs.coalesce(1).write.mode("append").parquet(landing)
+    msgs.withColumn("offset", F.col("offset") + 10_000_000).coalesce(1).write.mode("append").parquet(landing)
+    run_to_end(job.start(_stream(spark, landing), f"{scratch}/ckpt"))
+    assert not named(stored_usernames(spark, job.out))
+    assert job.read_secure(spark).count() == 2 * len(secure)
+
+
+def test_counts_survive_a_crash_between_two_writes(spark, landed, scratch):
+    """The first batch fails after its counts were stored; its retry must not add them again."""
+    folder, landing, msgs = landed
+
+    class Crashing(ProfileIngest):
+        def write_secure_batch(self, rows, batch_id):
+            self.report_counts.add(report_counts(rows.withColumn("country", F.lit(None).cast("string"))), batch_id)
+            raise RuntimeError("made-up crash")
+
+    options = {"validate": True, "reports": True}
+    with pytest.raises(Exception, match="made-up crash"):
+        run_to_end(Crashing(scratch, **options).start(_stream(spark, landing), f"{scratch}/ckpt"))
+    job = ProfileIngest(scratch, **options)
+    run_to_end(job.start(_stream(spark, landing), f"{scratch}/ckpt"))
+    valid = Q.with_validation(msgs).where("valid").select(*POSITION, F.col("_profile.nat").alias("n"), F.col("_profile.dob.age").cast("int").alias("a"))
+    want = valid.dropDuplicates(POSITION).where("n IS NOT NULL").groupBy("n").agg(F.count("*"), F.avg("a"))
+    assert as_bag(nationality_ages(job.report_counts.read(spark)).collect()) == as_bag(want.collect())

@@ -130,17 +130,15 @@ def latest_per_person(records: DataFrame) -> DataFrame:
                     F.col("cur.offset").alias("last_offset")))
 
 
-def merge_people(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge per-person rows built from new records into the stored per-person rows.
+def merge_people(rows: DataFrame) -> DataFrame:
+    """One row per person from those of several batches, none of which shares a record with another.
 
-    The newer profile wins (by last_seen, partition, offset) and record counts
-    add up, so the batch must hold only records not merged before.
+    The newest profile wins (by last_seen, partition, offset) and record counts add up.
     """
-    cols = [c for c in current.columns if c not in ("login_uuid", "record_count")]
+    cols = [c for c in rows.columns if c not in ("login_uuid", "record_count")]
     order = F.struct("last_seen", "last_partition", "last_offset")
-    return (current.unionByName(batch).groupBy("login_uuid")
-            .agg(F.max_by(F.struct(*cols), order).alias("cur"),
-                 F.sum("record_count").alias("record_count"))
+    return (rows.groupBy("login_uuid")
+            .agg(F.max_by(F.struct(*cols), order).alias("cur"), F.sum("record_count").alias("record_count"))
             .select("login_uuid", *[F.col(f"cur.{c}").alias(c) for c in cols], "record_count"))
 
 

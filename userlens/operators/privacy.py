@@ -68,6 +68,12 @@ def erase_subjects(rows: DataFrame, requests: DataFrame, username_col: str = "us
     return rows.join(subjects, subject_key(F.col(username_col)) == F.col("subject"), "left_anti")
 
 
+def without_blocked(rows: DataFrame, blocked: DataFrame, username_col: str = "username") -> DataFrame:
+    """Rows whose username is none of the blocked ones, which ``subject_hash`` holds as SHA-256 of their matching keys."""
+    known, _ = _bounded(blocked.select("subject_hash").distinct())
+    return rows.join(known, F.sha2(subject_key(F.col(username_col)), 256) == F.col("subject_hash"), "left_anti")
+
+
 def erasure_audit(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request: request_id, username, requested_at and the documents it matches.
 
@@ -98,6 +104,18 @@ def subject_access(secure_rows: DataFrame, requests: DataFrame) -> DataFrame:
             .select("requested_email", *secure_rows.columns))
 
 
+def subject_access_by_username(secure_rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request with the secure rows of its username, white space around it and case ignored.
+
+    Repeated requests each get all rows; NULL usernames match nothing.
+    """
+    wanted = requests.select("request_id", F.col("username").alias("requested_username"),
+                             subject_key(F.col("username")).alias("subject")).where(F.col("subject").isNotNull())
+    wanted, _ = _bounded(wanted)
+    return (secure_rows.join(wanted, subject_key(F.col("username")) == F.col("subject"))
+            .select("request_id", "requested_username", *secure_rows.columns))
+
+
 def erased_records(records: DataFrame, requests: DataFrame, username_col: str = "username") -> DataFrame:
     """Records whose username matches an erasure request, with the earliest matching request id.
 

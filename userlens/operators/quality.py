@@ -58,6 +58,19 @@ def quarantine_rows(tagged: DataFrame) -> DataFrame:
     return tagged.where(~F.col("valid")).select(*POSITION, "timestamp", "reasons")
 
 
+def reason_counts(messages: DataFrame) -> DataFrame:
+    """(window_start, window_end, reason, record_count): distinct rejected records per UTC hour and reason.
+
+    A record with several reasons counts under each.  Valid records have none
+    to explode; a filter would be pushed down and read each record again.
+    """
+    tagged = distinct_records(with_validation(messages).select(*POSITION, "timestamp", "reasons"))
+    hour = F.window("timestamp", "1 hour")
+    return (tagged.select(hour.alias("w"), F.explode("reasons").alias("reason")).groupBy("w", "reason")
+            .agg(F.count(F.lit(1)).alias("record_count"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "reason", "record_count"))
+
+
 def validation_counts(tagged: DataFrame) -> DataFrame:
     """One row: rows read, accepted and rejected (every row counts, replays included)."""
     return tagged.agg(

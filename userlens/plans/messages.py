@@ -9,20 +9,21 @@ from pyspark.sql import types as T
 from userlens.operators import messages as M
 from userlens.operators import quality as Q
 from userlens.operators.imputation import impute_missing_nationality as impute_nationality
+from userlens.operators.drift import schema_drift
+from userlens.operators.history import profile_versions
 from userlens.operators.linking import link_duplicate_profiles as link_records
+from userlens.operators.offsets import partition_losses
 from userlens.operators.parse import distinct_records, leaf, with_parsed
 from userlens.operators.projections import profile_fields
 from userlens.functions.ids import record_id
 from userlens.schemas import (ANALYTICS_COLUMNS, POSITION, PROFILE_LEAVES, QUARANTINE_SCHEMA,
                               SECURE_COLUMNS)
 from userlens.session import run_dir
-from userlens.sinks.tables import BatchTable, KeyedTable, VersionedTable, write_table
+from userlens.sinks.tables import BatchTable, SeenOffsets, newest_per_key, write_table
 from userlens.sinks.topic import publish
 from userlens.sources.tables import read_messages
 
 METRICS_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in ("rows_read", "accepted", "rejected")])
-POSITION_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-                                T.StructField("offset", T.LongType())])
 PEOPLE_SCHEMA = T.StructType(
     [T.StructField("login_uuid", T.StringType())]
     + [T.StructField(c, T.StringType()) for c in ANALYTICS_COLUMNS if c != "id"]
@@ -130,31 +131,46 @@ def ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(METRICS_SCHEMA).parquet(f"{out}/metrics")
 
 
-def merge_latest_profiles(spark: SparkSession, messages: DataFrame, table: VersionedTable) -> DataFrame:
-    """Merge the records of ``messages`` into the per-person table; records merged before change nothing.
+def merge_latest_profiles(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:
+    """Merge the records of ``messages`` into the per-person table under ``path``; records merged before change nothing.
 
-    The positions of merged records are stored beside the table, one batch
-    per version.  Positions of a version that was never completed do not
-    count, so a failed merge can simply be run again.
+    Each merge stores one row per person it has new records of, and then the
+    runs of offsets merged so far.  A merge that failed before that can simply
+    be run again.  Readers get one row per person over all merges.
     """
-    positions = BatchTable(f"{table.path}_positions", POSITION_SCHEMA)
-    records = M.people_records(messages)
-    versions = table.versions(spark)
-    if versions:
-        known = positions.read_all(spark, upto=versions[-1]).select(*POSITION)
-        records = records.join(known, POSITION, "left_anti")
-    positions.write_batch(records, versions[-1] + 1 if versions else 0)
-    batch = M.latest_per_person(records).select(*PEOPLE_SCHEMA.fieldNames())
-    # A first load has nothing to merge with, which saves a second aggregation.
-    merged = M.merge_people(table.read(spark), batch) if versions else batch
-    table.replace(spark, merged)
-    return table.read(spark)
+    people, merged = BatchTable(f"{path}/people", PEOPLE_SCHEMA), SeenOffsets(f"{path}/merged_offsets")
+    merge = max(merged.table.batch_ids(spark), default=-1) + 1
+    new = merged.unseen(messages, merge)
+    people.write_batch(M.latest_per_person(M.people_records(new)), merge)
+    merged.add(messages, merge)
+    return M.merge_people(people.read(spark))
 
 
 def latest_profile_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """One current profile per login uuid, merged into a stored per-person table."""
-    table = VersionedTable(f"{run_dir(spark, 'latest_profile_per_user')}/people", PEOPLE_SCHEMA)
-    return merge_latest_profiles(spark, read_messages(spark, folder), table).select(*PEOPLE_COLUMNS)
+    return merge_latest_profiles(spark, read_messages(spark, folder), run_dir(spark, "latest_profile_per_user")).select(*PEOPLE_COLUMNS)
+
+
+def topic_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that each topic partition has lost or delivered again, by its offsets."""
+    return partition_losses(read_messages(spark, folder))
+
+
+def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected records per reason and hour of broker time."""
+    return Q.reason_counts(read_messages(spark, folder))
+
+
+def profile_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each person's profile with the time in which it was current, as a stored table."""
+    path = f"{run_dir(spark, 'profile_change_history')}/profile_versions"
+    write_table(profile_versions(M.people_records(read_messages(spark, folder))), path)
+    return spark.read.parquet(path)
+
+
+def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and value types that the topic's profiles carry, declared or not."""
+    return schema_drift(read_messages(spark, folder))
 
 
 def rekey_messages(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
@@ -184,14 +200,14 @@ def impute_missing_nationality(spark: SparkSession, folder: str) -> DataFrame:
     return impute_nationality(read_messages(spark, folder))
 
 
-def upsert_secure_profiles(messages: DataFrame, table: KeyedTable, batch_id: int) -> DataFrame:
-    """Merge the secure rows of ``messages`` into a keyed secure table, upserting on id.
+def upsert_secure_profiles(messages: DataFrame, table: BatchTable, batch_id: int) -> DataFrame:
+    """Merge the secure rows of ``messages`` into a secure table keyed on id.
 
     New ids are inserted and present ones overwritten; ``batch_id`` must grow
     with every merge (rewriting the same id replaces that merge).
     """
-    table.upsert(M.secure_profiles(messages), batch_id)
-    return table.read(messages.sparkSession)
+    table.write_batch(M.secure_profiles(messages), batch_id)
+    return newest_per_key(table.read_batches(messages.sparkSession), ["id"])
 
 
 # Reference SQL (DuckDB dialect) over the topic table.  A value is read when it
@@ -289,7 +305,7 @@ FROM ({PARSE_PROFILES_SQL}) WHERE login_uuid IS NOT NULL GROUP BY login_uuid"""
 _BAD_SHAPE = " OR ".join(
     [f"coalesce(json_type(o, '$.{f}') NOT IN ('OBJECT', 'NULL'), false)" for f in ("name", "location", "login", "dob")]
     + [f"coalesce(json_type(o, '$.{p}') IN ('OBJECT', 'ARRAY'), false)" for p, _ in PROFILE_LEAVES])
-_VALIDATED = f"""(SELECT *, CASE
+VALIDATED_RECORDS = f"""(SELECT *, CASE
     WHEN value IS NULL OR octet_length(value) = 0 THEN ['empty_payload']
     WHEN o IS NULL OR {_BAD_SHAPE} THEN ['malformed_json']
     ELSE list_filter([
@@ -302,15 +318,15 @@ _VALIDATED = f"""(SELECT *, CASE
         JOIN ({PARSE_PROFILES_SQL}) p USING (topic, "partition", "offset")))"""
 
 VALIDATE_PROFILES_SQL = f"""
-SELECT DISTINCT topic, "partition", "offset", len(reasons) = 0 AS valid, reasons FROM {_VALIDATED}"""
+SELECT DISTINCT topic, "partition", "offset", len(reasons) = 0 AS valid, reasons FROM {VALIDATED_RECORDS}"""
 
 QUARANTINE_REJECTS_SQL = f"""
-SELECT DISTINCT topic, "partition", "offset", "timestamp", reasons FROM {_VALIDATED} WHERE len(reasons) > 0"""
+SELECT DISTINCT topic, "partition", "offset", "timestamp", reasons FROM {VALIDATED_RECORDS} WHERE len(reasons) > 0"""
 
 INGEST_METRICS_SQL = f"""
 SELECT count(*) AS rows_read, count(*) FILTER (WHERE len(reasons) = 0) AS accepted,
        count(*) FILTER (WHERE len(reasons) > 0) AS rejected
-FROM {_VALIDATED}"""
+FROM {VALIDATED_RECORDS}"""
 
 FIELD_COMPLETENESS_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS field, count(*) AS total, count(*) FILTER (WHERE {c} IS NULL) AS null_count,
@@ -318,3 +334,37 @@ FIELD_COMPLETENESS_SQL = "\nUNION ALL\n".join(
     for c in ("gender", "name_title", "name_first", "name_last", "location_country", "location_city",
               "location_postcode", "email", "login_uuid", "login_username", "dob_date", "dob_age",
               "phone", "cell", "nat"))
+
+TOPIC_LOSS_AUDIT_SQL = """
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS record_count,
+       max("offset") - min("offset") + 1 - count(*) AS missing_count,
+       CAST(count(*) FILTER (WHERE "offset" > before + 1) AS BIGINT) AS gap_count, CAST(sum(n) - count(*) AS BIGINT) AS replayed_rows
+FROM (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS before
+      FROM (SELECT topic, "partition", "offset", count(*) AS n FROM profile_messages GROUP BY ALL))
+GROUP BY "partition", topic"""
+
+QUARANTINE_REASON_COUNTS_SQL = f"""
+SELECT date_trunc('hour', "timestamp") AS window_start, date_trunc('hour', "timestamp") + INTERVAL 1 HOUR AS window_end,
+       reason, count(*) AS record_count
+FROM (SELECT "timestamp", unnest(reasons) AS reason FROM ({QUARANTINE_REJECTS_SQL})) GROUP BY ALL"""
+
+_PROFILE = "gender, full_name, adresse, email_domain, username, age, nationality, country"
+PROFILE_CHANGE_HISTORY_SQL = f"""
+WITH records AS (
+  SELECT login_uuid, "timestamp", "partition", "offset", topic, struct_pack(gender := gender,
+    full_name := concat_ws(' ', name_first, name_last),
+    adresse := concat_ws(' ', location_country, location_city, location_postcode), email_domain := {_DOMAIN},
+    username := login_username, age := dob_age, nationality := nat, country := location_country) AS profile
+  FROM ({PARSE_PROFILES_SQL}) WHERE login_uuid IS NOT NULL),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR profile IS DISTINCT FROM lag(profile) OVER w AS starts FROM records
+  WINDOW w AS (PARTITION BY login_uuid ORDER BY "timestamp", "partition", "offset", topic)),
+numbered AS (
+  SELECT *, CAST(sum(CAST(starts AS INTEGER)) OVER (PARTITION BY login_uuid
+    ORDER BY "timestamp", "partition", "offset", topic) AS INTEGER) AS version FROM marked),
+versions AS (
+  SELECT login_uuid, version, any_value(profile) AS profile, min("timestamp") AS valid_from, count(*) AS record_count
+  FROM numbered GROUP BY login_uuid, version)
+SELECT login_uuid, version, {', '.join(f'profile.{c}' for c in _PROFILE.split(', '))}, valid_from,
+       lead(valid_from) OVER (PARTITION BY login_uuid ORDER BY version) AS valid_to, record_count
+FROM versions"""

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userlens.operators import privacy as P
+from userlens.operators.messages import secure_profiles
 from userlens.plans.dashboard import refresh_reports
+from userlens.plans.messages import SECURE_PROFILES_SQL
 from userlens.operators.parse import distinct_records, leaf, with_parsed
 from userlens.schemas import DOCUMENT_COLUMNS, POSITION
 from userlens.session import run_dir
@@ -112,3 +114,13 @@ FROM (SELECT DISTINCT topic, "partition", "offset",
 JOIN erasure_requests r ON lower(trim(p.username)) = lower(trim(r.username))
 GROUP BY p.topic, p."partition", p."offset"
 """
+
+
+def subject_access_lookup_by_username(spark: SparkSession, folder: str) -> DataFrame:
+    """The secure rows of everybody named in a request, by username."""
+    return P.subject_access_by_username(secure_profiles(read_messages(spark, folder)), read_erasure_requests(spark, folder))
+
+
+SUBJECT_ACCESS_LOOKUP_BY_USERNAME_SQL = f"""
+SELECT r.request_id, r.username AS requested_username, s.* FROM erasure_requests r
+JOIN ({SECURE_PROFILES_SQL}) s ON lower(trim(r.username)) = lower(trim(s.username))"""

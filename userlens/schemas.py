@@ -59,6 +59,14 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 POSITION = ["topic", "partition", "offset"]
 
+# Consecutive offsets of a topic partition, both ends included.
+OFFSET_RUN_SCHEMA = T.StructType([
+    T.StructField("topic", S, True),
+    T.StructField("partition", T.IntegerType(), True),
+    T.StructField("first_offset", T.LongType(), True),
+    T.StructField("last_offset", T.LongType(), True),
+])
+
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("response_id", T.LongType(), True),
     T.StructField("status_code", T.IntegerType(), True),

@@ -1,42 +1,37 @@
-"""Table layouts on shared storage that make retried writes safe.
-
-Spark's file sinks are at-least-once when a micro-batch is retried, and no
-transactional table format is assumed here.  Three layouts give the needed
-guarantees with plain Parquet:
-
-* ``BatchTable``: each write goes to its own folder ``batch_id=N`` in
-  overwrite mode.  A retried batch replaces its own partial write instead
-  of adding to it.  Readers may ask for one row per key, which removes
-  copies that arrived in different batches.
-* ``KeyedTable``: an upsert table.  Each write is a batch folder as above;
-  readers see, per key, the row from the highest batch (merge on read).
-  ``compact`` folds older batches into one base folder beside the table,
-  so long-running streams keep reads to the base plus recent batches.
-* ``VersionedTable``: a table rewritten whole (erasure, key rotation,
-  merges by person); each rewrite is a new version folder.
-
-Batch ids restart with a new streaming checkpoint, so a table folder belongs
-with exactly one checkpoint; ``streaming`` jobs keep both in one run folder.
+"""Tables on shared storage that streams and repeated merges write in batches.
+
+Spark's file sinks are at-least-once when a micro-batch is retried.  So each
+batch is a partition of its own, written in overwrite mode: a retry replaces
+its own partial write instead of adding to it.  ``SeenOffsets`` keeps records
+that are delivered again in later batches out, so a table holds each record
+once and readers need no merge.  Merging many small files is left to the
+cluster's table format.
+
+Batch ids restart with a new streaming checkpoint, so a table belongs with
+exactly one checkpoint; ``streaming`` jobs keep both in one run folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from userlens.session import exists, list_dirs
+from userlens.operators.offsets import merged_runs, offset_runs, outside_runs
+from userlens.schemas import OFFSET_RUN_SCHEMA
+from userlens.session import list_dirs
 
 BATCH_COL = "batch_id"
 
 
 class BatchTable:
-    """Append-by-batch table: ``{path}/batch_id=N`` folders, overwritten per batch.
+    """A Parquet table partitioned by ``batch_id``.
 
-    With ``table_name`` (``namespace.table``), the folder is also registered
-    in the session catalog, created if absent, with each written batch added
-    as a partition, so SQL users can query it by name.  The catalog table
-    shows the raw batches (with ``batch_id``); ``read`` gives the merged view.
+    With ``table_name`` (``namespace.table``), it is also registered in the
+    session catalog, created if absent, with each written batch added as a
+    partition, so SQL users can query it by name.
     """
 
     def __init__(self, path: str, schema: T.StructType, table_name: str | None = None):
@@ -70,139 +65,99 @@ class BatchTable:
             spark.sql(f"ALTER TABLE {self.table_name} ADD IF NOT EXISTS PARTITION ({BATCH_COL}={int(batch_id)})")
 
     def batch_ids(self, spark: SparkSession) -> list[int]:
-        ids = []
-        for name in list_dirs(spark, self.path):
-            if name.startswith(BATCH_COL + "="):
-                ids.append(int(name.split("=", 1)[1]))
-        return sorted(ids)
-
-    @property
-    def compacted_root(self) -> str:
-        return f"{self.path}_compacted"
-
-    def compacted_through(self, spark: SparkSession) -> int | None:
-        """The newest batch id folded into a completed compaction base, if any."""
-        done = [int(n.split("=", 1)[1]) for n in list_dirs(spark, self.compacted_root)
-                if n.startswith("through=") and exists(spark, f"{self.compacted_root}/{n}/_SUCCESS")]
-        return max(done) if done else None
-
-    def read_all(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        """Every stored row with its ``batch_id`` (the newest compaction base stands for the
-        batches it folded).  With ``upto``, only batches up to that id."""
-        full = T.StructType(self.schema.fields + [T.StructField(BATCH_COL, T.LongType(), True)])
-        base = self.compacted_through(spark)
-        if upto is not None and base is not None and base > upto:
-            base = None
-        ids = [i for i in self.batch_ids(spark)
-               if (base is None or i > base) and (upto is None or i <= upto)]
-        parts = []
-        if base is not None:
-            parts.append(spark.read.schema(self.schema).parquet(f"{self.compacted_root}/through={base}")
-                         .withColumn(BATCH_COL, F.lit(base).cast("bigint")))
-        if ids:
-            parts.append(spark.read.schema(full).option("basePath", self.path)
-                         .parquet(*[self.batch_path(i) for i in ids]))
-        if not parts:
-            return spark.createDataFrame([], full)
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        return sorted(int(name.split("=", 1)[1]) for name in list_dirs(spark, self.path) if name.startswith(BATCH_COL + "="))
 
-    def merged(self, spark: SparkSession, rows: DataFrame, unique_by: list[str] | None) -> DataFrame:
-        return rows.dropDuplicates(unique_by) if unique_by else rows
-
-    def read(self, spark: SparkSession, unique_by: list[str] | None = None) -> DataFrame:
-        """Stored rows; with ``unique_by``, one row per key (copies across batches removed)."""
-        return self.merged(spark, self.read_all(spark), unique_by).drop(BATCH_COL)
+    def read_batches(self, spark: SparkSession) -> DataFrame:
+        """Every stored row with its ``batch_id``."""
+        full = T.StructType([*self.schema.fields, T.StructField(BATCH_COL, T.LongType())])
+        if not self.batch_ids(spark):
+            return spark.createDataFrame([], full)
+        return spark.read.schema(full).parquet(self.path)
 
-    def compact(self, spark: SparkSession, unique_by: list[str] | None = None) -> int | None:
-        """Fold all but the newest batch into one base folder beside the table.
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.read_batches(spark).drop(BATCH_COL)
 
-        Later reads scan the base plus newer batches instead of every batch
-        folder.  The newest batch is left out because a stream may still
-        retry it.  Nothing is deleted: the folded batch folders stay, unread,
-        for a retention job to expire.  Returns the batch id folded through.
-        """
-        ids = self.batch_ids(spark)
-        done = self.compacted_through(spark)
-        if len(ids) < 2 or (done is not None and ids[-2] <= done):
-            return done
-        through = ids[-2]
-        rows = self.merged(spark, self.read_all(spark, upto=through), unique_by).drop(BATCH_COL)
-        rows.write.mode("overwrite").parquet(f"{self.compacted_root}/through={through}")
-        return through
-
-    def latest_batch(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        """Rows of the newest batch (optionally the newest before ``before``), or None."""
+    def newest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Rows of the newest batch (optionally the newest before ``before``), none without any."""
         ids = [i for i in self.batch_ids(spark) if before is None or i < before]
-        if not ids:
-            return None
-        return spark.read.schema(self.schema).parquet(self.batch_path(ids[-1]))
+        return spark.read.schema(self.schema).parquet(self.batch_path(ids[-1])) if ids else spark.createDataFrame([], self.schema)
 
+    def drop_rows(self, spark: SparkSession, wanted: Callable[[DataFrame], DataFrame]) -> list[int]:
+        """Rewrite the batches with rows that ``wanted`` leaves out; returns their ids.
 
-class KeyedTable(BatchTable):
-    """Upsert table keyed on ``key``: the row from the highest batch wins."""
+        The old files of such a batch go when its new ones are complete.
+        Other batches are not touched.
+        """
+        rows = self.read_batches(spark)
+        sizes = rows.groupBy(BATCH_COL).agg(F.count(F.lit(1)).alias("n"))
+        left = wanted(rows).groupBy(BATCH_COL).agg(F.count(F.lit(1)).alias("left"))
+        changed = {r[BATCH_COL]: r.left for r in sizes.join(left, BATCH_COL, "left").where("left IS NULL OR left < n").collect()}
+        if any(changed.values()):
+            (wanted(rows.where(F.col(BATCH_COL).isin(list(changed)))).select(*self.schema.fieldNames(), BATCH_COL)
+             .write.partitionBy(BATCH_COL).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path))
+        for batch_id, n in changed.items():
+            if not n:
+                self.write_batch(spark.createDataFrame([], self.schema), batch_id)
+        return sorted(changed)
+
+
+def newest_per_key(rows: DataFrame, key: Iterable[str]) -> DataFrame:
+    """The row of the highest ``batch_id`` for each key, without that column.
+
+    A partial aggregate keeps one candidate per key and task.
+    """
+    key = list(key)
+    others = [c for c in rows.columns if c not in (*key, BATCH_COL)]
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), BATCH_COL).alias("_row"))
+    return latest.select(*[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in rows.columns if c != BATCH_COL])
 
-    def __init__(self, path: str, schema: T.StructType, key: list[str], table_name: str | None = None):
-        super().__init__(path, schema, table_name)
-        self.key = list(key)
 
-    def upsert(self, df: DataFrame, batch_id: int) -> None:
-        """Insert new keys and overwrite present ones; one row per key in the batch."""
-        self.write_batch(df.dropDuplicates(self.key), batch_id)
+class SeenOffsets:
+    """Which topic positions a stream or a row of merges has stored so far.
 
-    def merged(self, spark: SparkSession, rows: DataFrame, unique_by: list[str] | None = None) -> DataFrame:
-        """Current rows, one per key, from rows carrying ``batch_id``.
+    Each batch stores the runs of offsets up to and including its own, about
+    one per topic partition and loss.  A retried batch compares with the
+    batches before it, so it finds the same new records again.
+    """
 
-        A partial aggregate keeps one candidate per key per task, so a key
-        written in very many batches is still merged cheaply.
-        """
-        others = [c for c in self.schema.fieldNames() if c not in self.key]
-        if not others:
-            return rows.select(*self.key, BATCH_COL).dropDuplicates(self.key)
-        latest = F.max_by(F.struct(*others, BATCH_COL), F.col(BATCH_COL))
-        return (rows.groupBy(*self.key).agg(latest.alias("_row"))
-                .select(*self.key, *[F.col(f"_row.{c}").alias(c) for c in others + [BATCH_COL]]))
+    def __init__(self, path: str):
+        self.table = BatchTable(path, OFFSET_RUN_SCHEMA)
 
-    def read(self, spark: SparkSession, unique_by: list[str] | None = None) -> DataFrame:
-        """Current rows, one per key (the row from the highest batch)."""
-        return self.merged(spark, self.read_all(spark)).select(*self.schema.fieldNames())
+    def unseen(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Records at positions that no earlier batch has stored."""
+        return outside_runs(records, self.table.newest(records.sparkSession, before=batch_id))
 
-    def compact(self, spark: SparkSession, unique_by: list[str] | None = None) -> int | None:
-        return super().compact(spark, self.key)
+    def add(self, records: DataFrame, batch_id: int) -> None:
+        """Note a batch's positions; called after its records were stored."""
+        earlier = self.table.newest(records.sparkSession, before=batch_id)
+        self.table.write_batch(merged_runs(earlier.unionByName(offset_runs(records))).coalesce(1), batch_id)
 
 
-class VersionedTable:
-    """A table rewritten whole on each change: ``{path}/version=N``; readers take the newest.
+class RunningTotals:
+    """Totals per key over all batches so far, stored as of each batch.
 
-    A failed rewrite leaves an incomplete newer folder without a success
-    marker, which readers skip, so the previous version stays current.
+    ``totals`` names each total and how two of them become one.  A batch adds
+    its own to those of the batch before, so a retry adds nothing twice.
+    For keys of a limited vocabulary: all are written again with each batch.
     """
 
-    def __init__(self, path: str, schema: T.StructType):
-        self.path = path.rstrip("/")
-        self.schema = schema
+    def __init__(self, path: str, schema: T.StructType, totals: dict[str, Callable[[str], Column]]):
+        self.table = BatchTable(path, schema)
+        self.totals = totals
+
+    def combined(self, rows: DataFrame) -> DataFrame:
+        keys = [c for c in self.table.schema.fieldNames() if c not in self.totals]
+        return rows.groupBy(*keys).agg(*[merge(c).alias(c) for c, merge in self.totals.items()])
 
-    def versions(self, spark: SparkSession) -> list[int]:
-        """Completed versions, oldest first."""
-        out = []
-        for name in list_dirs(spark, self.path):
-            if name.startswith("version=") and exists(spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+    def add(self, counts: DataFrame, batch_id: int) -> DataFrame:
+        """Store the totals with this batch's counts, and return them."""
+        spark = counts.sparkSession
+        earlier = self.table.newest(spark, before=batch_id)
+        self.table.write_batch(self.combined(earlier.unionByName(counts.select(*earlier.columns))), batch_id)
+        return self.table.newest(spark, before=batch_id + 1)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        vs = self.versions(spark)
-        if not vs:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(f"{self.path}/version={vs[-1]}")
-
-    def replace(self, spark: SparkSession, df: DataFrame) -> None:
-        """Write ``df`` as the next version; readers switch once it is complete."""
-        vs = self.versions(spark)
-        nxt = (vs[-1] + 1) if vs else 0
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/version={nxt}")
+        return self.table.newest(spark)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

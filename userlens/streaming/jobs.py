@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from userlens.operators.report_counts import nationality_ages
 from userlens.plans import messages as _batch
 from userlens.session import run_dir
 from userlens.sources.tables import read_country_codes, read_erasure_requests, table_path
@@ -77,6 +78,22 @@ def stream_metrics(spark: SparkSession, folder: str) -> DataFrame:
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows_read", "accepted", "rejected")])
 
 
+def validated_consumer_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole consumer: valid records to both profile tables, rejected ones to quarantine, counts kept current.
+
+    Returns the stored users and average age per nationality.
+    """
+    job = run_ingest(spark, folder, "validated_consumer_run", validate=True, metrics=True, reports=True)
+    return nationality_ages(job.report_counts.read(spark))
+
+
+def erase_ingested_subjects(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the topic, then take the people named in erasure requests out of everything stored; return the secure table."""
+    job = run_ingest(spark, folder, "erase_ingested_subjects", reports=True)
+    job.erase(spark, read_erasure_requests(spark, folder))
+    return job.read_secure(spark)
+
+
 def _live(spark: SparkSession, name: str):
     base = run_dir(spark, name)
     return base, f"{base}/checkpoint"
@@ -87,7 +104,7 @@ def stream_user_registry(spark: SparkSession, folder: str) -> DataFrame:
     base, ckpt = _live(spark, "stream_user_registry")
     query, table = live.start_user_registry(topic_stream(spark, folder), base, ckpt)
     run_to_end(query)
-    return table.read(spark)
+    return live.user_registry(spark, table)
 
 
 def ingest_volume_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +120,7 @@ def stream_top_domains(spark: SparkSession, folder: str) -> DataFrame:
     base, ckpt = _live(spark, "stream_top_domains")
     query, table = live.start_top_domains(topic_stream(spark, folder), base, ckpt)
     run_to_end(query)
-    return live.latest_snapshot(spark, table)
+    return table.newest(spark)
 
 
 def live_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +129,13 @@ def live_reports(spark: SparkSession, folder: str) -> DataFrame:
     query, table = live.start_live_reports(topic_stream(spark, folder),
                                            read_country_codes(spark, folder), base, ckpt)
     run_to_end(query)
-    return live.latest_snapshot(spark, table)
+    return table.newest(spark)
+
+
+def live_country_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The live map: every dimension country with its users so far, NULL without any."""
+    return live_reports(spark, folder).where("chart = 'country_map'").select(
+        F.col("label").alias("name"), F.col("series").alias("iso_a3"), "user_count")
 
 
 # Reference SQL (DuckDB dialect): what each drained stream must have stored.
@@ -130,6 +153,17 @@ SELECT * FROM ({_batch.ANALYTICS_PROFILES_SQL}) a
 WHERE a.username IS NULL OR lower(trim(a.username)) NOT IN
   (SELECT lower(trim(username)) FROM erasure_requests WHERE username IS NOT NULL)"""
 
+ERASE_INGESTED_SUBJECTS_SQL = INGEST_WITH_ERASURE_SQL.replace(_batch.ANALYTICS_PROFILES_SQL, _batch.SECURE_PROFILES_SQL)
+
+VALIDATED_CONSUMER_RUN_SQL = f"""
+SELECT nat AS nationality, count(*) AS user_count, avg(CAST(dob_age AS INTEGER)) AS avg_age
+FROM (SELECT DISTINCT topic, "partition", "offset", nat, dob_age FROM {_batch.VALIDATED_RECORDS} WHERE len(reasons) = 0)
+WHERE nat IS NOT NULL GROUP BY nat"""
+
+LIVE_COUNTRY_COVERAGE_SQL = f"""
+SELECT w.name, w.iso_a3, c.n AS user_count FROM world_countries w
+LEFT JOIN (SELECT country, count(*) AS n FROM ({_batch.ANALYTICS_PROFILES_SQL}) GROUP BY country) c ON w.name = c.country"""
+
 INGEST_VOLUME_WINDOWS_SQL = """
 SELECT date_trunc('hour', "timestamp") AS window_start,
        date_trunc('hour', "timestamp") + INTERVAL 1 HOUR AS window_end, count(*) AS row_count

@@ -1,26 +1,27 @@
-"""Live, stateful views of the topic: people seen, hourly volume, top domains, reports.
-
-Records are de-duplicated by position in streaming state (replayed
-deliveries count once), then aggregated in streaming state.  No watermark is
-set: late rows, hours or days behind, must still count, so state is kept for
-every key.  The session's RocksDB state store keeps that state off the JVM
-heap.  Aggregates leave the stream in update mode, so each micro-batch emits
-only the keys it changed; ``foreachBatch`` merges them into stored tables
-keyed by batch id, which makes a retried batch rewrite the same folder.
+"""Live views of the topic: people seen, hourly volume, top domains, reports.
+
+Each micro-batch is reduced to counts, which are added to those stored so
+far.  Records delivered again are told apart by the runs of offsets already
+read, so no record leaves anything behind but its place in such a run: a
+topic of any length needs a few rows per partition, not one per record.  Late
+rows, hours or days behind, count like any others.  A retried batch starts
+from the state before it and writes the same again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from userlens.functions.ages import age_bin_start, read_age
 from userlens.functions.text import email_domain
-from userlens.operators.parse import leaf, with_parsed
+from userlens.operators.parse import distinct_records, leaf, with_parsed
+from userlens.operators.report_counts import CHART_SCHEMA, COUNT_SCHEMA, COUNT_TOTALS, charts, report_counts
 from userlens.schemas import POSITION
-from userlens.sinks.tables import BatchTable, KeyedTable
+from userlens.sinks.tables import BatchTable, RunningTotals, SeenOffsets
 from userlens.streaming.ingest import trigger_options
 
 REGISTRY_SCHEMA = T.StructType([T.StructField("login_uuid", T.StringType()),
@@ -31,178 +32,86 @@ WINDOW_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
                               T.StructField("row_count", T.LongType())])
 DOMAIN_SCHEMA = T.StructType([T.StructField("email_domain", T.StringType()),
                               T.StructField("user_count", T.LongType())])
-FACT_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructField("k1", T.StringType()),
-                            T.StructField("k2", T.StringType()), T.StructField("user_count", T.LongType()),
-                            T.StructField("age_sum", T.LongType()), T.StructField("age_n", T.LongType())])
-REPORT_SCHEMA = T.StructType([T.StructField("chart", T.StringType()), T.StructField("label", T.StringType()),
-                              T.StructField("series", T.StringType()), T.StructField("user_count", T.LongType()),
-                              T.StructField("value", T.DoubleType())])
 
 
-def upsert_and_compact(table: KeyedTable, compact_every: int | None = 50):
-    """A micro-batch handler that upserts changed keys and compacts now and then."""
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, batch_id)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            table.compact(changed.sparkSession)
-    return handle
+def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, trigger: str | None) -> StreamingQuery:
+    return (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+            .trigger(**trigger_options(trigger)).start())
+
+
+def start_counts(stream: DataFrame, out: str, checkpoint: str, trigger: str | None, columns: list, leaves: list[str],
+                 store: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Hand the given columns of each batch's new records to ``store``, every record once.
+
+    ``leaves`` names the parsed leaves that the columns read, to prune the parse.
+    """
+    seen = SeenOffsets(f"{out}/seen_offsets")
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = with_parsed(seen.unseen(batch, batch_id), leaves=leaves).select(*POSITION, *columns)
+        rows = distinct_records(rows).persist()
+        try:
+            store(rows, batch_id)
+            seen.add(rows, batch_id)
+        finally:
+            rows.unpersist()
 
-def _start(df: DataFrame, handler, checkpoint: str, trigger: str | None, mode: str = "update") -> StreamingQuery:
-    return (df.writeStream.outputMode(mode).foreachBatch(handler)
-            .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start())
+    return _start(stream, handle, checkpoint, trigger)
 
 
-def distinct_stream_records(stream: DataFrame, *cols, leaves: list[str] | None = None) -> DataFrame:
-    """Parsed records with the given columns, each position once over the whole stream.
+def start_user_registry(stream: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> tuple[StreamingQuery, BatchTable]:
+    """Per batch, the people it holds with their first broker time and their records (see ``user_registry``)."""
+    table = BatchTable(f"{out}/user_registry", REGISTRY_SCHEMA)
 
-    ``leaves`` names the parsed leaves the columns read, to prune the parse.
-    """
-    return with_parsed(stream, leaves=leaves).select(*POSITION, *cols).dropDuplicates(POSITION)
+    def store(rows: DataFrame, batch_id: int) -> None:
+        people = rows.where(F.col("login_uuid").isNotNull()).groupBy("login_uuid")
+        table.write_batch(people.agg(F.min("timestamp").alias("first_seen"), F.count(F.lit(1)).alias("record_count")), batch_id)
 
+    columns = ["timestamp", leaf("login.uuid").alias("login_uuid")]
+    return start_counts(stream, out, checkpoint, trigger, columns, ["login.uuid"], store), table
 
-# -- people seen ---------------------------------------------------------------
-def start_user_registry(stream: DataFrame, out: str, checkpoint: str, trigger: str | None = None,
-                        compact_every: int | None = 50) -> tuple[StreamingQuery, KeyedTable]:
-    """One row per login uuid: first broker time seen and distinct records."""
-    table = KeyedTable(f"{out}/user_registry", REGISTRY_SCHEMA, ["login_uuid"])
-    recs = distinct_stream_records(stream, "timestamp", leaf("login.uuid").alias("login_uuid"),
-                                   leaves=["login.uuid"])
-    people = (recs.where(F.col("login_uuid").isNotNull()).groupBy("login_uuid")
-              .agg(F.min("timestamp").alias("first_seen"), F.count(F.lit(1)).alias("record_count")))
-    return _start(people, upsert_and_compact(table, compact_every), checkpoint, trigger), table
 
+def user_registry(spark: SparkSession, table: BatchTable) -> DataFrame:
+    """One row per person seen so far: first broker time and distinct records."""
+    return table.read(spark).groupBy("login_uuid").agg(
+        F.min("first_seen").alias("first_seen"), F.sum("record_count").alias("record_count"))
 
-# -- hourly volume -------------------------------------------------------------
-def start_volume_windows(stream: DataFrame, out: str, checkpoint: str, trigger: str | None = None,
-                         compact_every: int | None = 50) -> tuple[StreamingQuery, KeyedTable]:
+
+def start_volume_windows(stream: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> tuple[StreamingQuery, RunningTotals]:
     """Rows delivered per UTC hour of broker time, replays and late rows included."""
-    table = KeyedTable(f"{out}/volume_windows", WINDOW_SCHEMA, ["window_start"])
-    counts = (stream.groupBy(F.window("timestamp", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "row_count"))
-    return _start(counts, upsert_and_compact(table, compact_every), checkpoint, trigger), table
+    totals = RunningTotals(f"{out}/volume_windows", WINDOW_SCHEMA, {"row_count": F.sum})
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        hours = batch.where(F.col("timestamp").isNotNull()).groupBy(F.window("timestamp", "1 hour").alias("w"))
+        totals.add(hours.agg(F.count(F.lit(1)).alias("row_count"))
+                   .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "row_count"), batch_id)
 
-# -- top domains ---------------------------------------------------------------
-def top_k(rows: DataFrame, k: int) -> DataFrame:
-    """The k largest counts, ties by domain ascending."""
-    return rows.orderBy(F.desc("user_count"), F.asc("email_domain")).limit(k)
+    return _start(stream, handle, checkpoint, trigger), totals
 
 
 def start_top_domains(stream: DataFrame, out: str, checkpoint: str, k: int = 10,
                       trigger: str | None = None) -> tuple[StreamingQuery, BatchTable]:
-    """Live top-k email domains over all distinct records so far.
+    """The k most common email domains over all distinct records so far, stored anew with each batch."""
+    totals = RunningTotals(f"{out}/domain_counts", DOMAIN_SCHEMA, {"user_count": F.sum})
+    top = BatchTable(f"{out}/top_email_domains", DOMAIN_SCHEMA)
 
-    Counts only grow, so a domain that did not change in a batch cannot
-    overtake the previous top k: the new top k is the top k of the previous
-    top k together with the domains this batch changed.  Each batch stores
-    that snapshot under its batch id.
-    """
-    table = BatchTable(f"{out}/top_email_domains", DOMAIN_SCHEMA)
-    recs = distinct_stream_records(stream, email_domain(leaf("email")).alias("email_domain"),
-                                   leaves=["email"])
-    counts = (recs.where(F.col("email_domain").isNotNull()).groupBy("email_domain")
-              .agg(F.count(F.lit(1)).alias("user_count")))
-
-    def refresh(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        prev = table.latest_batch(spark, before=batch_id)
-        pool = changed.select("email_domain", "user_count")
-        if prev is not None:
-            pool = pool.unionByName(prev)
-        pool = pool.groupBy("email_domain").agg(F.max("user_count").alias("user_count"))
-        table.write_batch(top_k(pool, k), batch_id)
-
-    return _start(counts, refresh, checkpoint, trigger), table
-
-
-def latest_snapshot(spark: SparkSession, table: BatchTable) -> DataFrame:
-    """The newest stored snapshot of a report (empty before the first batch)."""
-    snap = table.latest_batch(spark)
-    return snap if snap is not None else spark.createDataFrame([], table.schema)
-
-
-# -- live dashboard reports ------------------------------------------------------
-def report_facts(stream: DataFrame, width: int = 5) -> DataFrame:
-    """Each distinct record as one row per report key it counts under."""
-    age = read_age(leaf("dob.age"))
-    recs = distinct_stream_records(
-        stream, leaf("nat").alias("nat"), leaf("gender").alias("gender"),
-        email_domain(leaf("email")).alias("domain"),
-        leaf("location.country").alias("country"), age.alias("age_int"),
-        leaves=["nat", "gender", "email", "location.country", "dob.age"])
-    bin_start = age_bin_start(F.col("age_int"), width).cast("string")
-    null = F.lit(None).cast("string")
-
-    def fact(name, k1, k2, keep):
-        return F.when(keep, F.struct(F.lit(name).alias("report"), k1.alias("k1"), k2.alias("k2")))
-
-    facts = F.array_compact(F.array(
-        fact("nationality_gender", F.col("nat"), F.col("gender"),
-             F.col("nat").isNotNull() & F.col("gender").isNotNull()),
-        fact("email_domain", F.col("domain"), null, F.col("domain").isNotNull()),
-        fact("country", F.col("country"), null, F.col("country").isNotNull()),
-        fact("nationality", F.col("nat"), null, F.col("nat").isNotNull()),
-        fact("age_bin", bin_start, null, F.col("age_int").isNotNull()),
-        fact("all", null, null, F.lit(True)),
-    ))
-    return recs.select(F.explode(facts).alias("f"), "age_int").select("f.*", "age_int")
-
-
-def reports_from_facts(store: DataFrame, countries: DataFrame, width: int = 5, k: int = 10) -> DataFrame:
-    """The dashboard's charts (long format) from the stored report counts."""
-    def part(name):
-        return store.where(F.col("report") == name)
-
-    def chart(df, name, label, series=None, count="user_count", value=None):
-        return df.select(F.lit(name).alias("chart"), F.col(label).cast("string").alias("label"),
-                         (F.col(series).cast("string") if series else F.lit(None).cast("string")).alias("series"),
-                         F.col(count).cast("bigint").alias("user_count"),
-                         (F.col(value) if value else F.lit(None)).cast("double").alias("value"))
-
-    ng = part("nationality_gender")
-    top = part("email_domain").orderBy(F.desc("user_count"), F.asc("k1")).limit(k)
-    bins = part("age_bin").withColumn("k2", (F.col("k1").cast("bigint") + width).cast("string"))
-    country = part("country").select(F.col("k1").alias("country"), "user_count")
-    dim = countries.select("name", "iso_a3")
-    country_map = dim.join(country, dim["name"] == country["country"], "left")
-    avg = part("all").agg(F.lit(None).cast("string").alias("k1"),
-                          F.coalesce(F.sum("age_n"), F.lit(0)).cast("bigint").alias("user_count"),
-                          (F.sum("age_sum") / F.sum("age_n")).alias("avg_age"))
-    return (chart(ng, "nationality_gender", "k1", "k2")
-            .unionByName(chart(top, "top_email_domains", "k1"))
-            .unionByName(chart(bins, "age_histogram", "k1", "k2"))
-            .unionByName(chart(country_map, "country_map", "name", "iso_a3"))
-            .unionByName(chart(part("nationality"), "nationality_counts", "k1"))
-            .unionByName(chart(avg, "average_age", "k1", value="avg_age")))
+    def store(rows: DataFrame, batch_id: int) -> None:
+        counts = rows.where(F.col("email_domain").isNotNull()).groupBy("email_domain").agg(F.count(F.lit(1)).alias("user_count"))
+        top.write_batch(totals.add(counts, batch_id).orderBy(F.desc("user_count"), F.asc("email_domain")).limit(k), batch_id)
 
+    return start_counts(stream, out, checkpoint, trigger, [email_domain(leaf("email")).alias("email_domain")], ["email"], store), top
 
-def start_live_reports(stream: DataFrame, countries: DataFrame, out: str, checkpoint: str,
-                       width: int = 5, trigger: str | None = None,
-                       compact_every: int | None = 50) -> tuple[StreamingQuery, BatchTable]:
-    """Keep the dashboard's reports current and store the aggregates, not rows.
-
-    One streaming aggregation keyed by (report, key, key) holds every
-    report's counts.  Each batch upserts only the keys it changed into the
-    stored counts (merge on read, compacted now and then) and writes a fresh
-    snapshot of the charts, which are small.
-    """
-    store = KeyedTable(f"{out}/report_counts", FACT_SCHEMA, ["report", "k1", "k2"])
-    reports = BatchTable(f"{out}/reports", REPORT_SCHEMA)
-    counts = (report_facts(stream, width).groupBy("report", "k1", "k2")
-              .agg(F.count(F.lit(1)).alias("user_count"), F.sum("age_int").alias("age_sum"),
-                   F.count("age_int").alias("age_n")))
-    upsert = upsert_and_compact(store, compact_every)
-
-    def refresh(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        upsert(changed.select(*FACT_SCHEMA.fieldNames()), batch_id)
-        current = store.read(spark).persist()
-        try:
-            reports.write_batch(reports_from_facts(current, countries, width), batch_id)
-        finally:
-            current.unpersist()
 
-    return _start(counts, refresh, checkpoint, trigger), reports
+def start_live_reports(stream: DataFrame, countries: DataFrame, out: str, checkpoint: str,
+                       width: int = 5, trigger: str | None = None) -> tuple[StreamingQuery, BatchTable]:
+    """Keep the dashboard's charts current: each batch adds its counts and stores the charts anew."""
+    totals = RunningTotals(f"{out}/report_counts", COUNT_SCHEMA, COUNT_TOTALS)
+    reports = BatchTable(f"{out}/reports", CHART_SCHEMA)
+
+    def store(rows: DataFrame, batch_id: int) -> None:
+        reports.write_batch(charts(totals.add(report_counts(rows, width), batch_id), countries, width), batch_id)
+
+    columns = [leaf("nat").alias("nationality"), leaf("gender").alias("gender"), email_domain(leaf("email")).alias("email_domain"),
+               leaf("location.country").alias("country"), leaf("dob.age").alias("age")]
+    leaves = ["nat", "gender", "email", "location.country", "dob.age"]
+    return start_counts(stream, out, checkpoint, trigger, columns, leaves, store), reports
