@@ -71,3 +71,10 @@ def test_old_files_and_start_times_lose_nothing(spark, scratch, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+@pytest.mark.parametrize("age, text", [('"41.5"', "41.5"), ("41.5", "41.5"), ("41.50", "41.50")])
+def test_a_number_in_another_object_changes_nothing(spark, age, text):
+    for body in ('{"registered":{"age":41.50},"dob":{"age":%s}}', '{"dob":{"age":%s},"registered":{"age":41.50}}'):
+        df = spark.createDataFrame([(bytearray((body % age).encode()),)], "value binary")
+        assert with_parsed(df).select(leaf("dob.age")).first()[0] == text

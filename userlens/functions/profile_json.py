@@ -105,12 +105,13 @@ def container_leaf(raw_leaf: Column, text: Column, path: str) -> Column:
 def number_text(raw_leaf: Column, text: Column, path: str) -> Column:
     """A fraction's or exponent's own text, such as ``1.10`` or ``1e3``, which ``from_json`` writes anew.
 
-    It is the number of equal value that follows the leaf's name in the JSON
-    text; a leaf that arrived as text has none and stays as it is.
+    It is what follows the leaf's name, which for a nested leaf is looked for
+    behind the name of its object.  A leaf that arrived as text stays as it is.
     """
-    name = path.rpartition(".")[2]
-    numbers = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    return F.coalesce(F.get(F.filter(numbers, lambda x: x.try_cast("double") == raw_leaf.try_cast("double")), F.lit(0)), raw_leaf)
+    parent, _, name = path.rpartition(".")
+    inside = F.regexp_extract(text, rf'(?s)"{parent}"\s*:\s*\{{(.*)', 1) if parent else text
+    value = F.regexp_extract(inside, rf'"{name}"\s*:\s*([^\s,}}]*)', 1)
+    return F.when(value.try_cast("double") == raw_leaf.try_cast("double"), value).otherwise(raw_leaf)
 
 
 def checked_leaf(raw_leaf: Column, text: Column, path: str) -> Column:
