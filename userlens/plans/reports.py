@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from userlens.operators import reports as R
+from userlens.operators.countries import documents_with_country, reconciled_countries
+from userlens.schemas import DOCUMENT_SCHEMA
+from userlens.session import run_dir
+from userlens.sinks.tables import write_table
 from userlens.sources.tables import read_country_codes, read_documents
 
 
@@ -103,6 +107,18 @@ def approx_top_domains(spark: SparkSession, folder: str) -> DataFrame:
     return R.approx_top_domains(read_documents(spark, folder))
 
 
+def reconcile_country_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Users per country with the dimension country that each name means, other spellings included."""
+    return reconciled_countries(read_documents(spark, folder), read_country_codes(spark, folder))
+
+
+def backfill_document_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the collection with the country of older documents filled in from their address."""
+    path = f"{run_dir(spark, 'backfill_document_country')}/profile_documents"
+    write_table(documents_with_country(read_documents(spark, folder), read_country_codes(spark, folder)), path)
+    return spark.read.schema(DOCUMENT_SCHEMA).parquet(path)
+
+
 # Reference SQL (DuckDB dialect) over the same tables, one statement per report.
 # An age reads when its trimmed text is an optional sign and decimal digits.
 _AGES = """(SELECT *, CASE WHEN regexp_matches(age, '^\\s*[+-]?[0-9]+\\s*$')
@@ -187,3 +203,9 @@ SELECT gender, full_name, adresse, email_domain, username, age, nationality, cou
 FROM profile_documents
 GROUP BY gender, full_name, adresse, email_domain, username, age, nationality, country
 HAVING count(*) >= 2"""
+
+BACKFILL_DOCUMENT_COUNTRY_SQL = """
+WITH known AS (SELECT country AS name FROM profile_documents WHERE country <> '' UNION SELECT name FROM world_countries WHERE name <> '')
+SELECT doc_id, id, gender, full_name, adresse, email_domain, username, age, nationality, CASE WHEN country IS NOT NULL THEN country ELSE
+  (SELECT max_by(name, length(name)) FROM known WHERE adresse = name OR starts_with(adresse, name || ' ')) END AS country
+FROM profile_documents"""
