@@ -4,11 +4,18 @@ A page is read as a flat list of text blocks.  Each block is described by its
 number of words, the share of them inside links, what the elements around it
 are called, and the same of the blocks before and after it.  A decision tree
 trained on the labelled blocks below tells the article from the rest.
+
+Names of classes mislead at times: the element around a whole page may be
+called "content-with-sidebar".  So a name like sidebar does not count for an
+element that holds the page's title and most of its running text, and the tree
+also learns from the labelled pages without any names, where only the sizes
+and links of a block and its neighbours can tell.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -43,6 +50,10 @@ FURNITURE_NAMES = set("""
 """.split())
 ARTICLE_NAMES = set("article articlebody body content entry main page post story text".split())
 WORDS = re.compile(r"[a-z]+")
+#: Further versions of each labelled page to learn from.
+VARIANTS = 10
+#: Words outside links from which a block is running text.
+RUNNING_TEXT = 10
 
 #: Labelled blocks of invented pages, one page between blank lines: 1 for main text, the elements around the block
 #: with their class names, its words and its linked words.
@@ -148,6 +159,54 @@ LABELLED = """
 0 div.lower 25 0
 0 div 7 1
 
+1 div 45 0
+
+1 p 150 2
+
+0 nav li 1 1
+0 nav li 1 1
+1 article h1 11 0
+1 article p 75 0
+1 article p 1 0
+1 article p 9 0
+1 article p 120 0
+1 article p 1 0
+1 article p 14 0
+1 article p 1 0
+1 article p 22 0
+1 article p 5 0
+1 article p 103 0
+0 footer 11 0
+
+1 div.content h2 10 0
+1 div.content p 30 0
+1 div.content p 2 0
+1 div.content p 6 0
+1 div.content p 2 0
+1 div.content p 18 0
+1 div.content p 3 0
+1 div.content p 44 0
+
+1 div 70 1
+1 div 3 0
+1 div 52 0
+0 div 2 2
+0 div 3 3
+0 div 2 0
+0 div 3 3
+0 div 2 2
+
+0 div 2 2
+0 div 1 1
+0 div 3 0
+0 div 2 2
+1 div 38 0
+1 div 2 0
+1 div 90 4
+0 div 4 4
+0 div 2 0
+0 div 3 3
+
 0 div p 31 0
 1 main p 12 0
 1 main div p 45 0
@@ -166,45 +225,63 @@ class Block(NamedTuple):
     heading: int
 
 
-def named(names: Iterable[str], known: set[str]) -> bool:
-    return any(word in known for name in names for word in WORDS.findall(name.lower()))
+class Element(NamedTuple):
+    """An element around blocks, with what it holds: running words (outside links) and titles."""
+
+    parent: int
+    tag: str
+    names: str
+    words: int
+    titles: int
+
+
+def named(names: str, known: set[str]) -> bool:
+    return any(word in known for word in WORDS.findall(names.lower()))
 
 
-def surroundings(path: list[tuple[str, str]]) -> tuple[int, int]:
-    """Whether a block is inside page furniture, and inside an article, by its (element, names) from outside in.
+def surroundings(elements: list[Element]) -> list[tuple[int, int]]:
+    """Whether each element is (within) page furniture, and (within) an article.  Parents come first.
 
     A header within an article holds its title, so it is part of it.  The
-    names of the page as a whole and of articles say nothing about furniture.
+    names of the page as a whole and of articles say nothing about furniture,
+    nor do those of an element with a title and most of the page's words.
     """
-    furniture = article = 0
-    for tag, names in path:
-        if tag in ("article", "main") or (tag not in ("html", "body") and named([names], ARTICLE_NAMES)):
+    found: list[tuple[int, int]] = []
+    most = max((e.words for e in elements), default=0) / 2
+    for e in elements:
+        furniture, article = found[e.parent] if e.parent >= 0 else (0, 0)
+        page = e.tag in ("html", "body")
+        if e.tag in ("article", "main") or (not page and named(e.names, ARTICLE_NAMES)):
             article = 1
-        if tag in FURNITURE and not (tag == "header" and article):
-            furniture = 1
-        elif tag not in ("html", "body", "article", "main") and named([names], FURNITURE_NAMES):
-            furniture = 1
-    return furniture, article
+        if e.tag in FURNITURE:
+            furniture |= not (e.tag == "header" and article)
+        elif not page and e.tag not in ("article", "main") and not (e.titles and e.words > most):
+            furniture |= named(e.names, FURNITURE_NAMES)
+        found.append((int(furniture), article))
+    return found
 
 
 class BlockReader(HTMLParser):
-    """Collects a page's text blocks."""
+    """Collects a page's text blocks and the elements around them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
-        self.path: list[tuple[str, str]] = []
-        self.around = (0, 0)
+        self.found: list[tuple[str, int, int, int, int]] = []
+        self.elements: list[Element] = []
+        self.path: list[int] = []
+        self.open: Counter[str] = Counter()
         self.hidden = ""
-        self.heading = self.links = 0
+        self.heading = self.links = self.title = 0
         self.parts: list[str] = []
-        self.linked = 0
+        self.linked = self.words = self.titles = 0
 
     def end_block(self) -> None:
         words = " ".join("".join(self.parts).split())
         if words:
             n = words.count(" ") + 1
-            self.blocks.append(Block(words, n, min(1.0, self.linked / n), *self.around, self.heading))
+            self.found.append((words, n, self.linked, self.heading, self.path[-1] if self.path else -1))
+            self.words += max(0, n - self.linked)
+            self.titles += self.title and self.linked < n
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -220,11 +297,12 @@ class BlockReader(HTMLParser):
         elif tag not in INLINE:
             self.end_block()
             self.links = 0
-            self.heading = int(tag in HEADINGS)
+            self.heading, self.title = int(tag in HEADINGS), int(tag == "h1")
             if tag not in VOID and tag not in LOOSE:
                 names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-                self.path.append((tag, names))
-                self.around = surroundings(self.path)
+                self.elements.append(Element(self.path[-1] if self.path else -1, tag, names, self.words, self.titles))
+                self.path.append(len(self.elements) - 1)
+                self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HIDDEN:
@@ -237,25 +315,39 @@ class BlockReader(HTMLParser):
             self.links = 0
         elif tag not in INLINE:
             self.end_block()
-            self.heading = 0
-            depth = next((i for i in range(len(self.path) - 1, -1, -1) if self.path[i][0] == tag), None)
-            if depth is not None:
-                del self.path[depth:]
-                self.around = surroundings(self.path)
+            self.heading = self.title = 0
+            while self.open[tag]:
+                if self.leave_element() == tag:
+                    break
+
+    def leave_element(self) -> str:
+        """Close the innermost element: what it holds came since it was opened."""
+        place = self.path.pop()
+        e = self.elements[place]
+        self.elements[place] = e._replace(words=self.words - e.words, titles=self.titles - e.titles)
+        self.open[e.tag] -= 1
+        return e.tag
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.parts.append(data)
             self.linked += self.links and len(data.split())
 
+    def blocks(self) -> list[Block]:
+        """All blocks, once the page is read to its end."""
+        self.end_block()
+        while self.path:
+            self.leave_element()
+        around = [*surroundings(self.elements), (0, 0)]
+        return [Block(text, n, min(1.0, linked / n), *around[place], heading) for text, n, linked, heading, place in self.found]
+
 
 def page_blocks(html: str) -> list[Block]:
     """The page's text blocks in order, white space in each turned into single spaces."""
     reader = BlockReader()
     reader.feed(html)
     reader.close()
-    reader.end_block()
-    return reader.blocks
+    return reader.blocks()
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
@@ -270,16 +362,30 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     return np.hstack([own, np.vstack([edge, own])[:-1], np.vstack([own, edge])[1:]])
 
 
-def labelled_blocks() -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of the labelled table."""
+def labelled_blocks(seed: int = 42) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of the labelled table.
+
+    Each page comes as it is, and several times with other sizes of its
+    blocks, half of these without the names around them.  Running text that
+    only its name tells from an article, such as a comment, is then left out.
+    """
+    rng = np.random.default_rng(seed)
     features, labels = [], []
     for page in LABELLED.strip().split("\n\n"):
-        blocks = []
-        for label, *path, words, linked in map(str.split, page.split("\n")):
-            elements = [(tag, names) for tag, _, names in (x.partition(".") for x in path) if tag not in LOOSE]
-            blocks.append(Block("", int(words), int(linked) / int(words), *surroundings(elements), int(path[-1] in HEADINGS)))
-            labels.append(int(label))
-        features.append(block_features(blocks))
+        lines = [line.split() for line in page.split("\n")]
+        for variant in range(1 + VARIANTS):
+            blocks, telling = [], []
+            for label, *path, words, linked in lines:
+                around = (0, 0)
+                for tag, _, names in (x.partition(".") for x in path):
+                    if tag not in LOOSE and variant % 2 == 0:
+                        outer = Element(-1, "article" if around[1] else "div", "", 0, 0)
+                        around = tuple(map(max, around, surroundings([outer, Element(0, tag, names, 0, 0)])[1]))
+                size = max(1, round(int(words) * (rng.uniform(0.6, 1.6) if variant else 1)))
+                blocks.append(Block("", size, int(linked) / int(words), *around, int(path[-1] in HEADINGS)))
+                telling.append(variant % 2 == 0 or label == "1" or int(words) - int(linked) < RUNNING_TEXT)
+            features.append(block_features(blocks)[telling])
+            labels += [int(line[0]) for line, kept in zip(lines, telling, strict=True) if kept]
     return np.vstack(features), np.array(labels)
 
 
