@@ -13,6 +13,7 @@ Positions are in characters (code points), ends exclusive.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,10 +97,15 @@ def place(character: Column) -> Column:
 
 
 def pairs(string: Column) -> Column:
-    """The numbers of a string's character pairs."""
+    """The numbers of a string's character pairs, none if it has one character."""
     size = len(ALPHABET) + 1
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(string) - 1)),
-                       lambda i: place(F.substring(string, i, F.lit(1))) * size + place(F.substring(string, i + 1, F.lit(1))))
+    overlapping = F.regexp_extract_all(string, F.lit("(?s)(?=(..))"), F.lit(1))
+    return F.transform(overlapping, lambda two: place(F.substring(two, 1, 1)) * size + place(F.substring(two, 2, 1)))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed a single time, even if an inner function looks at it for each element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def train_pair_ratios(samples: DataFrame) -> list[float]:
@@ -128,7 +134,7 @@ def spans(text: Column, found: Column, pattern: str, kind: str) -> Column:
     ``found`` has the matches.  Only texts with matches are split at them,
     to add up the lengths of what comes before each.
     """
-    return F.when(F.size(found) > 0, placed(found, F.split(text, pattern, -1), kind))
+    return F.when(F.size(found) > 0, once(F.split(text, pattern, -1), lambda around: placed(found, around, kind)))
 
 
 def placed(found: Column, around: Column, kind: str) -> Column:
