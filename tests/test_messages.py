@@ -207,13 +207,11 @@ def test_long_chain_settles_in_few_rounds(spark):
 
 def test_people_merge_in_two_loads(spark, scratch):
     from pyspark.sql import functions as F
-    from userlens.plans.messages import PEOPLE_COLUMNS, PEOPLE_SCHEMA, merge_latest_profiles
-    from userlens.sinks.tables import VersionedTable
+    from userlens.plans.messages import PEOPLE_COLUMNS, merge_latest_profiles
     from userlens.sources.tables import read_messages
     msgs = read_messages(spark, data_dir("odd"))
-    table = VersionedTable(f"{scratch}/people", PEOPLE_SCHEMA)
-    merge_latest_profiles(spark, msgs.where(F.col("partition") < 3), table)
-    merged = merge_latest_profiles(spark, msgs.where(F.col("partition") >= 3), table)
+    merge_latest_profiles(spark, msgs.where(F.col("partition") < 3), scratch)
+    merged = merge_latest_profiles(spark, msgs.where(F.col("partition") >= 3), scratch)
     once = jobs.latest_profile_per_user(spark, data_dir("odd"))
     assert sorted(map(tuple, merged.select(*PEOPLE_COLUMNS).collect()), key=repr) == \
         sorted(map(tuple, once.collect()), key=repr)
