@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import bruteforce as B
 from tests.conftest import as_bag
-from userlens.functions.crypto import decrypt_text, encrypt_text
+from userlens.functions.crypto import aes_key, decrypt_text, encrypt_text
 from userlens.operators import messages as M
 from userlens.operators import quality as Q
 from userlens.operators import reports as R
@@ -81,6 +81,7 @@ def test_counts_are_whole_and_partition_free(spark, recs):
        key=st.binary(min_size=16, max_size=16))
 def test_decrypt_undoes_encrypt(spark, values, key):
     df = spark.createDataFrame([(v,) for v in values], "s string")
+    key = aes_key(spark, key)
     out = df.select("s", decrypt_text(encrypt_text(F.col("s"), key), key).alias("back")).collect()
     assert all(r.s == r.back for r in out)
 

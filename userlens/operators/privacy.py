@@ -7,11 +7,17 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from userlens.functions.crypto import decrypt_text, encrypt_text, reencrypt
+from userlens.functions.crypto import aes_key, decrypt_text, encrypt_text, hmac_keys, keyed_pseudonym, reencrypt
 from userlens.functions.ids import pseudonym
+from userlens.functions.profile_json import value_text
+from userlens.functions.result_text import result_at, without_results
 from userlens.functions.text import subject_key
+from userlens.operators.parse import leaf, with_parsed
+from userlens.operators.responses import envelope, result_owners
+from userlens.schemas import DOCUMENT_COLUMNS, POSITION
 from userlens.session import is_small
 
+HASHED = ("email", "phone", "cell")
 DEFAULT_PERSONAL_COLUMNS = ("full_name", "adresse", "username")
 # Erasure requests arrive by the thousand, not by the billion; above this the
 # subject list (about 100 MB at the bound) is joined by shuffle instead.
@@ -21,7 +27,7 @@ SUBJECT_BROADCAST_ROWS = 1_000_000
 def encrypt_columns(df: DataFrame, key: bytes | str,
                     columns: Iterable[str] = DEFAULT_PERSONAL_COLUMNS) -> DataFrame:
     """Replace each chosen column by its AES-GCM ciphertext (BINARY); column order kept."""
-    chosen = set(columns)
+    chosen, key = set(columns), aes_key(df.sparkSession, key)
     return df.select(*[encrypt_text(F.col(c), key).alias(c) if c in chosen else F.col(c)
                        for c in df.columns])
 
@@ -29,7 +35,7 @@ def encrypt_columns(df: DataFrame, key: bytes | str,
 def decrypt_columns(df: DataFrame, key: bytes | str,
                     columns: Iterable[str] = DEFAULT_PERSONAL_COLUMNS) -> DataFrame:
     """Turn the chosen encrypted columns back into their text; fails on a wrong key."""
-    chosen = set(columns)
+    chosen, key = set(columns), aes_key(df.sparkSession, key)
     return df.select(*[decrypt_text(F.col(c), key).alias(c) if c in chosen else F.col(c)
                        for c in df.columns])
 
@@ -37,11 +43,21 @@ def decrypt_columns(df: DataFrame, key: bytes | str,
 def rotate_key(df: DataFrame, old_key: bytes | str, new_key: bytes | str,
                columns: Iterable[str] = DEFAULT_PERSONAL_COLUMNS) -> DataFrame:
     """Re-encrypt the chosen columns from ``old_key`` to ``new_key`` without a plain-text stage."""
-    chosen = set(columns)
-    return df.select(*[reencrypt(F.col(c), old_key, new_key).alias(c) if c in chosen else F.col(c)
+    chosen, old, new = set(columns), aes_key(df.sparkSession, old_key), aes_key(df.sparkSession, new_key)
+    return df.select(*[reencrypt(F.col(c), old, new).alias(c) if c in chosen else F.col(c)
                        for c in df.columns])
 
 
+def strengthen_pseudonyms(secure_rows: DataFrame, key: bytes) -> DataFrame:
+    """Secure rows with their contact hashes replaced by keyed ones, which nobody can guess without the key.
+
+    The plain contact data is not needed.  Equal contacts keep equal
+    pseudonyms, NULL stays NULL and the hash of "" is replaced like any other.
+    """
+    pads = hmac_keys(secure_rows.sparkSession, key)
+    return secure_rows.withColumns({c: keyed_pseudonym(F.col(c), pads) for c in HASHED})
+
+
 def erase_columns(df: DataFrame, columns: Iterable[str] = DEFAULT_PERSONAL_COLUMNS) -> DataFrame:
     """The table without the chosen columns; rows unchanged."""
     return df.drop(*list(columns))
@@ -128,3 +144,47 @@ def erased_records(records: DataFrame, requests: DataFrame, username_col: str =
     subjects, _ = _bounded(keyed)
     return records.join(subjects, subject_key(F.col(username_col)) == F.col("subject"), "inner") \
                   .drop("subject")
+
+
+def erase_from_responses(responses: DataFrame, requests: DataFrame) -> DataFrame:
+    """Landed responses in which every result of a person named in a request is the empty object.
+
+    Positions stay, so no later profile becomes the first, which is the one
+    that gets published.  All other text stays as it was.
+    ``removed_profiles`` counts the emptied results; it is NULL for a body
+    that is no JSON object with a ``results`` array, which stays as it is and
+    may still name somebody.
+    """
+    named = erased_records(result_owners(responses).select("response_id", "position", "username"), requests)
+    places = named.groupBy("response_id").agg(F.collect_list("position").alias("positions"))
+    env = envelope()
+    readable = F.coalesce(env["_corrupt_record"].isNull() & env["results"].isNotNull(), F.lit(False))
+    chosen = F.col("positions").isNotNull()
+    emptied = without_results(F.when(chosen, F.col("body")), F.col("positions"))
+    return (responses.join(places, "response_id", "left")
+            .select("response_id", "status_code", F.coalesce(emptied, "body").alias("body"), "fetched_at",
+                    F.when(chosen, F.size("positions")).when(readable, 0).cast("bigint").alias("removed_profiles")))
+
+
+def subject_data(responses: DataFrame, messages: DataFrame, documents: DataFrame, requests: DataFrame) -> DataFrame:
+    """Everything held under the username of each request: (request_id, source, item, login_uuid, held).
+
+    ``held`` is the item's JSON with every field kept: one result of a landed
+    response, one topic record, or one stored document.  ``login_uuid`` tells
+    people apart who share a username.  A replayed record counts once.
+    """
+    wanted, _ = _bounded(requests.select("request_id", subject_key(F.col("username")).alias("subject"))
+                         .where(F.col("subject").isNotNull()))
+
+    def named(rows: DataFrame) -> DataFrame:
+        return rows.join(wanted, subject_key(F.col("username")) == F.col("subject"))
+
+    def items(rows: DataFrame, source: str, parts: list[str], held) -> DataFrame:
+        return rows.select("request_id", F.lit(source).alias("source"), F.concat_ws("/", *parts).alias("item"), "login_uuid", held.alias("held"))
+
+    records = with_parsed(messages, isolate=True, leaves=["login.username", "login.uuid"]).select(
+        *POSITION, "value", leaf("login.username").alias("username"), leaf("login.uuid").alias("login_uuid"))
+    document = F.to_json(F.struct(*DOCUMENT_COLUMNS), {"ignoreNullFields": "false"})
+    return (items(named(result_owners(responses)), "response", ["response_id", "position"], result_at(F.col("body"), F.col("position")))
+            .unionAll(items(named(records).dropDuplicates(["request_id", *POSITION]), "message", POSITION, value_text(F.col("value"))))
+            .unionAll(items(named(documents).withColumn("login_uuid", F.lit(None).cast("string")), "document", ["doc_id"], document)))

@@ -15,6 +15,7 @@ from userlens.operators.linking import link_duplicate_profiles as link_records
 from userlens.operators.offsets import partition_losses
 from userlens.operators.parse import distinct_records, leaf, with_parsed
 from userlens.operators.projections import profile_fields
+from userlens.operators.trend import nationality_trend as trend
 from userlens.functions.ids import record_id
 from userlens.schemas import (ANALYTICS_COLUMNS, POSITION, PROFILE_LEAVES, QUARANTINE_SCHEMA,
                               SECURE_COLUMNS)
@@ -168,6 +169,11 @@ def profile_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def nationality_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """People of each nationality known at the end of each day, and how many of them were new."""
+    return trend(M.people_records(read_messages(spark, folder)))
+
+
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fields and value types that the topic's profiles carry, declared or not."""
     return schema_drift(read_messages(spark, folder))
@@ -368,3 +374,12 @@ versions AS (
 SELECT login_uuid, version, {', '.join(f'profile.{c}' for c in _PROFILE.split(', '))}, valid_from,
        lead(valid_from) OVER (PARTITION BY login_uuid ORDER BY version) AS valid_to, record_count
 FROM versions"""
+
+NATIONALITY_TREND_SQL = f"""
+WITH records AS (SELECT *, CAST("timestamp" AS DATE) AS d FROM ({PARSE_PROFILES_SQL}) WHERE login_uuid IS NOT NULL),
+days AS (SELECT DISTINCT d AS day FROM records),
+held AS (SELECT day, login_uuid, min(d) AS since,
+           arg_max(struct_pack(n := nat), struct_pack(a := "timestamp", b := "partition", c := "offset", e := topic)).n AS nationality
+         FROM days JOIN records ON d <= day GROUP BY day, login_uuid)
+SELECT day, nationality, count(*) AS user_count, count(*) FILTER (since = day) AS new_users
+FROM held WHERE nationality IS NOT NULL GROUP BY day, nationality"""

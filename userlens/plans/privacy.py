@@ -10,11 +10,12 @@ from userlens.operators.messages import secure_profiles
 from userlens.plans.dashboard import refresh_reports
 from userlens.plans.messages import SECURE_PROFILES_SQL
 from userlens.operators.parse import distinct_records, leaf, with_parsed
+from userlens.operators.release import anonymous_release as release
 from userlens.schemas import DOCUMENT_COLUMNS, POSITION
 from userlens.session import run_dir
-from userlens.sinks.tables import write_table
+from userlens.sinks.tables import BatchTable, write_table
 from userlens.sources.tables import (read_country_codes, read_documents, read_erasure_requests,
-                                     read_messages)
+                                     read_messages, read_responses)
 
 
 def rewrite_collection(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
@@ -124,3 +125,57 @@ def subject_access_lookup_by_username(spark: SparkSession, folder: str) -> DataF
 SUBJECT_ACCESS_LOOKUP_BY_USERNAME_SQL = f"""
 SELECT r.request_id, r.username AS requested_username, s.* FROM erasure_requests r
 JOIN ({SECURE_PROFILES_SQL}) s ON lower(trim(r.username)) = lower(trim(s.username))"""
+
+
+def subject_data_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything held under the username of each request, written for review and hand-over."""
+    held = P.subject_data(read_responses(spark, folder), read_messages(spark, folder), read_documents(spark, folder),
+                          read_erasure_requests(spark, folder))
+    return rewrite_collection(spark, held, f"{run_dir(spark, 'subject_data_export')}/export")
+
+
+def erase_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the landed responses without the profiles of erased people, so publishing them again brings nobody back."""
+    kept = P.erase_from_responses(read_responses(spark, folder), read_erasure_requests(spark, folder))
+    return rewrite_collection(spark, kept, f"{run_dir(spark, 'erase_landed_responses')}/api_responses")
+
+
+def strengthen_stored_pseudonyms(spark: SparkSession, table: BatchTable, key: bytes, staged: str) -> DataFrame:
+    """Replace the contact hashes of a stored secure table by keyed ones; return the table.
+
+    ``staged`` is a new folder for the run.  To repeat a run that broke off,
+    pass the same folder again: each hash is then replaced once, never twice.
+    """
+    table.rewrite(spark, lambda rows: P.strengthen_pseudonyms(rows, key), staged)
+    return table.read(spark)
+
+
+def anonymous_release(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Publish the collection without identifiers, everybody hidden among at least ``k`` people."""
+    return rewrite_collection(spark, release(read_documents(spark, folder), k), f"{run_dir(spark, 'anonymous_release')}/released")
+
+
+ANONYMOUS_RELEASE_SQL = """
+WITH docs AS (
+  SELECT doc_id, gender, nationality, email_domain, username,
+    CASE WHEN regexp_full_match(trim(age), '[+-]?[0-9]+') THEN try_cast(trim(age) AS INTEGER) END AS a
+  FROM profile_documents),
+bins AS (SELECT *, CAST(floor(a / 5.0) * 5 AS BIGINT) AS a5, CAST(floor(a / 20.0) * 20 AS BIGINT) AS a20 FROM docs),
+p1 AS (SELECT gender, nationality, email_domain, a5 FROM bins GROUP BY ALL HAVING count(DISTINCT username) >= 5),
+l1 AS (SELECT o.doc_id FROM bins o JOIN p1 p ON o.gender IS NOT DISTINCT FROM p.gender AND o.nationality IS NOT DISTINCT FROM p.nationality
+       AND o.email_domain IS NOT DISTINCT FROM p.email_domain AND o.a5 IS NOT DISTINCT FROM p.a5),
+r1 AS (SELECT * FROM bins WHERE doc_id NOT IN (SELECT doc_id FROM l1)),
+p2 AS (SELECT gender, nationality, a5 FROM r1 GROUP BY ALL HAVING count(DISTINCT username) >= 5),
+l2 AS (SELECT o.doc_id FROM r1 o JOIN p2 p ON o.gender IS NOT DISTINCT FROM p.gender AND o.nationality IS NOT DISTINCT FROM p.nationality
+       AND o.a5 IS NOT DISTINCT FROM p.a5),
+r2 AS (SELECT * FROM r1 WHERE doc_id NOT IN (SELECT doc_id FROM l2)),
+p3 AS (SELECT gender, nationality, a20 FROM r2 GROUP BY ALL HAVING count(DISTINCT username) >= 5),
+l3 AS (SELECT o.doc_id FROM r2 o JOIN p3 p ON o.gender IS NOT DISTINCT FROM p.gender AND o.nationality IS NOT DISTINCT FROM p.nationality
+       AND o.a20 IS NOT DISTINCT FROM p.a20),
+r3 AS (SELECT * FROM r2 WHERE doc_id NOT IN (SELECT doc_id FROM l3)),
+p4 AS (SELECT gender, a20 FROM r3 GROUP BY ALL HAVING count(DISTINCT username) >= 5),
+l4 AS (SELECT o.doc_id FROM r3 o JOIN p4 p ON o.gender IS NOT DISTINCT FROM p.gender AND o.a20 IS NOT DISTINCT FROM p.a20)
+SELECT 1 AS level, gender, a5 AS age_from, a5 + 5 AS age_to, nationality, email_domain FROM bins WHERE doc_id IN (SELECT doc_id FROM l1)
+UNION ALL SELECT 2, gender, a5, a5 + 5, nationality, NULL FROM bins WHERE doc_id IN (SELECT doc_id FROM l2)
+UNION ALL SELECT 3, gender, a20, a20 + 20, nationality, NULL FROM bins WHERE doc_id IN (SELECT doc_id FROM l3)
+UNION ALL SELECT 4, gender, a20, a20 + 20, NULL, NULL FROM bins WHERE doc_id IN (SELECT doc_id FROM l4)"""

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from userlens.operators.offsets import merged_runs, offset_runs, outside_runs
 from userlens.schemas import OFFSET_RUN_SCHEMA
-from userlens.session import list_dirs
+from userlens.session import exists, list_dirs
 
 BATCH_COL = "batch_id"
 
@@ -100,6 +100,18 @@ class BatchTable:
                 self.write_batch(spark.createDataFrame([], self.schema), batch_id)
         return sorted(changed)
 
+    def rewrite(self, spark: SparkSession, change: Callable[[DataFrame], DataFrame], staged: str) -> None:
+        """Replace all rows by what ``change`` makes of them, exactly once.
+
+        The new rows are first written in full to ``staged``, a new folder for
+        each rewrite.  If the run breaks off, repeat it with the same folder:
+        it starts from the finished new rows, never from a half-changed table.
+        """
+        if not exists(spark, f"{staged}/_SUCCESS"):
+            change(self.read_batches(spark)).write.partitionBy(BATCH_COL).mode("overwrite").parquet(staged)
+        (BatchTable(staged, self.schema).read_batches(spark).write.partitionBy(BATCH_COL)
+         .option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.path))
+
 
 def newest_per_key(rows: DataFrame, key: Iterable[str]) -> DataFrame:
     """The row of the highest ``batch_id`` for each key, without that column.
