@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, StructField, StructType
 
@@ -204,6 +204,23 @@ def score_quality(docs: DataFrame, machine: Machine, text: str = "text",
         score, StructType([*others, StructField("score", DoubleType())]))
 
 
+def quality_score(machine: Machine, text: str = "text", metadata: tuple[str, ...] = ("n_chars",)) -> Column:
+    """The score of ``score_quality`` as a column, for callers that keep the text.
+
+    Only the text and the metadata travel to Python and only scores come
+    back; all other columns stay where they are.
+    """
+    names = list(metadata)
+
+    @F.arrow_udf("double")
+    def score(docs: pa.Array) -> pa.Array:
+        slices = byte_slices(pa.RecordBatch.from_struct_array(docs), text)
+        scores = [probability(raw_scores(machine, text_features(rows, text, names))[0]) for rows in slices]
+        return pa.array(np.concatenate([np.zeros(0), *scores]), pa.float64())
+
+    return score(F.struct(text, *names))
+
+
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, label) of the labelled documents outside the held-out third."""
     labels = spark.read.parquet(table_path(folder, "labels"))

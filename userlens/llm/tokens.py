@@ -28,7 +28,7 @@ from userlens.sources.tables import table_path
 LONG_TEXT = 100_000
 WORDS_AT_ONCE = 2_000
 #: Bytes that a Python worker's table of known words may take before it starts anew.
-KNOWN_BYTES = 32 << 20
+KNOWN_BYTES = 16 << 20
 SEPARATOR = "\x01"
 BETWEEN_LETTERS = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")
 
