@@ -15,7 +15,7 @@ from userlens.llm.credentials import labelled_strings, mask_secrets, train_pair_
 from userlens.llm.mixing import mixed_texts
 from userlens.llm.near_duplicates import near_duplicate_groups
 from userlens.llm.packing import pack_documents
-from userlens.llm.quality import fit_quality, score_quality, training_labels
+from userlens.llm.quality import fit_quality, quality_score, training_labels
 from userlens.llm.tokens import default_tokenizer
 from userlens.session import run_dir
 from userlens.sources.tables import table_path
@@ -24,7 +24,7 @@ from userlens.sources.tables import table_path
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     machine = fit_quality(docs, training_labels(spark, sf_dir))
-    return score_quality(docs.withColumn("_text", F.col("text")), machine, "_text").where(F.col("score") >= 0.5).select(*docs.columns)
+    return docs.where(quality_score(machine) >= 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
