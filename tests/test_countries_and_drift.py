@@ -3,7 +3,7 @@
 import json
 
 from userlens.operators.countries import documents_with_country, reconciled_countries
-from userlens.operators.drift import schema_drift
+from userlens.operators.drift import by_shape, schema_drift
 from userlens.operators.offsets import partition_losses
 
 KNOWN = ["St. Amel", "Osk", "Tarkana", "North Tarkana", "Hollin", "Hollin Islands", "East Varro", "Ürsala", "Côte d'Amarre", "Morvania",
@@ -60,6 +60,13 @@ def test_drift_report_sees_every_key_and_type(spark):
     assert {r.path for r in got if r.declared} == {"dob", "dob.age", "nat", "name", "login", "login.uuid"}
 
 
+def test_objects_of_one_shape_are_opened_once(spark):
+    texts = ['{"a": 1, "b": {"c": "x"}}', '{"b": {"c": "yy"}, "a": 22}', '{"a": 1, "b": {"c": null}}', '{"a: BIGINT, b": 1}', '{"a": 1, "b": 1}']
+    objects = spark.createDataFrame([(t,) for t in texts], "t string").selectExpr("'' AS above", "parse_json(t) AS object", "1 AS records")
+    shapes = by_shape(objects).selectExpr("schema_of_variant(object) AS shape", "records").collect()
+    assert sorted(r.records for r in shapes) == [1, 1, 1, 2] and len({r.shape for r in shapes}) == 4
+
+
 def test_losses_of_a_partition(spark):
     offsets = [5, 6, 6, 9, 10, 12, 5, 5]
     df = spark.createDataFrame([("t", p, o) for p in (0, 1) for o in offsets[:8 if p else 1]], "topic string, partition int, offset long")
