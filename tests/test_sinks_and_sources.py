@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tests.conftest import data_dir
 from userlens.operators import messages as M
+from userlens.operators.offsets import outside_runs, run_blocks
 from userlens.sinks.tables import BatchTable, RunningTotals, SeenOffsets, newest_per_key
 from userlens.sinks.topic import kafka_options
 from userlens.sources.tables import read_messages
@@ -64,6 +65,20 @@ def test_seen_offsets_stay_few(spark, scratch):
     assert rows_of(seen.table.newest(spark)) == [("t", 0, 0, 99), ("t", 0, 101, 5999), ("t", 0, 100_000, 100_000), ("t", 1, 0, 499)]
 
 
+def test_scattered_offsets_are_found_without_a_search(spark):
+    """Every other offset of a partition read: each record meets one block of known offsets, not all runs."""
+    topic = "topic string, partition int, first_offset long, last_offset long"
+    runs = spark.range(-50_000, 50_000).selectExpr("'t' AS topic", "0 AS partition", "2 * id AS first_offset", "2 * id AS last_offset")
+    runs = runs.unionByName(spark.createDataFrame([("t", 1, -70, 10**12), ("t", 1, 10**12 + 2, 10**12 + 2)], topic))
+    assert run_blocks(runs).count() < 3200
+    records = spark.range(-100_000, 100_000).selectExpr("'t' AS topic", "0 AS partition", "id AS offset").unionByName(
+        spark.createDataFrame([("t", 1, o) for o in (-71, -70, 0, 10**11, 10**12, 10**12 + 1, 10**12 + 2, 10**12 + 3)] + [("u", 0, 2)],
+                              "topic string, partition int, offset long"))
+    left = outside_runs(records, runs)
+    assert left.where("partition = 0 AND topic = 't'").selectExpr("count(*)", "count_if(offset % 2 = 0)").first()[:] == (100_000, 0)
+    assert rows_of(left.where("partition = 1 OR topic = 'u'")) == [("t", 1, -71), ("t", 1, 10**12 + 1), ("t", 1, 10**12 + 3), ("u", 0, 2)]
+
+
 def test_connector_options():
     src = kafka_source_options("broker:9092")
     assert src == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "user_profiles",

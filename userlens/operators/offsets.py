@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from userlens.schemas import POSITION
-from userlens.session import sized_broadcast
 
 PARTITION = ["topic", "partition"]
-#: Runs up to which they are broadcast (about 40 bytes each).  A topic has one per partition and loss.
-RUN_BROADCAST_ROWS = 1_000_000
+#: Blocks of known offsets up to which they are broadcast (about 60 bytes each).
+BLOCK_BROADCAST_ROWS = 1_000_000
 
 
 def run_edges(records: DataFrame) -> DataFrame:
@@ -49,11 +48,37 @@ def merged_runs(runs: DataFrame) -> DataFrame:
             .drop("run"))
 
 
+def run_blocks(runs: DataFrame) -> DataFrame:
+    """(topic, partition, level, block, bits): the same offsets as bits, 64 to a block.
+
+    A bit of level 0 is one offset, and a bit of each further level a whole
+    block of the level below.  So a run takes two blocks a level at most, and
+    short runs side by side share one: however offsets are scattered, there
+    is one block for 64 of them, and an offset is found without a search.
+    """
+    step, above = "CAST(6 * level AS INT)", "CAST(6 * level + 6 AS INT)"
+    whole = (runs.select(*PARTITION, F.col("first_offset").alias("first"), (F.col("last_offset") + 1).alias("end"))
+             .withColumn("level", F.explode(F.expr("sequence(0, (length(bin(end - first)) - 1) DIV 6)")))
+             .selectExpr(*PARTITION, "level", f"-shiftright(-first, {step}) AS first", f"shiftright(end, {step}) AS end",
+                         f"-shiftright(-first, {above}) * 64 AS first_above", f"shiftright(end, {above}) * 64 AS end_above")
+             .withColumn("cut", F.least("end", "first_above")))
+    parts = whole.select(*PARTITION, "level", F.explode(F.array(
+        F.struct(F.col("first").alias("at"), (F.col("cut") - F.col("first")).alias("n")),
+        F.struct(F.greatest("cut", "end_above").alias("at"), (F.col("end") - F.greatest("cut", "end_above")).alias("n")))).alias("part"))
+    return (parts.where("part.n > 0").groupBy(*PARTITION, "level", F.shiftright("part.at", 6).alias("block"))
+            .agg(F.expr("bit_or(shiftleft(~shiftleft(-1L, CAST(part.n AS INT)), CAST(part.at & 63 AS INT)))").alias("bits")))
+
+
 def outside_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
     """Records whose position lies in none of the runs."""
-    known = sized_broadcast(runs.select(*[F.col(c).alias(f"run_{c}") for c in PARTITION], "first_offset", "last_offset"), RUN_BROADCAST_ROWS)
-    return records.join(known, (F.col("topic") == F.col("run_topic")) & (F.col("partition") == F.col("run_partition"))
-                        & F.col("offset").between(F.col("first_offset"), F.col("last_offset")), "left_anti")
+    blocks = run_blocks(runs).withColumnsRenamed({c: f"run_{c}" for c in PARTITION})
+    for level, n in sorted(map(tuple, blocks.groupBy("level").count().collect())):
+        known = blocks.where(F.col("level") == level).drop("level")
+        bit = F.shiftright("offset", 6 * level).bitwiseAND(F.lit(63)).cast("int")
+        records = records.join(F.broadcast(known) if n <= BLOCK_BROADCAST_ROWS else known,
+                               (F.col("topic") == F.col("run_topic")) & (F.col("partition") == F.col("run_partition"))
+                               & (F.shiftright("offset", 6 * level + 6) == F.col("block")) & (F.getbit("bits", bit) == 1), "left_anti")
+    return records
 
 
 def partition_losses(messages: DataFrame) -> DataFrame:
