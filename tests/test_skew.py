@@ -1,7 +1,7 @@
 """Hot keys: one username or email holding a third of all rows (made-up rows)."""
 
 from userlens.operators import privacy as P
-from userlens.operators.linking import link_duplicate_profiles
+from userlens.operators.linking import alike_records, link_duplicate_profiles
 
 
 def _docs(spark, n=300):
@@ -36,3 +36,12 @@ def test_linking_with_a_hot_email(spark):
     assert sum(1 for r in out if r.cluster_size == 1) == n - 100 - 1
     hot = {(r.cluster_partition, r.cluster_offset) for r in out if r.offset % 3 == 0 and r.offset < n}
     assert hot == {(0, 0)}
+
+
+def test_records_with_equal_contact_data_enter_linking_as_one(spark):
+    rows = [(i, "u1", "a@x.example", None) for i in range(50, 0, -1)] + [(60, "u1", None, None), (61, None, None, None), (62, None, None, None)]
+    df = spark.createDataFrame(rows, "rec int, login_uuid string, email string, phone string")
+    assert sorted(r.rec for r in alike_records(df).collect()) == [1, 60]
+    topic = df.selectExpr("'t' AS topic", "0 AS partition", "CAST(rec AS BIGINT) AS offset", "login_uuid", "email", "phone")
+    got = {r.offset: (r.cluster_offset, r.cluster_size) for r in link_duplicate_profiles(topic).collect()}
+    assert got == {i: (1, 51) for i in [*range(1, 51), 60]} | {61: (61, 1), 62: (62, 1)}
